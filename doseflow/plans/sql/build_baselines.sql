@@ -1,0 +1,3 @@
+SELECT cancer_type, ROUND(AVG(CAST(ln_ic50 AS DOUBLE)), 4) + 0e0 AS baseline_ic50
+FROM {staging}
+GROUP BY cancer_type

@@ -1,0 +1,28 @@
+import pytest
+
+from doseflow.plans import pipeline
+from doseflow.plans import sql as reference_sql
+from tests.compare import assert_matches_sql
+
+LAYER_JOBS = {
+    "build_staging": pipeline.build_staging,
+    "build_baselines": pipeline.build_baselines,
+    "build_bi_mart": pipeline.build_bi_mart,
+    "build_ml_mart": pipeline.build_ml_mart,
+    "build_quality_mart": pipeline.build_quality_mart,
+}
+
+
+@pytest.mark.parametrize("name", sorted(LAYER_JOBS))
+def test_layer_matches_reference_sql(spark, data_dir, name):
+    df = LAYER_JOBS[name](spark, data_dir)
+    assert_matches_sql(df, reference_sql.load(name), data_dir)
+
+
+@pytest.mark.parametrize("name", sorted(LAYER_JOBS))
+def test_layer_on_odd_rows(spark, name):
+    import os
+
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    df = LAYER_JOBS[name](spark, odd)
+    assert_matches_sql(df, reference_sql.load(name), odd)
