@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doseflow.functions import is_finite, round_half_away, tally
+from doseflow.functions import count_true, is_finite, round_half_away, tally
 
 RULE_COLUMNS = (
     "table_name",
@@ -185,15 +185,6 @@ def not_null_test(table_name: str, col: str) -> Assertion:
     return Assertion(f"not_null_{table_name}_{col}", table_name, tally(F.col(col).isNull()))
 
 
-def unique_test(table_name: str, col: str) -> Assertion:
-    """Failures: distinct non-NULL values that occur more than once.
-
-    Counted as distinct values minus values seen exactly once, which needs
-    only the value's count per key: see ``evaluate_assertions``.
-    """
-    return Assertion(f"unique_{table_name}_{col}", table_name, F.lit(None))
-
-
 def accepted_values_test(table_name: str, col: str, values: Sequence[str]) -> Assertion:
     bad = F.col(col).isNotNull() & ~F.col(col).isin(list(values))
     return Assertion(

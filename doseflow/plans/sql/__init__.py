@@ -2,7 +2,8 @@
 
 The files are written for DuckDB over the raw tables registered as views
 under their own names. ``{staging}`` inside a file stands for the staging
-query, so each file reads as one self-contained statement once loaded.
+query and ``{kept}`` for its row filter over raw columns, so each file reads
+as one self-contained statement once loaded.
 """
 
 from __future__ import annotations
@@ -18,5 +19,6 @@ def names() -> list[str]:
 
 def load(name: str) -> str:
     text = (_HERE / f"{name}.sql").read_text()
-    staging = (_HERE / "_staging.sql").read_text().strip()
-    return text.replace("{staging}", f"({staging})").strip()
+    kept = (_HERE / "_kept.sql").read_text().strip()
+    staging = (_HERE / "_staging.sql").read_text().strip().replace("{kept}", f"({kept})")
+    return text.replace("{staging}", f"({staging})").replace("{kept}", f"({kept})").strip()

@@ -1,0 +1,14 @@
+WITH b AS (
+    SELECT COUNT(*) AS total_filas,
+           CAST(SUM(CASE WHEN TCGA_DESC IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS nulos_tcga_desc,
+           CAST(SUM(CASE WHEN PUTATIVE_TARGET IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS nulos_putative_target
+    FROM dose_curves
+), s AS (
+    SELECT COUNT(*) AS total_filas_stg,
+           CAST(COALESCE(SUM(CASE WHEN cancer_type = 'UNCLASSIFIED' THEN 1 ELSE 0 END), 0) AS BIGINT) AS unclassified_en_stg,
+           CAST(COALESCE(SUM(CASE WHEN drug_target = 'unknown' THEN 1 ELSE 0 END), 0) AS BIGINT) AS unknown_en_stg,
+           CAST(COALESCE(SUM(CASE WHEN cancer_type IS NULL THEN 1 ELSE 0 END), 0) AS BIGINT) AS nulos_cancer_type_stg,
+           CAST(COALESCE(SUM(CASE WHEN drug_target IS NULL THEN 1 ELSE 0 END), 0) AS BIGINT) AS nulos_drug_target_stg
+    FROM {staging}
+)
+SELECT * FROM b, s

@@ -1,0 +1,5 @@
+SELECT curve_id, COUNT(*) AS rows
+FROM {staging}
+WHERE curve_id IS NOT NULL
+GROUP BY curve_id
+HAVING COUNT(*) > 1

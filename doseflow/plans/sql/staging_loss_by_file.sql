@@ -1,0 +1,15 @@
+WITH flagged AS (
+    SELECT *, COALESCE({kept}, false) AS kept FROM dose_curves
+), per_file AS (
+    SELECT SOURCE_FILE, COUNT(*) AS rows,
+           CAST(SUM(CASE WHEN kept THEN 1 ELSE 0 END) AS BIGINT) AS kept,
+           MIN(LOADED_AT) AS first_loaded, MAX(LOADED_AT) AS last_loaded
+    FROM flagged GROUP BY SOURCE_FILE
+), distinct_rows AS (
+    SELECT SOURCE_FILE, COUNT(*) AS n_distinct
+    FROM (SELECT DISTINCT * EXCLUDE (kept) FROM flagged) AS d
+    GROUP BY SOURCE_FILE
+)
+SELECT p.SOURCE_FILE, p.rows, p.kept, p.rows - p.kept AS dropped,
+       p.rows - d.n_distinct AS exact_repeats, p.first_loaded, p.last_loaded
+FROM per_file p JOIN distinct_rows d USING (SOURCE_FILE)

@@ -1,0 +1,7 @@
+SELECT COALESCE(TCGA_DESC, 'UNCLASSIFIED') AS cancer_type,
+       CAST(date_trunc('month', RUN_TS) AS DATE) AS run_month,
+       COUNT(*) AS curves,
+       AVG(CAST(TRY_CAST(AUC AS FLOAT) AS DOUBLE)) AS mean_auc
+FROM dose_curves
+WHERE {kept}
+GROUP BY 1, 2

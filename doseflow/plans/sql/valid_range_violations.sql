@@ -1,0 +1,8 @@
+SELECT curve_id, cell_line_id, drug_id, min_concentration, max_concentration, ln_ic50, auc_value, rmse_score
+FROM {staging}
+WHERE COALESCE(min_concentration < 0, false)
+   OR COALESCE(max_concentration < 0, false)
+   OR COALESCE(rmse_score < 0, false)
+   OR COALESCE(max_concentration < min_concentration, false)
+   OR COALESCE(NOT isfinite(ln_ic50), false)
+   OR COALESCE(auc_value < 0 OR auc_value > 1, false)
