@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from doseflow.plans import pipeline
+from doseflow.plans import eda, pipeline
 from doseflow.plans import sql as reference_sql
 from tests.compare import assert_matches_sql
 
@@ -29,9 +29,22 @@ JOBS = {
     "null_key_rows": pipeline.null_key_rows,
     "staging_loss_by_file": pipeline.staging_loss_by_file,
     "tissue_response_by_month": pipeline.tissue_response_by_month,
+    "distinct_counts": eda.distinct_counts,
+    "top_values": eda.top_values,
+    "missing_counts": eda.missing_counts,
+    "describe_numeric": eda.describe_numeric,
+    "histogram_ln_ic50": eda.histogram_ln_ic50,
+    "kernel_density_ln_ic50": eda.kernel_density_ln_ic50,
+    "group_median": eda.group_median,
+    "box_stats": eda.box_stats,
+    "preview_rows": eda.preview_rows,
+    "lowest_median_tissues": eda.lowest_median_tissues,
+    "most_tested_drugs": eda.most_tested_drugs,
+    "response_by_tissue": eda.response_by_tissue,
+    "response_by_drug": eda.response_by_drug,
 }
 
-ORDERED = {"quality_report"}
+ORDERED = {"quality_report", "preview_rows"}
 
 
 def test_every_reference_sql_has_a_job():
