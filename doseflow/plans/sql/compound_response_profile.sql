@@ -1,0 +1,11 @@
+WITH stg AS (SELECT * FROM {staging}),
+per_drug AS (
+    SELECT drug_id, COUNT(*) AS curves, COUNT(DISTINCT cell_line_id) AS cell_lines,
+           AVG(CAST(auc_value AS DOUBLE)) AS mean_auc,
+           quantile_cont(CASE WHEN isfinite(ln_ic50) THEN CAST(ln_ic50 AS DOUBLE) END, 0.5) AS median_ln_ic50
+    FROM stg GROUP BY drug_id
+)
+SELECT c.DRUG_ID, c.DRUG_NAME, c.PATHWAY_NAME, c.SCREENING_SITE,
+       COALESCE(p.curves, 0) AS curves, COALESCE(p.cell_lines, 0) AS cell_lines,
+       p.mean_auc, p.median_ln_ic50
+FROM compounds c LEFT JOIN per_drug p ON p.drug_id = c.DRUG_ID

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from doseflow.plans import eda, pipeline
+from doseflow.plans import curves, eda, pipeline
 from doseflow.plans import sql as reference_sql
 from tests.compare import assert_matches_sql
 
@@ -42,6 +42,18 @@ JOBS = {
     "most_tested_drugs": eda.most_tested_drugs,
     "response_by_tissue": eda.response_by_tissue,
     "response_by_drug": eda.response_by_drug,
+    "latest_curve_version": curves.latest_curve_version,
+    "apply_curve_revisions": curves.apply_curve_revisions,
+    "bi_mart_after_revisions": curves.bi_mart_after_revisions,
+    "bronze_as_of": curves.bronze_as_of,
+    "late_arrival_report": curves.late_arrival_report,
+    "drug_sensitivity_rank": curves.drug_sensitivity_rank,
+    "cell_line_history": curves.cell_line_history,
+    "curve_registry_conformance": curves.curve_registry_conformance,
+    "orphan_curves": curves.orphan_curves,
+    "unlisted_values": curves.unlisted_values,
+    "drug_name_conflicts": curves.drug_name_conflicts,
+    "compound_response_profile": curves.compound_response_profile,
 }
 
 ORDERED = {"quality_report", "preview_rows"}
