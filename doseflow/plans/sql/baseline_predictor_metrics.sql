@@ -1,0 +1,10 @@
+WITH f AS (SELECT curve_id, CAST(ln_ic50 AS DOUBLE) AS label, CAST(dose_amplitude AS DOUBLE) AS dose_amplitude, CAST(min_concentration AS DOUBLE) AS min_concentration, CAST(max_concentration AS DOUBLE) AS max_concentration, CAST(rmse_score AS DOUBLE) AS rmse_score, CAST(z_score AS DOUBLE) AS z_score, cancer_type, biological_pathway, baseline_ic50
+    FROM (SELECT *, max_concentration - min_concentration AS dose_amplitude FROM {staging} AS s WHERE biological_pathway != 'unknown') AS mart
+    LEFT JOIN (SELECT cancer_type AS bt, ROUND(AVG(CAST(ln_ic50 AS DOUBLE)), 4) + 0e0 AS baseline_ic50 FROM {staging} AS s2 GROUP BY cancer_type) AS b ON b.bt = mart.cancer_type
+    WHERE isfinite(ln_ic50) AND isfinite(dose_amplitude) AND isfinite(min_concentration) AND isfinite(max_concentration) AND isfinite(rmse_score) AND isfinite(z_score)),
+t AS (SELECT label AS y, baseline_ic50 AS p FROM f WHERE CAST(('0x' || substr(md5('42:' || CAST(curve_id AS VARCHAR)), 1, 8)) AS BIGINT) < 858993459.2e0)
+SELECT COUNT(*) AS n, AVG(POW(y - p, 2)) AS mse, SQRT(AVG(POW(y - p, 2))) AS rmse,
+       CASE WHEN VAR_POP(y) * COUNT(*) > 0 THEN 1 - SUM(POW(y - p, 2)) / (VAR_POP(y) * COUNT(*))
+            WHEN SUM(POW(y - p, 2)) = 0 THEN 1e0
+            WHEN COUNT(*) > 0 THEN 0e0 END AS r2
+FROM t

@@ -1,0 +1,5 @@
+SELECT curve_id, label, dose_amplitude, min_concentration, max_concentration, rmse_score, z_score, cancer_type, biological_pathway
+FROM (SELECT curve_id, CAST(ln_ic50 AS DOUBLE) AS label, CAST(dose_amplitude AS DOUBLE) AS dose_amplitude, CAST(min_concentration AS DOUBLE) AS min_concentration, CAST(max_concentration AS DOUBLE) AS max_concentration, CAST(rmse_score AS DOUBLE) AS rmse_score, CAST(z_score AS DOUBLE) AS z_score, cancer_type, biological_pathway, baseline_ic50
+    FROM (SELECT *, max_concentration - min_concentration AS dose_amplitude FROM {staging} AS s WHERE biological_pathway != 'unknown') AS mart
+    LEFT JOIN (SELECT cancer_type AS bt, ROUND(AVG(CAST(ln_ic50 AS DOUBLE)), 4) + 0e0 AS baseline_ic50 FROM {staging} AS s2 GROUP BY cancer_type) AS b ON b.bt = mart.cancer_type
+    WHERE isfinite(ln_ic50) AND isfinite(dose_amplitude) AND isfinite(min_concentration) AND isfinite(max_concentration) AND isfinite(rmse_score) AND isfinite(z_score)) AS f

@@ -117,7 +117,7 @@ def typed_rows(
     out = [F.col(file_col), F.col("line_no")]
     for name, kind in columns:
         pos = F.array_position(F.col("_names"), F.lit(name))
-        raw = unquote(F.when(pos > 0, F.element_at(F.col("_fields"), pos.cast("int"))))
+        raw = unquote(F.when(pos > 0, F.try_element_at(F.col("_fields"), pos.cast("int"))))
         if kind == "id":
             value = safe_bigint_id(raw)
         elif kind == "double":

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from doseflow.plans import curves, eda, pipeline
+from doseflow.plans import curves, eda, learning, pipeline
 from doseflow.plans import sql as reference_sql
 from tests.compare import assert_matches_sql
 
@@ -54,6 +54,10 @@ JOBS = {
     "unlisted_values": curves.unlisted_values,
     "drug_name_conflicts": curves.drug_name_conflicts,
     "compound_response_profile": curves.compound_response_profile,
+    "ml_feature_selection": learning.ml_feature_selection,
+    "one_hot_levels": learning.one_hot_levels,
+    "train_test_split": learning.train_test_split,
+    "baseline_predictor_metrics": learning.baseline_predictor_metrics,
 }
 
 ORDERED = {"quality_report", "preview_rows"}
