@@ -172,9 +172,10 @@ class ForestSettings:
     max_depth: int = 10
     max_bins: int = 32
     feature_subset: str = "all"
-    # Larger per-pass statistics buffers and cached node ids let MLlib grow
-    # more tree nodes per pass over the data; the trees are unchanged.
-    max_memory_mb: int = 1024
+    # Statistics buffer per pass (None: an eighth of executor memory, 128 MB
+    # to 1 GB). A larger buffer and cached node ids let MLlib grow more nodes
+    # per pass over the data; the trees are the same.
+    max_memory_mb: int | None = None
     cache_node_ids: bool = True
 
 
@@ -205,6 +206,23 @@ class FittedForest:
         return self.model.transform(self.features(rows, keep)).drop("features")
 
 
+def _memory_mb(spark) -> int:
+    conf = spark.sparkContext.getConf()
+    local = spark.sparkContext.master.startswith("local")
+    text = conf.get("spark.driver.memory" if local else "spark.executor.memory", "1g") or "1g"
+    units = {"k": 1 / 1024, "m": 1, "g": 1024, "t": 1024 * 1024}
+    text = text.strip().lower().rstrip("b")
+    if text[-1:] in units:
+        return int(float(text[:-1]) * units[text[-1]])
+    return int(float(text) / (1024 * 1024))
+
+
+def stats_buffer_mb(spark, requested: int | None) -> int:
+    if requested:
+        return requested
+    return max(128, min(1024, _memory_mb(spark) // 8))
+
+
 def fit_forest(
     rows: DataFrame,
     numeric: Sequence[str],
@@ -228,7 +246,7 @@ def fit_forest(
             maxBins=settings.max_bins,
             featureSubsetStrategy=settings.feature_subset,
             seed=settings.seed,
-            maxMemoryInMB=settings.max_memory_mb,
+            maxMemoryInMB=stats_buffer_mb(rows.sparkSession, settings.max_memory_mb),
             cacheNodeIds=settings.cache_node_ids,
         )
         fitted.model = forest.fit(train)
