@@ -37,6 +37,27 @@ def group_baseline(
     return df.groupBy(key).agg(round_half_away(F.avg(F.col(value).cast("double")), digits).alias(out))
 
 
+def response_summary(
+    df: DataFrame,
+    keys: Sequence[str],
+    count_col: str,
+    means: dict[str, str],
+    lows: dict[str, str],
+    highs: dict[str, str],
+) -> DataFrame:
+    """Per group: row count of ``count_col``, unrounded double means, minima
+    and maxima, named by the output names given as dict keys.
+
+    One shuffle on the keys after map-side partial aggregation.
+    """
+    return df.groupBy(*keys).agg(
+        F.count(count_col).alias("_count"),
+        *[F.avg(F.col(c).cast("double")).alias(out) for out, c in means.items()],
+        *[F.min(c).alias(out) for out, c in lows.items()],
+        *[F.max(c).alias(out) for out, c in highs.items()],
+    )
+
+
 @dataclass(frozen=True)
 class Band:
     """A labelled band of values: ``lo <= v`` and, if ``hi`` is set, ``v <= hi``."""

@@ -10,15 +10,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doseflow.functions import is_finite, round_half_away, strip_spaces
+from doseflow.functions import is_finite, round_half_away, safe_float32, strip_spaces
 from doseflow.operators.aggregate import (
     Band,
     attach_baseline,
     effectiveness_tier,
     group_baseline,
+    response_summary,
 )
 from doseflow.operators.clean import id_to_int32, not_null_predicate
-from doseflow.functions import safe_float32
 from doseflow.operators import quality as Q
 
 BRONZE = "bronze_drugresponse"
@@ -158,16 +158,17 @@ def bi_mart(stg: DataFrame) -> DataFrame:
     One shuffle on the three keys after map-side partial aggregation.
     """
     keys = ["cancer_type", "biological_pathway", "drug_id"]
-    g = stg.groupBy(*keys).agg(
-        F.count("curve_id").alias("total_experimentos_realizados"),
-        F.avg(F.col("auc_value").cast("double")).alias("_auc"),
-        F.avg(F.col("ln_ic50").cast("double")).alias("_ic50"),
-        F.min("min_concentration").alias("dosis_minima_historica"),
-        F.max("max_concentration").alias("dosis_maxima_historica"),
+    g = response_summary(
+        stg,
+        keys,
+        "curve_id",
+        means={"_auc": "auc_value", "_ic50": "ln_ic50"},
+        lows={"dosis_minima_historica": "min_concentration"},
+        highs={"dosis_maxima_historica": "max_concentration"},
     )
     return g.select(
         *keys,
-        "total_experimentos_realizados",
+        F.col("_count").alias("total_experimentos_realizados"),
         round_half_away("_auc", 4).alias("efectividad_promedio_auc"),
         round_half_away("_ic50", 4).alias("concentracion_promedio_ic50"),
         "dosis_minima_historica",

@@ -14,6 +14,7 @@ from doseflow.functions import count_true
 from doseflow.operators import quality as Q
 from doseflow.plans import layers as L
 from doseflow.sources.files import (
+    csv_to_parquet,
     materialize_parquet,
     materialize_table,
     materialize_view,
@@ -122,6 +123,12 @@ def build_all(spark: SparkSession, raw: DataFrame) -> DataFrame:
     return spark.createDataFrame(counts, "layer string, rows bigint")
 
 
+def build_from_csv(spark: SparkSession, csv_path: str, raw_parquet: str) -> DataFrame:
+    """From a delivered CSV export to every layer: the CSV is copied to Parquet
+    once (every row and column), then the layers are built from that copy."""
+    return build_all(spark, csv_to_parquet(spark, csv_path, raw_parquet))
+
+
 def build_all_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_all(spark, raw_curves(spark, data_dir))
 

@@ -85,3 +85,23 @@ def test_exact_percentiles_on_a_hot_group(spark):
     assert math.isclose(got["hot"]["p90"], np.percentile(hot, 90))
     assert math.isclose(got["small"]["p50"], np.percentile(small, 50))
     assert got["hot"]["n"] == len(hot)
+
+
+def test_csv_export_to_layers(spark, tmp_path):
+    # A made-up two-row export: one kept curve and one without a drug id.
+    from doseflow.plans import pipeline
+
+    header = (
+        "DATASET,NLME_RESULT_ID,NLME_CURVE_ID,COSMIC_ID,CELL_LINE_NAME,SANGER_MODEL_ID,TCGA_DESC,"
+        "DRUG_ID,DRUG_NAME,PUTATIVE_TARGET,PATHWAY_NAME,COMPANY_ID,WEBRELEASE,MIN_CONC,MAX_CONC,"
+        "LN_IC50,AUC,RMSE,Z_SCORE"
+    )
+    lines = [
+        header,
+        'S,1,10,100, pc-3 ,SIDM1,PAAD,1,A,"T1, T2",P,1046,Y,0.5,8,2.0,0.75,0.125,0.0',
+        "S,1,11,100,pc-3,SIDM1,PAAD,,A,T,P,1046,Y,0.5,8,inf,0.75,0.125,",
+    ]
+    csv = tmp_path / "export.csv"
+    csv.write_text("\n".join(lines) + "\n")
+    counts = dict(pipeline.build_from_csv(spark, str(csv), str(tmp_path / "raw.parquet")).collect())
+    assert counts["bronze"] == 2 and counts["staging"] == 1 and counts["quality_mart"] == 18
