@@ -109,6 +109,8 @@ def test_csv_schema_drift(spark, data):
         names = h.split(",")
         assert r["missing"] == sorted(set(ingest.EXPECTED_HEADER) - set(names))
         assert r["extra"] == sorted(set(names) - set(ingest.EXPECTED_HEADER))
+        present = [n for n in names if n in ingest.EXPECTED_HEADER]
+        assert r["reordered"] == (present != [n for n in ingest.EXPECTED_HEADER if n in names])
 
 
 def test_build_all_layers_rerun_replaces(spark, data):
