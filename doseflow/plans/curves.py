@@ -310,11 +310,19 @@ APPROX_FRACTIONS = [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]
 ACCURACY = 10_000
 
 
+# HyperLogLog++ relative standard deviation: 2^12 registers, about 1.6%, so
+# the allowed 5% error is about three standard deviations away.
+DISTINCT_RSD = 0.02
+
+
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """HyperLogLog++ cardinalities (1% relative standard deviation), one pass."""
+    """HyperLogLog++ cardinalities of the main columns, one pass."""
     raw = raw_curves(spark, data_dir)
     one = raw.agg(
-        *[F.approx_count_distinct(c, 0.01).alias(f"_a{i}") for i, c in enumerate(APPROX_DISTINCT_COLUMNS)]
+        *[
+            F.approx_count_distinct(c, DISTINCT_RSD).alias(f"_a{i}")
+            for i, c in enumerate(APPROX_DISTINCT_COLUMNS)
+        ]
     )
     return one.select(
         F.inline(
