@@ -18,10 +18,11 @@ BROADCAST_MAX_ROWS = 1_000_000
 def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """``df`` marked for broadcast when it has at most ``max_rows`` rows.
 
-    The size check is an action, so ``df`` should be small to compute (for
-    example checkpointed); over the bound it is returned unmarked and Spark
-    picks a shuffle join.
+    ``df`` is first checkpointed to the shared folder, so the size check and
+    the join read the same materialized rows instead of computing them twice.
+    Over the bound it is returned unmarked and Spark picks a shuffle join.
     """
+    df = df.checkpoint()
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df

@@ -133,13 +133,12 @@ def _finite_values(df: DataFrame, col: str) -> DataFrame:
 def histogram(df: DataFrame, col: str, bins: int = 60) -> DataFrame:
     """Counts of finite values in ``bins`` equal-width bins from min to max.
 
-    The last bin also holds the maximum; empty bins are kept. The bounds are
-    scalar subqueries, computed once and inlined as constants.
+    The last bin also holds the maximum; empty bins are kept.
     """
     values = _finite_values(df, col)
-    stats = values.agg(F.min("v").alias("lo"), F.max("v").alias("hi"))
-    lo = stats.select("lo").scalar()
-    hi = stats.select("hi").scalar()
+    # One pass for the bounds; they are inlined as constants below.
+    st = values.agg(F.min("v").alias("lo"), F.max("v").alias("hi")).first()
+    lo, hi = F.lit(st["lo"]).cast("double"), F.lit(st["hi"]).cast("double")
     width = (hi - lo) / F.lit(float(bins))
     idx = F.when(width > 0, F.least(F.floor((F.col("v") - lo) / width), F.lit(bins - 1))).otherwise(
         F.lit(0)
@@ -166,16 +165,15 @@ def kernel_density(df: DataFrame, col: str, points: int = 200, bins: int = 60) -
     grid point; partial sums per point are combined map-side.
     """
     values = _finite_values(df, col)
-    stats = values.agg(
+    # One pass for the statistics; they are inlined as constants below.
+    st = values.agg(
         F.count(F.lit(1)).alias("n"),
         F.min("v").alias("lo"),
         F.max("v").alias("hi"),
         F.stddev_samp("v").alias("sd"),
-    )
-    n = stats.select("n").scalar()
-    lo = stats.select("lo").scalar()
-    hi = stats.select("hi").scalar()
-    sd = stats.select("sd").scalar()
+    ).first()
+    n = F.lit(st["n"]).cast("long")
+    lo, hi, sd = (F.lit(st[f]).cast("double") for f in ("lo", "hi", "sd"))
     h = sd * F.pow(n.cast("double"), F.lit(-0.2))
     step = (hi - lo) / F.lit(float(points - 1))
     folded = values.groupBy("v").agg(F.count(F.lit(1)).alias("w"))
