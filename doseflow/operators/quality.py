@@ -97,6 +97,34 @@ def evaluate_rules(df: DataFrame, table_name: str, rules: Sequence[Rule]) -> Dat
     return one_row.select(F.inline(F.array(*entries)))
 
 
+def evaluate_rules_by(
+    df: DataFrame, keys: Sequence[Column], table_name: str, rules: Sequence[Rule]
+) -> DataFrame:
+    """Counts of every rule per group of ``keys``, from one grouped aggregation.
+
+    Returns the group columns followed by the columns of ``evaluate_rules``.
+    """
+    key_cols = list(keys)
+    per_group = df.groupBy(*key_cols).agg(
+        F.count(F.lit(1)).alias("_total"), *[r.failed.alias(f"_f{i}") for i, r in enumerate(rules)]
+    )
+    names = [c for c in per_group.columns if c != "_total" and not c.startswith("_f")]
+    entries = [
+        F.struct(
+            F.lit(i).alias("rule_order"),
+            F.lit(table_name).alias("table_name"),
+            F.lit(r.dimension).alias("quality_dimension"),
+            F.lit(r.column_name).alias("column_name"),
+            F.lit(r.text).alias("rule"),
+            F.col("_total").cast("bigint").alias("total_records"),
+            F.col(f"_f{i}").cast("bigint").alias("failed_records"),
+            F.lit(float(r.threshold_pct)).alias("threshold_pct"),
+        )
+        for i, r in enumerate(rules)
+    ]
+    return per_group.select(*names, F.inline(F.array(*entries)))
+
+
 def stack_rules(results: Iterable[DataFrame]) -> DataFrame:
     """Append rule results of several tables, keeping their order."""
     frames = list(results)

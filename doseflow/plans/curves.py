@@ -403,3 +403,59 @@ def approx_describe_by_drug(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("_q")[1].alias("median"),
         F.col("_q")[2].alias("q3"),
     )
+
+
+# Trends and drift -----------------------------------------------------------------
+
+
+def quality_trend_by_load_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten bronze rule scores per load month, to date the start of a
+    delivery problem. One grouped aggregation over the raw curves."""
+    from doseflow.operators import quality as Q
+
+    raw = raw_curves(spark, data_dir)
+    month = F.trunc(F.col("LOADED_AT").cast("date"), "month").alias("load_month")
+    counts = Q.evaluate_rules_by(raw, [month], L.BRONZE, L.bronze_rules())
+    total, failed = F.col("total_records"), F.col("failed_records")
+    score = Q.score_expr(total, failed)
+    return counts.select(
+        "load_month",
+        "quality_dimension",
+        "column_name",
+        "rule",
+        "total_records",
+        "failed_records",
+        score.alias("quality_score_pct"),
+        Q.status_expr(score, F.col("threshold_pct")).alias("status"),
+    )
+
+
+REGISTRY_ATTRIBUTES = ["DRUG_NAME", "PUTATIVE_TARGET", "PATHWAY_NAME"]
+
+
+def compound_registry_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered compound names, targets and pathways that differ from the
+    registry row of the same compound id, with row counts.
+
+    Values compare exactly (NULL equals only NULL); curves of unregistered
+    compounds are left to the orphan report.
+    """
+    raw = raw_curves(spark, data_dir).filter(F.col("DRUG_ID").isNotNull())
+    registry = read_table(spark, data_dir, "compounds").select(
+        "DRUG_ID", *[F.col(c).alias(f"reg_{c}") for c in REGISTRY_ATTRIBUTES]
+    )
+    joined = raw.select("DRUG_ID", *REGISTRY_ATTRIBUTES).join(checked_broadcast(registry), "DRUG_ID")
+    entries = [
+        F.struct(
+            F.lit(c).alias("column_name"),
+            F.col(c).alias("delivered"),
+            F.col(f"reg_{c}").alias("registered"),
+        )
+        for c in REGISTRY_ATTRIBUTES
+    ]
+    long = joined.select("DRUG_ID", F.inline(F.array(*entries)))
+    return (
+        long.filter(~F.col("delivered").eqNullSafe(F.col("registered")))
+        .groupBy("DRUG_ID", "column_name", "delivered", "registered")
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )

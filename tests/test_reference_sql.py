@@ -55,6 +55,7 @@ JOBS = {
     "unlisted_values": curves.unlisted_values,
     "drug_name_conflicts": curves.drug_name_conflicts,
     "compound_response_profile": curves.compound_response_profile,
+    "compound_registry_drift": curves.compound_registry_drift,
     "ml_feature_selection": learning.ml_feature_selection,
     "one_hot_levels": learning.one_hot_levels,
     "train_test_split": learning.train_test_split,

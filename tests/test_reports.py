@@ -127,3 +127,17 @@ def test_eda_report_writes_every_section(spark):
     rows = {r["section"]: r["rows"] for r in eda.eda_report(spark, small).collect()}
     assert set(rows) == set(eda.REPORT_SECTIONS)
     assert rows["histogram_ln_ic50"] == 60 and rows["kernel_density_ln_ic50"] == 200
+
+
+def test_quality_trend_matches_per_month_marts(spark, data):
+    from doseflow.plans import layers
+
+    trend = curves.quality_trend_by_load_month(spark, data)
+    raw = pipeline.raw_curves(spark, data)
+    months = [r[0] for r in trend.select("load_month").distinct().orderBy("load_month").limit(3).collect()]
+    for m in months:
+        one = raw.filter(F.trunc(F.col("LOADED_AT").cast("date"), "month") == F.lit(m))
+        want = layers.quality_mart(one, layers.staging(one)).filter(F.col("table_name") == layers.BRONZE)
+        got = trend.filter(F.col("load_month") == F.lit(m)).drop("load_month").collect()
+        want_rows = want.select(*[c for c in trend.columns if c != "load_month"]).collect()
+        assert sorted(map(tuple, got)) == sorted(map(tuple, want_rows))
