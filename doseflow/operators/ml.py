@@ -172,9 +172,10 @@ class ForestSettings:
     max_depth: int = 10
     max_bins: int = 32
     feature_subset: str = "all"
-    # Statistics buffer per pass (None: an eighth of executor memory, 128 MB
-    # to 1 GB). A larger buffer and cached node ids let MLlib grow more nodes
-    # per pass over the data; the trees are the same.
+    # Statistics buffer that every training task allocates (None: a quarter
+    # of executor memory shared by its cores, 32 MB to 512 MB). A larger
+    # buffer and cached node ids let MLlib grow more nodes per pass over the
+    # data; the trees are the same.
     max_memory_mb: int | None = None
     cache_node_ids: bool = True
 
@@ -217,10 +218,17 @@ def _memory_mb(spark) -> int:
     return int(float(text) / (1024 * 1024))
 
 
+def _cores_per_executor(spark) -> int:
+    sc = spark.sparkContext
+    if sc.master.startswith("local"):
+        return max(sc.defaultParallelism, 1)
+    return max(int(sc.getConf().get("spark.executor.cores", "1") or "1"), 1)
+
+
 def stats_buffer_mb(spark, requested: int | None) -> int:
     if requested:
         return requested
-    return max(128, min(1024, _memory_mb(spark) // 8))
+    return max(32, min(512, _memory_mb(spark) // (4 * _cores_per_executor(spark))))
 
 
 def fit_forest(
@@ -236,7 +244,13 @@ def fit_forest(
     encoded = rows.select("label", *numeric, *[c.alias(n) for n, c in indicators])
     scaling = fit_scaling(encoded, names)
     fitted = FittedForest(list(numeric), list(categorical), levels, scaling, None, 0, names)
-    train = fitted.features(rows, ["label"]).persist()
+    train = fitted.features(rows, ["label"])
+    # Tree growing runs one task per partition of the training rows; spread
+    # them over at least every core the application has.
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if train.rdd.getNumPartitions() < cores:
+        train = train.repartition(cores)
+    train = train.persist()
     try:
         forest = RandomForestRegressor(
             labelCol="label",
