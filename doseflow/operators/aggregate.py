@@ -15,14 +15,20 @@ from doseflow.functions import round_half_away
 BROADCAST_MAX_ROWS = 1_000_000
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def checked_broadcast(
+    df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, materialize: bool = False
+) -> DataFrame:
     """``df`` marked for broadcast when it has at most ``max_rows`` rows.
 
-    ``df`` is first checkpointed to the shared folder, so the size check and
-    the join read the same materialized rows instead of computing them twice.
-    Over the bound it is returned unmarked and Spark picks a shuffle join.
+    The size check is an action. With ``materialize`` the rows are first
+    checkpointed to the shared folder, so an expensive ``df`` (an aggregate
+    over a large table) is computed once for both the check and the join;
+    without it ``df`` should be cheap to compute again (a small registry, or
+    rows already checkpointed). Over the bound ``df`` is returned unmarked and
+    Spark picks a shuffle join.
     """
-    df = df.checkpoint()
+    if materialize:
+        df = df.checkpoint()
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df

@@ -108,7 +108,8 @@ def exact_percentiles(
             .unionByName(targets.select((F.col("_start") + F.col("_hi")).alias("_pos")))
             .distinct()
         )
-        picked = positioned.join(checked_broadcast(needed), "_pos", "left_semi").select("_pos", "_v")
+        wanted_rows = checked_broadcast(needed, materialize=True)
+        picked = positioned.join(wanted_rows, "_pos", "left_semi").select("_pos", "_v")
         lo_vals = picked.select(F.col("_pos").alias("_lo_pos"), F.col("_v").alias("_lo_v"))
         hi_vals = picked.select(F.col("_pos").alias("_hi_pos"), F.col("_v").alias("_hi_v"))
         resolved = (

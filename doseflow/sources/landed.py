@@ -53,7 +53,7 @@ def first_landings(
     """
     first = lines.groupBy(file_col).agg(F.min(landed_col).alias("_first"))
     return (
-        lines.join(checked_broadcast(first), file_col)
+        lines.join(checked_broadcast(first, materialize=True), file_col)
         .filter(F.col(landed_col) == F.col("_first"))
         .drop("_first")
         .dropDuplicates([file_col, landed_col, "line_no"])
