@@ -54,8 +54,7 @@ def one_hot_levels(df: DataFrame, categorical: Sequence[str]) -> DataFrame:
     """Levels of each categorical column with their row counts.
 
     ``kept`` is false for the first level in code-point order of each column,
-    the reference level whose indicator is dropped. Level counts are grouped
-    map-side first, so the window only ranks distinct levels.
+    the reference level whose indicator is dropped.
     """
     entries = [
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("level"))
@@ -66,14 +65,16 @@ def one_hot_levels(df: DataFrame, categorical: Sequence[str]) -> DataFrame:
         .groupBy("column_name", "level")
         .agg(F.count(F.lit(1)).alias("rows"))
     )
-    first = Window.partitionBy("column_name").orderBy(F.col("level").asc_nulls_first())
-    return counts.select(
+    # The reference level is each column's smallest level: a grouped minimum
+    # joined back, so no column's levels are ranked in one task.
+    first = counts.groupBy("column_name").agg(F.min("level").alias("_first"))
+    return counts.join(F.broadcast(first), "column_name").select(
         "column_name",
         "level",
         F.concat(F.col("column_name"), F.lit("_"), F.coalesce(F.col("level"), F.lit("None"))).alias(
             "feature_name"
         ),
-        (F.row_number().over(first) > 1).alias("kept"),
+        (~F.col("level").eqNullSafe(F.col("_first"))).alias("kept"),
         "rows",
     )
 
