@@ -14,7 +14,7 @@ from doseflow.operators import profile as P
 from doseflow.operators.aggregate import keep_groups
 from doseflow.operators.quantiles import exact_percentiles
 from doseflow.plans.pipeline import raw_curves
-from doseflow.sources.files import run_dir
+from doseflow.sources.files import run_dir, save_parquet
 
 CATEGORICAL = ["DRUG_NAME", "DRUG_ID", "PUTATIVE_TARGET", "PATHWAY_NAME", "TCGA_DESC"]
 RESPONSES = ["LN_IC50", "AUC", "Z_SCORE", "RMSE"]
@@ -179,6 +179,6 @@ def eda_report(spark: SparkSession, data_dir: str) -> DataFrame:
     written = []
     for name, job in REPORT_SECTIONS.items():
         path = f"{base}/{name}.parquet"
-        job(spark, data_dir).write.mode("overwrite").parquet(path)
+        save_parquet(job(spark, data_dir), path)
         written.append((name, spark.read.parquet(path).count(), path))
     return spark.createDataFrame(written, "section string, rows bigint, path string")

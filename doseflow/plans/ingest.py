@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from doseflow.sources import landed
-from doseflow.sources.files import read_table, run_dir
+from doseflow.sources.files import read_table, run_dir, save_parquet
 
 LINES = "curve_csv_lines"
 
@@ -53,8 +53,8 @@ def landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
     """Write parsed rows and quarantined lines under ``out_dir``; return the rows."""
     rows, bad = parse_landed(lines)
-    rows.write.mode("overwrite").parquet(f"{out_dir}/raw_curves.parquet")
-    bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine.parquet")
+    save_parquet(rows, f"{out_dir}/raw_curves.parquet")
+    save_parquet(bad, f"{out_dir}/quarantine.parquet")
     return spark.read.parquet(f"{out_dir}/raw_curves.parquet")
 
 

@@ -102,7 +102,7 @@ def fitted_forest(spark: SparkSession, data_dir: str, settings: M.ForestSettings
     fitted.left_out = int(counts["left_out"])
     log.info("forest trained; %s mart rows left out for missing features", fitted.left_out)
     path = f"{run_dir(spark)}/models/forest-{len(_FITTED)}"
-    fitted.model.write().overwrite().save(f"{path}/trees")
+    fitted.model.write().save(f"{path}/trees")
     spec = {
         "numeric": fitted.numeric,
         "categorical": fitted.categorical,
@@ -112,9 +112,7 @@ def fitted_forest(spark: SparkSession, data_dir: str, settings: M.ForestSettings
         "scales": fitted.scaling.scales,
         "left_out": fitted.left_out,
     }
-    spark.createDataFrame([(json.dumps(spec),)], "spec string").write.mode("overwrite").json(
-        f"{path}/encoding"
-    )
+    spark.createDataFrame([(json.dumps(spec),)], "spec string").write.json(f"{path}/encoding")
     _FITTED[cache_key] = fitted
     return fitted
 

@@ -1,7 +1,8 @@
 """Scans and sinks: CSV and Parquet sources, stored tables, views and marts.
 
-Every sink overwrites its target, so rerunning a step replaces its output
-instead of adding to it.
+Every sink replaces its own earlier output, so rerunning a step within a run
+replaces what it wrote instead of adding to it; a location the run did not
+write is never replaced (the write fails instead).
 """
 
 from __future__ import annotations
@@ -12,6 +13,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 _RUN_FOLDERS: dict[str, str] = {}
+# Locations this process has written. Only these are ever overwritten; any
+# other existing location makes a write fail instead of being replaced.
+_WRITTEN: set[str] = set()
+
+
+def _key(path: str) -> str:
+    return path.rstrip("/")
+
+
+def replace_mode(path: str) -> str:
+    """``overwrite`` for a location written earlier in this run, else
+    ``errorifexists``, so a rerun replaces its own output and nothing else."""
+    return "overwrite" if _key(path) in _WRITTEN else "errorifexists"
+
+
+def mark_written(path: str) -> None:
+    _WRITTEN.add(_key(path))
+
+
+def save_parquet(df: DataFrame, path: str) -> None:
+    """Write ``df`` as Parquet at ``path``, replacing only this run's own output."""
+    df.write.mode(replace_mode(path)).parquet(path)
+    mark_written(path)
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -73,7 +97,7 @@ def csv_to_parquet(
     spark: SparkSession, src: str, dst: str, schema: StructType | None = None
 ) -> DataFrame:
     """Copy every row and column of CSV files to Parquet; returns the written table."""
-    csv_scan(spark, src, schema).write.mode("overwrite").parquet(dst)
+    save_parquet(csv_scan(spark, src, schema), dst)
     return spark.read.parquet(dst)
 
 
@@ -87,7 +111,8 @@ def parquet_source(spark: SparkSession, path: str, name: str) -> DataFrame:
 def materialize_table(df: DataFrame, name: str, path: str) -> DataFrame:
     """Store ``df`` as a catalog table at ``path``, replacing an earlier copy."""
     spark = df.sparkSession
-    df.write.mode("overwrite").format("parquet").option("path", path).saveAsTable(name)
+    df.write.mode(replace_mode(path)).format("parquet").option("path", path).saveAsTable(name)
+    mark_written(path)
     return spark.table(name)
 
 
@@ -99,7 +124,7 @@ def materialize_view(df: DataFrame, name: str) -> DataFrame:
 
 def materialize_parquet(df: DataFrame, name: str, path: str) -> DataFrame:
     """Write a mart as a Parquet folder and register it under ``name``."""
-    df.write.mode("overwrite").parquet(path)
+    save_parquet(df, path)
     return parquet_source(df.sparkSession, path, name)
 
 

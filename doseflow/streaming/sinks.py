@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from doseflow.sources.files import mark_written, replace_mode
+
 BATCH_COL = "batch_id"
 
 
@@ -44,8 +46,22 @@ def batch_path(table: str, batch_id: int) -> str:
 
 
 def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
-    """Write one micro-batch's rows to its own folder, replacing a replayed copy."""
-    df.write.mode("overwrite").parquet(batch_path(table, batch_id))
+    """Write one micro-batch's rows to its own folder.
+
+    A batch replayed in the same run replaces its own folder. A batch replayed
+    after a restart whose folder an earlier run already committed is left as
+    it is: the replay has the same input and writes the same rows.
+    """
+    path = batch_path(table, batch_id)
+    if replace_mode(path) == "errorifexists":
+        try:
+            df.sparkSession.read.parquet(path)
+            mark_written(path)
+            return
+        except AnalysisException:
+            pass  # nothing committed there yet
+    df.write.mode("overwrite" if replace_mode(path) == "overwrite" else "append").parquet(path)
+    mark_written(path)
 
 
 def read_batches(spark: SparkSession, table: str, before: int | None = None) -> DataFrame:
