@@ -6,10 +6,9 @@ report; ``eda_report`` runs them all and writes each table as Parquet.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from doseflow.functions import is_finite
 from doseflow.operators import profile as P
 from doseflow.operators.aggregate import keep_groups
 from doseflow.operators.quantiles import exact_percentiles
@@ -101,8 +100,6 @@ def most_tested(raw: DataFrame) -> DataFrame:
     vals = chosen.select("DRUG_NAME", F.when(~F.isnan("LN_IC50"), F.col("LN_IC50")).alias("v"))
     med = exact_percentiles(vals, ["DRUG_NAME"], "v", [0.5], ["median_ln_ic50"]).drop("n")
     ranked = top.join(med, "DRUG_NAME", "left")
-    from pyspark.sql import Window
-
     order = Window.orderBy(F.col("median_ln_ic50").asc_nulls_last(), F.col("DRUG_NAME"))
     return ranked.select(
         F.row_number().over(order).cast("int").alias("rank"),

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doseflow.functions import is_finite, round_half_away, safe_float32, strip_spaces
+from doseflow.functions import count_true, is_finite, round_half_away, safe_float32, strip_spaces
 from doseflow.operators.aggregate import (
     Band,
     attach_baseline,
@@ -431,7 +431,7 @@ def layer_consistency_scores(bi: DataFrame, ml: DataFrame) -> DataFrame:
     """Share of consistent rows in each mart against its threshold."""
     bi_row = bi.agg(
         F.count(F.lit(1)).alias("t"),
-        Q.count_true(
+        count_true(
             tier_contradiction(F.col("efectividad_promedio_auc"), F.col("nivel_efectividad_droga"))
         ).alias("f"),
     ).select(*Q.consistency_score("bi", F.col("t"), F.col("f"), BI_THRESHOLD))
@@ -439,7 +439,7 @@ def layer_consistency_scores(bi: DataFrame, ml: DataFrame) -> DataFrame:
     any_bad = F.lit(False)
     for name in ("nulos_curve_id", "invalidos_dose_amplitude", "inconsistencias_dose_amplitude", "pathways_unknown"):
         any_bad = any_bad | F.coalesce(checks[name], F.lit(False))
-    ml_row = ml.agg(F.count(F.lit(1)).alias("t"), Q.count_true(any_bad).alias("f")).select(
+    ml_row = ml.agg(F.count(F.lit(1)).alias("t"), count_true(any_bad).alias("f")).select(
         *Q.consistency_score("ml", F.col("t"), F.col("f"), ML_THRESHOLD)
     )
     return bi_row.unionByName(ml_row)

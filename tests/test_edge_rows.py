@@ -2,7 +2,6 @@
 
 import datetime as dt
 import math
-import os
 import tempfile
 
 import pytest
