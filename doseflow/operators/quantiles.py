@@ -13,7 +13,9 @@ values are sorted across the cluster instead:
 4. those few rows are picked out and interpolated.
 
 Only per-partition counts and per-group positions are ever gathered, never a
-group's values.
+group's values. Inputs proven small by a count (at most ``SMALL_INPUT`` values
+in all) take a shorter exact path: each group's values are sorted in one task
+and the same order statistics are read from the sorted array.
 """
 
 from __future__ import annotations
@@ -27,6 +29,27 @@ from pyspark.sql import functions as F
 from doseflow.operators.aggregate import checked_broadcast
 
 _ID_SHIFT = 1 << 33  # monotonically_increasing_id puts the partition above bit 33
+# Total values up to which every group may be sorted within one task.
+SMALL_INPUT = 2_000_000
+
+
+def _interpolate(sorted_vals, n, q: float):
+    """Linear interpolation at position q x (n - 1) of a sorted array (0-based)."""
+    rank = F.lit(float(q)) * (n - 1).cast("double")
+    lo, hi = F.floor(rank).cast("int"), F.ceil(rank).cast("int")
+    v_lo = F.element_at(sorted_vals, lo + 1)
+    v_hi = F.element_at(sorted_vals, hi + 1)
+    return F.when(lo == hi, v_lo).otherwise(v_lo + (v_hi - v_lo) * (rank - F.floor(rank)))
+
+
+def _small_percentiles(values: DataFrame, keys, fractions, names) -> DataFrame:
+    grouped = values.groupBy(*keys).agg(F.array_sort(F.collect_list("_v")).alias("_s"))
+    n = F.size("_s")
+    return grouped.select(
+        *keys,
+        n.cast("long").alias("n"),
+        *[_interpolate(F.col("_s"), n, q).alias(nm) for q, nm in zip(fractions, names)],
+    )
 
 
 def _global_positions(values: DataFrame, keys: Sequence[str], value: str, partitions: int | None):
@@ -75,6 +98,7 @@ def exact_percentiles(
     fractions: Sequence[float],
     names: Sequence[str],
     partitions: int | None = None,
+    small_input: int = SMALL_INPUT,
 ) -> DataFrame:
     """Linearly interpolated percentiles of ``value`` per group of ``keys``.
 
@@ -86,6 +110,8 @@ def exact_percentiles(
     """
     keys = list(keys)
     values = df.select(*keys, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
+    if values.limit(small_input + 1).count() <= small_input:
+        return _small_percentiles(values, keys, fractions, names)
     ordered, positioned = _global_positions(values, keys, "_v", partitions)
     try:
         groups = positioned.groupBy(*keys).agg(

@@ -76,14 +76,20 @@ def test_exact_percentiles_on_a_hot_group(spark):
         F.when(F.col("id") % 10 == 0, F.lit("small")).otherwise(F.lit("hot")).alias("k"),
         F.col("id").cast("double").alias("v"),
     )
-    got = {r["k"]: r for r in exact_percentiles(df, ["k"], "v", [0.5, 0.9], ["p50", "p90"], 16).collect()}
+    # Force the distributed path; the small path must agree with it.
+    got = {
+        r["k"]: r
+        for r in exact_percentiles(df, ["k"], "v", [0.5, 0.9], ["p50", "p90"], 16, small_input=0).collect()
+    }
+    small = {r["k"]: r for r in exact_percentiles(df, ["k"], "v", [0.5, 0.9], ["p50", "p90"]).collect()}
+    assert {k: tuple(v) for k, v in got.items()} == {k: tuple(v) for k, v in small.items()}
     import numpy as np
 
     hot = np.array([i for i in range(50_001) if i % 10 != 0], dtype=float)
-    small = np.array([i for i in range(50_001) if i % 10 == 0], dtype=float)
+    few = np.array([i for i in range(50_001) if i % 10 == 0], dtype=float)
     assert math.isclose(got["hot"]["p50"], np.percentile(hot, 50))
     assert math.isclose(got["hot"]["p90"], np.percentile(hot, 90))
-    assert math.isclose(got["small"]["p50"], np.percentile(small, 50))
+    assert math.isclose(got["small"]["p50"], np.percentile(few, 50))
     assert got["hot"]["n"] == len(hot)
 
 
