@@ -7,6 +7,7 @@ table with the reason, and parsed rows are written as Parquet.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from doseflow.sources import landed
@@ -51,10 +52,17 @@ def landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
-    """Write parsed rows and quarantined lines under ``out_dir``; return the rows."""
-    rows, bad = parse_landed(lines)
-    save_parquet(rows, f"{out_dir}/raw_curves.parquet")
-    save_parquet(bad, f"{out_dir}/quarantine.parquet")
+    """Write parsed rows and quarantined lines under ``out_dir``; return the rows.
+
+    The split lines feed both outputs, so they are kept (memory, then disk)
+    while the two are written and each line is split only once.
+    """
+    split = landed.split_lines(landed.first_landings(lines)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        save_parquet(landed.typed_rows(split, RAW_COLUMNS), f"{out_dir}/raw_curves.parquet")
+        save_parquet(landed.quarantine(split), f"{out_dir}/quarantine.parquet")
+    finally:
+        split.unpersist()
     return spark.read.parquet(f"{out_dir}/raw_curves.parquet")
 
 
