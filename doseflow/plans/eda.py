@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from doseflow.operators import profile as P
-from doseflow.operators.aggregate import keep_groups
+from doseflow.operators.aggregate import keep_groups, label_group_sizes
 from doseflow.operators.quantiles import exact_percentiles
 from doseflow.plans.pipeline import raw_curves
 from doseflow.sources.files import run_dir, save_parquet
@@ -122,16 +122,9 @@ def strip_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _labelled_boxes(raw: DataFrame, groups: DataFrame, key: str) -> DataFrame:
-    chosen = keep_groups(raw, groups, key)
-    sizes = chosen.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    boxes = P.box_stats(chosen, key, "LN_IC50").select(key, *BOX_COLUMNS)
-    return (
-        groups.join(sizes, key, "left")
-        .join(boxes, key, "left")
-        .withColumn(
-            "label", F.format_string("%s (n=%d)", F.col(key), F.coalesce(F.col("_n"), F.lit(0)))
-        )
-    )
+    """Chosen groups with their ``name (n=rows)`` label and box statistics."""
+    boxes = P.box_stats(keep_groups(raw, groups, key), key, "LN_IC50").select(key, *BOX_COLUMNS)
+    return label_group_sizes(raw, groups, key).join(boxes, key, "left")
 
 
 def response_by_tissue(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,3 +28,10 @@ def test_replayed_batch_keeps_a_committed_folder(spark, tmp_path):
     files._WRITTEN.discard(files._key(sinks.batch_path(table, 7)))
     sinks.write_batch(spark.range(4), table, 7)
     assert sinks.read_batches(spark, table).count() == 4
+
+
+def test_read_mart_requires_a_published_mart(spark, tmp_path):
+    with pytest.raises(LookupError):
+        files.read_mart(spark, "never_published_mart")
+    files.materialize_table(spark.range(2), "published_mart", str(tmp_path / "published"))
+    assert files.read_mart(spark, "published_mart").count() == 2
