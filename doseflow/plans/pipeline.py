@@ -7,6 +7,7 @@ the shared ``spark.checkpoint.dir`` and returns the result as a DataFrame.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -90,9 +91,18 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_assertions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nineteen data tests over staging and the three marts built from it.
+
+    Staging feeds five of the aggregations, so it is kept (memory, then disk)
+    while they run; the 19-row result is checkpointed before it is released.
+    """
     raw = raw_curves(spark, data_dir)
-    stg = L.staging(raw)
-    return L.run_assertions(stg, L.quality_mart(raw, stg), L.bi_mart(stg), L.ml_mart(stg))
+    stg = L.staging(raw).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        tests = L.run_assertions(stg, L.quality_mart(raw, stg), L.bi_mart(stg), L.ml_mart(stg))
+        return tests.checkpoint()
+    finally:
+        stg.unpersist()
 
 
 LAYERS = ["bronze", "staging", "baselines", "bi_mart", "ml_mart", "quality_mart"]
