@@ -15,7 +15,15 @@ from doseflow.operators.quantiles import exact_percentiles
 from doseflow.operators.topk import top_k_per_group
 from doseflow.plans import layers as L
 from doseflow.plans.pipeline import raw_curves
-from doseflow.sources.files import materialize_parquet, materialize_table, read_table, run_dir
+from doseflow.sources.files import (
+    materialize_parquet,
+    materialize_table,
+    read_table,
+    replace_mode,
+    run_dir,
+    save_parquet,
+    source_key,
+)
 
 CURVE_KEY = "NLME_CURVE_ID"
 LATEST_ORDER = ["LOADED_AT", "NLME_RESULT_ID"]
@@ -144,8 +152,28 @@ def cell_line_versions(cell_lines: DataFrame) -> DataFrame:
     return H.validity_intervals(versions, "COSMIC_ID", "RECORD_ID", "UPDATED_AT")
 
 
+HISTORY_TABLE = "cell_line_history"
+
+
 def cell_line_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    hist = cell_line_versions(read_table(spark, data_dir, "cell_lines"))
+    """Registry history kept as a stored table.
+
+    The first run builds it from every version; later runs merge the
+    registry's versions into the stored table, closing the open version of
+    each cell line that received a new one. Versions already recorded change
+    nothing, so rerunning gives the same table.
+    """
+    versions = read_table(spark, data_dir, "cell_lines")
+    # One history table per registry source.
+    path = f"{run_dir(spark)}/{HISTORY_TABLE}-{source_key(data_dir)}"
+    if replace_mode(path) == "overwrite":
+        stored = spark.read.parquet(path)
+        # Cut the lineage to the stored files before they are replaced.
+        hist = H.merge_history(stored, versions, "COSMIC_ID", "RECORD_ID", "UPDATED_AT").checkpoint()
+    else:
+        hist = cell_line_versions(versions)
+    save_parquet(hist, path)
+    hist = spark.read.parquet(path)
     return hist.select(
         "RECORD_ID",
         "COSMIC_ID",

@@ -7,6 +7,7 @@ write is never replaced (the write fails instead).
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -75,6 +76,11 @@ def run_dir(spark: SparkSession) -> str:
     return _RUN_FOLDERS[app]
 
 
+def source_key(data_dir: str) -> str:
+    """A short, stable name for a source folder, to keep per-source state apart."""
+    return hashlib.md5(data_dir.rstrip("/").encode()).hexdigest()[:12]
+
+
 def csv_scan(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read CSV files with a header row.
 

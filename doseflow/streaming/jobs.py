@@ -20,7 +20,7 @@ from doseflow.plans import curves as C
 from doseflow.plans import ingest as I
 from doseflow.plans import layers as L
 from doseflow.sources import landed
-from doseflow.sources.files import run_dir, table_path
+from doseflow.sources.files import run_dir, source_key, table_path
 from doseflow.streaming.sinks import (
     latest_rows,
     read_batches,
@@ -31,8 +31,9 @@ from doseflow.streaming.sinks import (
 )
 
 
-def stream_folder(spark: SparkSession, name: str) -> str:
-    return f"{run_dir(spark)}/streams/{name}"
+def stream_folder(spark: SparkSession, name: str, data_dir: str) -> str:
+    """Checkpoint and output folder of one streaming job over one source."""
+    return f"{run_dir(spark)}/streams/{name}-{source_key(data_dir)}"
 
 
 def _schema(spark: SparkSession, folder: str, table: str):
@@ -67,7 +68,7 @@ def latest_curves_stream(
 
 
 def stream_latest_curves(spark: SparkSession, data_dir: str) -> DataFrame:
-    return latest_curves_stream(spark, data_dir, stream_folder(spark, "latest_curves"))
+    return latest_curves_stream(spark, data_dir, stream_folder(spark, "latest_curves", data_dir))
 
 
 # BI mart -------------------------------------------------------------------------
@@ -88,7 +89,7 @@ def bi_mart_stream(
 
 
 def stream_bi_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bi_mart_stream(spark, data_dir, stream_folder(spark, "bi_mart"))
+    return bi_mart_stream(spark, data_dir, stream_folder(spark, "bi_mart", data_dir))
 
 
 # Daily load counts -----------------------------------------------------------------
@@ -108,7 +109,7 @@ def daily_load_counts_stream(
 
 
 def stream_daily_load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return daily_load_counts_stream(spark, data_dir, stream_folder(spark, "daily_load_counts"))
+    return daily_load_counts_stream(spark, data_dir, stream_folder(spark, "daily_load_counts", data_dir))
 
 
 # Bronze quality rules -----------------------------------------------------------------
@@ -161,7 +162,7 @@ def quality_counts_stream(
 
 
 def stream_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality_counts_stream(spark, data_dir, stream_folder(spark, "quality_counts"))
+    return quality_counts_stream(spark, data_dir, stream_folder(spark, "quality_counts", data_dir))
 
 
 # Revisions ------------------------------------------------------------------------------
@@ -196,7 +197,7 @@ def revisions_stream(
 
 
 def stream_apply_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return revisions_stream(spark, data_dir, stream_folder(spark, "revisions"))
+    return revisions_stream(spark, data_dir, stream_folder(spark, "revisions", data_dir))
 
 
 # Incremental ingestion of landed CSV files ------------------------------------------------
@@ -241,4 +242,4 @@ def ingest_stream(
 
 
 def incremental_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest_stream(spark, data_dir, stream_folder(spark, "ingest"))
+    return ingest_stream(spark, data_dir, stream_folder(spark, "ingest", data_dir))

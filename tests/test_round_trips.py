@@ -56,3 +56,12 @@ def test_score_new_curves_covers_every_usable_new_row(spark):
     import math
 
     assert got and all(math.isfinite(r["prediction"]) for r in got)
+
+
+def test_cell_line_history_job_merges_on_rerun(spark, odd):
+    first = curves.cell_line_history(spark, odd).collect()
+    second = curves.cell_line_history(spark, odd).collect()
+    assert_rows_equal(second, first)
+    assert len(first) == spark.read.parquet(os.path.join(odd, "cell_lines.parquet")).dropDuplicates(
+        ["RECORD_ID"]
+    ).count()
