@@ -151,7 +151,8 @@ def remove_repeats(docs: DataFrame, width: int = 35, anchor: int = 14) -> DataFr
     stretches = texts.select("doc_id", "text").mapInArrow(
         partial(_stretch_batches, width=width, anchor=anchor), "anchor long, content long, doc_id long, first int, n int"
     )
-    repeated = stretches.groupBy("anchor").agg(F.count("*").alias("times")).where("times > 1").select("anchor")
+    # Stored apart, so that Spark can split the join where one anchor is very frequent.
+    repeated = stored(stretches.groupBy("anchor").agg(F.count("*").alias("times")).where("times > 1").select("anchor"))
     found = stored(stretches.join(repeated, "anchor"))
     contents = stored(
         found.groupBy("anchor", "content").agg(

@@ -158,6 +158,7 @@ def _groups(reps: DataFrame) -> DataFrame:
         F.count("*").alias("n"), F.sum("n_words").alias("size"), F.min("rep").alias("hub"), F.bit_xor(F.xxhash64("rep")).alias("members")
     )
     buckets = buckets.where("n > 1").select("band", "hub", F.xxhash64("n", "members").alias("group"), _parts("n", "size").alias("parts"))
+    buckets = stored(buckets)  # apart, so that Spark can split the join where a bucket is very large
     shared = stored(banded.join(buckets, "band").select("rep", "n_words", "hub", "group", "parts").distinct())
 
     def joined(buckets: DataFrame) -> DataFrame:
