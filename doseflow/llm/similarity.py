@@ -201,8 +201,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8, re
     )
     member = stored(_groups(reps).join(reps.select("rep", "copies"), "rep"))
     part = F.pmod(F.xxhash64("rep"), F.col("parts")).cast("int")
+    # ``member`` grows with the corpus, so it is not to be broadcast even where it would fit.
     blocks = (
-        texts.join(member, texts["doc_id"] == member["rep"])
+        texts.join(member.hint("merge"), texts["doc_id"] == member["rep"])
         .select("rep", "copies", "text", F.sort_array("in.group").alias("groups"), F.explode("in").alias("g"))
         .select("rep", "copies", "text", "groups", "g.group", "g.parts")
         .withColumn("part", part)
