@@ -18,13 +18,13 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     sample = classifier.labelled_sample(docs, read_table(spark, sf_dir, "labels"))
     judged = classifier.classify(docs, classifier.fit_evidence(sample))
-    return docs.join(judged.where("kept").select("doc_id"), "doc_id", "left_semi")
+    return docs.join(judged.where("kept").select("doc_id").hint("merge"), "doc_id", "left_semi")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document, that of the smallest id, of each group of near duplicates."""
     first = similarity.near_duplicates(docs).where("doc_id = class_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return docs.join(first.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
