@@ -2,7 +2,6 @@
 
 from doseflow.functions.columns import (
     count_true,
-    finite_or_null,
     is_finite,
     name_key,
     nan_to_null,
@@ -19,7 +18,6 @@ from doseflow.functions.columns import (
 
 __all__ = [
     "count_true",
-    "finite_or_null",
     "is_finite",
     "name_key",
     "nan_to_null",

@@ -46,11 +46,6 @@ def nan_to_null(c: str | Column) -> Column:
     return F.when(~F.isnan(x), x)
 
 
-def finite_or_null(c: str | Column) -> Column:
-    x = col(c)
-    return F.when(is_finite(x), x)
-
-
 def tally(predicate: Column) -> Column:
     """Count of rows where ``predicate`` is true.
 
@@ -103,13 +98,13 @@ def safe_float32(c: str | Column) -> Column:
 
 def parse_double(c: str | Column) -> Column:
     """Read text as a double: decimal or exponent numbers, and ``inf``,
-    ``-inf`` and ``nan`` in any case. Anything else is NULL."""
-    x = F.trim(col(c))
+    ``-inf`` and ``nan`` in any case. Anything else, padded numbers too, is NULL."""
+    x = col(c)
     low = F.lower(x)
     special = (
-        F.when(low.isin("inf", "+inf", "infinity", "+infinity"), F.lit(float("inf")))
-        .when(low.isin("-inf", "-infinity"), F.lit(float("-inf")))
-        .when(low.isin("nan", "+nan", "-nan"), F.lit(float("nan")))
+        F.when(low == "inf", F.lit(float("inf")))
+        .when(low == "-inf", F.lit(float("-inf")))
+        .when(low == "nan", F.lit(float("nan")))
     )
     numeric = F.when(
         x.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"), x.try_cast("double")

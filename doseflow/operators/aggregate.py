@@ -10,30 +10,6 @@ from pyspark.sql import functions as F
 
 from doseflow.functions import round_half_away
 
-# Lookups at or under this many rows are broadcast to every task; larger ones
-# are joined by shuffling both sides on the key.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def checked_broadcast(
-    df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, materialize: bool = False
-) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows.
-
-    The size check is an action. With ``materialize`` the rows are first
-    checkpointed to the shared folder, so an expensive ``df`` (an aggregate
-    over a large table) is computed once for both the check and the join;
-    without it ``df`` should be cheap to compute again (a small registry, or
-    rows already checkpointed). Over the bound ``df`` is returned unmarked and
-    Spark picks a shuffle join.
-    """
-    if materialize:
-        df = df.checkpoint()
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def group_baseline(
     df: DataFrame, key: str, value: str, out: str = "baseline_ic50", digits: int = 4
 ) -> DataFrame:
@@ -97,11 +73,10 @@ def effectiveness_tier(value: Column, bands: Sequence[Band], default: str) -> Co
 def attach_baseline(df: DataFrame, baselines: DataFrame, key: str) -> DataFrame:
     """Many-to-one left join of per-key values, keeping ``df``'s column order first.
 
-    The lookup is broadcast when its checked size allows, so the large side is
-    never shuffled.
+    Spark broadcasts the lookup if its measured bytes allow it.
     """
     extra = [c for c in baselines.columns if c != key]
-    joined = df.join(checked_broadcast(baselines), on=key, how="left")
+    joined = df.join(baselines, on=key, how="left")
     return joined.select(*df.columns, *extra)
 
 

@@ -7,13 +7,11 @@ one projection and one filter over the scan.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from doseflow.functions import is_finite, safe_float32, safe_int32, strip_spaces
+from doseflow.functions import is_finite, safe_int32
 
 
 def id_to_int32(df: DataFrame, name: str) -> Column:
@@ -23,33 +21,6 @@ def id_to_int32(df: DataFrame, name: str) -> Column:
     return safe_int32(name)
 
 
-def safe_cast_ids(df: DataFrame, renames: Mapping[str, str]) -> DataFrame:
-    """Rename id columns and cast them to 32-bit integers (NULL when they do not fit)."""
-    return df.select(
-        *[id_to_int32(df, c).alias(renames[c]) if c in renames else F.col(c) for c in df.columns]
-    )
-
-
-def safe_cast_measures(df: DataFrame, renames: Mapping[str, str]) -> DataFrame:
-    """Rename measures and cast them to 32-bit floats; overflow and bad text give NULL."""
-    return df.select(
-        *[safe_float32(c).alias(renames[c]) if c in renames else F.col(c) for c in df.columns]
-    )
-
-
-def normalize_text(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Strip edge Unicode spaces (tabs kept) and upper-case; NULL stays NULL."""
-    return df.withColumns({c: F.upper(strip_spaces(c)) for c in cols})
-
-
-def fill_defaults(df: DataFrame, defaults: Mapping[str, str]) -> DataFrame:
-    """Replace NULL with a default text; the column is read as text first, so
-    numeric and text values can share it. Empty strings are kept."""
-    return df.withColumns(
-        {c: F.coalesce(F.col(c).cast("string"), F.lit(v)) for c, v in defaults.items()}
-    )
-
-
 def not_null_predicate(cols: list[str]) -> Column:
     cond = F.lit(True)
     for c in cols:
@@ -57,56 +28,6 @@ def not_null_predicate(cols: list[str]) -> Column:
     return cond
 
 
-def require_not_null(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Drop rows with a NULL in any of ``cols``. NaN is a value and is kept."""
-    return df.filter(not_null_predicate(cols))
-
-
-def range_predicate(
-    between: Mapping[str, tuple[float, float]] | None = None,
-    at_least: Mapping[str, float] | None = None,
-) -> Column:
-    """Conjunction of ``lo <= c <= hi`` and ``c >= lo`` tests.
-
-    NULL fails each test. NaN compares above every number, so it passes a
-    lower bound and fails an upper one.
-    """
-    cond = F.lit(True)
-    for c, (lo, hi) in (between or {}).items():
-        cond = cond & F.col(c).between(F.lit(lo), F.lit(hi))
-    for c, lo in (at_least or {}).items():
-        cond = cond & (F.col(c) >= F.lit(lo))
-    return F.coalesce(cond, F.lit(False))
-
-
-def filter_ranges(
-    df: DataFrame,
-    between: Mapping[str, tuple[float, float]] | None = None,
-    at_least: Mapping[str, float] | None = None,
-) -> DataFrame:
-    """Keep rows whose values lie in their ranges; see ``range_predicate``."""
-    return df.filter(range_predicate(between, at_least))
-
-
-def exclude_value(df: DataFrame, col: str, value: str) -> DataFrame:
-    """Drop rows whose ``col`` equals ``value`` exactly (case-sensitive).
-
-    A NULL is not equal to the value and is kept.
-    """
-    return df.filter(~F.col(col).eqNullSafe(F.lit(value)))
-
-
-def dose_amplitude(df: DataFrame, lo: str, hi: str, out: str = "dose_amplitude") -> DataFrame:
-    """Add ``hi - lo`` in the columns' own type; negative when hi < lo."""
-    return df.withColumn(out, F.col(hi) - F.col(lo))
-
-
-def yes_no_flag(df: DataFrame, col: str, out: str) -> DataFrame:
-    """Map exactly ``'Y'`` to 1 and ``'N'`` to 0; anything else, NULL included, is NULL."""
-    c = F.col(col)
-    return df.withColumn(out, F.when(c == "Y", F.lit(1)).when(c == "N", F.lit(0)).cast("int"))
-
-
 def finite_predicate(cols: list[str]) -> Column:
     """True when every column is non-NULL, not NaN and finite."""
     cond = F.lit(True)

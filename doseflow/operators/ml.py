@@ -19,11 +19,6 @@ from pyspark.sql import functions as F
 from doseflow.functions import split_bucket
 from doseflow.operators.clean import finite_predicate
 
-# A categorical column with more levels than this is refused rather than
-# silently truncated; so many indicator features would need another encoding.
-MAX_LEVELS = 10_000
-
-
 def select_features(
     df: DataFrame, key: str, label: str, numeric: Sequence[str], categorical: Sequence[str]
 ) -> DataFrame:
@@ -82,12 +77,9 @@ def one_hot_levels(df: DataFrame, categorical: Sequence[str]) -> DataFrame:
 def kept_levels(levels: DataFrame) -> dict[str, list[str]]:
     """Kept levels per column, in code-point order, gathered to the driver.
 
-    They become feature columns, so their number is checked first.
+    They become feature columns.
     """
     kept = levels.filter("kept").select("column_name", "level")
-    n = kept.count()
-    if n > MAX_LEVELS:
-        raise ValueError(f"{n} category levels; too many for indicator features")
     out: dict[str, list[str]] = {}
     for row in kept.orderBy("column_name", "level").collect():
         out.setdefault(row["column_name"], []).append(row["level"])

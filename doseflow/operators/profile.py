@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from doseflow.functions import is_finite, nan_to_null, row_jitter
-from doseflow.operators.aggregate import checked_broadcast
 from doseflow.operators.quantiles import exact_percentiles
 from doseflow.operators.topk import top_k_per_group
 
@@ -64,7 +63,10 @@ def top_values(df: DataFrame, cols: Sequence[str], k: int = 10) -> DataFrame:
     counts = _unpivot(df, cols, as_text=True).groupBy("column_name", "value").agg(
         F.count(F.lit(1)).alias("rows")
     )
-    order = [F.col("rows").desc(), F.col("value").asc_nulls_last()]
+    # Numbers are compared as numbers, though they are returned as text.
+    numeric = [c for c in cols if dict(df.dtypes)[c] in ("int", "bigint", "double", "float")]
+    number = F.when(F.col("column_name").isin(numeric), F.col("value").try_cast("decimal(38,9)"))
+    order = [F.col("rows").desc(), number.asc_nulls_last(), F.col("value").asc_nulls_last()]
     ranked = top_k_per_group(counts, ["column_name"], order, k, spread_cols=["value"])
     return ranked.select("column_name", F.col("rank").cast("int"), "value", "rows")
 
@@ -174,7 +176,7 @@ def kernel_density(df: DataFrame, col: str, points: int = 200, bins: int = 60) -
     ).first()
     n = F.lit(st["n"]).cast("long")
     lo, hi, sd = (F.lit(st[f]).cast("double") for f in ("lo", "hi", "sd"))
-    h = sd * F.pow(n.cast("double"), F.lit(-0.2))
+    h = F.nullif(sd * F.pow(n.cast("double"), F.lit(-0.2)), F.lit(0.0))  # no spread, no density
     step = (hi - lo) / F.lit(float(points - 1))
     folded = values.groupBy("v").agg(F.count(F.lit(1)).alias("w"))
     grid_x = lo + F.col("point") * step
@@ -188,7 +190,7 @@ def kernel_density(df: DataFrame, col: str, points: int = 200, bins: int = 60) -
     return grid.join(F.broadcast(sums), "point", "left").select(
         F.col("point").cast("int").alias("point"),
         grid_x.alias("x"),
-        (F.coalesce(F.col("s"), F.lit(0.0)) * norm).alias("density"),
+        (F.col("s") * norm).alias("density"),
     )
 
 
@@ -223,7 +225,7 @@ def box_stats(df: DataFrame, key: str, value: str, whis: float = 1.5) -> DataFra
     q = q.withColumn("_iqr", F.col("q3") - F.col("q1"))
     fence_lo = F.col("q1") - F.lit(whis) * F.col("_iqr")
     fence_hi = F.col("q3") + F.lit(whis) * F.col("_iqr")
-    joined = vals.join(checked_broadcast(q.select(key, "q1", "q3", "_iqr")), key)
+    joined = vals.join(q.select(key, "q1", "q3", "_iqr"), key)
     ends = joined.groupBy(key).agg(
         F.min(F.when(F.col("v") >= fence_lo, F.col("v"))).alias("_lo"),
         F.max(F.when(F.col("v") <= fence_hi, F.col("v"))).alias("_hi"),

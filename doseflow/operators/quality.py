@@ -177,10 +177,6 @@ def quality_report(quality_mart: DataFrame) -> DataFrame:
 # Assertions: each returns the violating rows; an empty result passes.
 
 
-def assert_not_null(df: DataFrame, col: str) -> DataFrame:
-    return df.filter(F.col(col).isNull())
-
-
 def assert_unique(df: DataFrame, col: str) -> DataFrame:
     """One row per non-NULL value occurring more than once, with its count."""
     return (
@@ -191,15 +187,6 @@ def assert_unique(df: DataFrame, col: str) -> DataFrame:
     )
 
 
-def assert_accepted_values(df: DataFrame, col: str, values: Sequence[str]) -> DataFrame:
-    """One row per non-NULL value outside ``values``, with its count."""
-    return (
-        df.filter(F.col(col).isNotNull() & ~F.col(col).isin(list(values)))
-        .groupBy(col)
-        .agg(F.count(F.lit(1)).alias("rows"))
-    )
-
-
 @dataclass(frozen=True)
 class Assertion:
     """A named data test over one table, as an aggregate counting its failures."""

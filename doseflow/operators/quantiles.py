@@ -1,104 +1,35 @@
 """Exact percentiles per group that scale to very large, skewed groups.
 
-Spark's ``percentile`` aggregate merges every distinct value of a group in
-one task, so a group holding a third of a large table would not fit. Here the
-values are sorted across the cluster instead:
-
-1. range-partition and sort by (group, value), which spreads a hot group over
-   many partitions;
-2. count rows per partition (a table with one row per partition) and turn the
-   counts into each row's global position;
-3. per group, the first position and the size give the positions of the
-   order statistics that each percentile needs;
-4. those few rows are picked out and interpolated.
-
-Only per-partition counts and per-group positions are ever gathered, never a
-group's values. Inputs proven small by a count (at most ``SMALL_INPUT`` values
-in all) take a shorter exact path: each group's values are sorted in one task
-and the same order statistics are read from the sorted array.
+Spark's ``percentile`` aggregate merges every distinct value of a group in one
+task, so a group holding a third of a large table would not fit. Here the number
+line is cut into fixed slices. Counts per slice tell in which slice each wanted
+position lies, and only the values of those slices are ordered, each with its
+number of repeats.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from doseflow.operators.aggregate import checked_broadcast
+SLICES = 1024.0  # per factor of e; about a thousandth of the value each
 
-_ID_SHIFT = 1 << 33  # monotonically_increasing_id puts the partition above bit 33
-# Total values up to which every group may be sorted within one task.
-SMALL_INPUT = 2_000_000
 
+def _slice(value: Column) -> Column:
+    """A number that never falls when ``value`` rises."""
+    return F.signum(value) * F.rint(F.log1p(F.abs(value)) * SLICES)
 
-def _interpolate(sorted_vals, n, q: float):
-    """Linear interpolation at position q x (n - 1) of a sorted array (0-based)."""
-    rank = F.lit(float(q)) * (n - 1).cast("double")
-    lo, hi = F.floor(rank).cast("int"), F.ceil(rank).cast("int")
-    v_lo = F.element_at(sorted_vals, lo + 1)
-    v_hi = F.element_at(sorted_vals, hi + 1)
-    return F.when(lo == hi, v_lo).otherwise(v_lo + (v_hi - v_lo) * (rank - F.floor(rank)))
 
-
-def _small_percentiles(values: DataFrame, keys, fractions, names) -> DataFrame:
-    grouped = values.groupBy(*keys).agg(F.array_sort(F.collect_list("_v")).alias("_s"))
-    n = F.size("_s")
-    return grouped.select(
-        *keys,
-        n.cast("long").alias("n"),
-        *[_interpolate(F.col("_s"), n, q).alias(nm) for q, nm in zip(fractions, names)],
-    )
-
-
-def _global_positions(values: DataFrame, keys: Sequence[str], value: str, partitions: int | None):
-    spark = values.sparkSession
-    n_parts = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
-    ordered = (
-        values.repartitionByRange(n_parts, *keys, value)
-        .sortWithinPartitions(*keys, value)
-        .select(
-            *keys,
-            value,
-            F.spark_partition_id().alias("_pid"),
-            F.monotonically_increasing_id().alias("_mid"),
-        )
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    # One row per partition: a bounded table, safe to broadcast.
-    starts = (
-        ordered.groupBy("_pid")
-        .agg(F.count(F.lit(1)).alias("_cnt"))
-        .withColumn(
-            "_offset",
-            F.coalesce(
-                F.sum("_cnt").over(
-                    Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-                ),
-                F.lit(0),
-            ),
-        )
-        .select("_pid", "_offset")
-    )
-    positioned = ordered.join(F.broadcast(starts), "_pid").select(
-        *keys,
-        value,
-        (F.col("_offset") + F.col("_mid") - F.col("_pid").cast("long") * F.lit(_ID_SHIFT)).alias(
-            "_pos"
-        ),
-    )
-    return ordered, positioned
+def interpolated(low: Column, high: Column, share: Column) -> Column:
+    """``share`` of the way from ``low`` to ``high``, infinities included."""
+    return F.when(low == high, low).otherwise(low * (1 - share) + high * share)
 
 
 def exact_percentiles(
-    df: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    fractions: Sequence[float],
-    names: Sequence[str],
-    partitions: int | None = None,
-    small_input: int = SMALL_INPUT,
+    df: DataFrame, keys: Sequence[str], value: str, fractions: Sequence[float], names: Sequence[str]
 ) -> DataFrame:
     """Linearly interpolated percentiles of ``value`` per group of ``keys``.
 
@@ -110,49 +41,33 @@ def exact_percentiles(
     """
     keys = list(keys)
     values = df.select(*keys, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
-    if values.limit(small_input + 1).count() <= small_input:
-        return _small_percentiles(values, keys, fractions, names)
-    ordered, positioned = _global_positions(values, keys, "_v", partitions)
-    try:
-        groups = positioned.groupBy(*keys).agg(
-            F.min("_pos").alias("_start"), F.count(F.lit(1)).alias("n")
-        )
-        wanted = []
-        for i, q in enumerate(fractions):
-            rank = F.lit(float(q)) * (F.col("n") - 1).cast("double")
-            wanted.append(
-                F.struct(
-                    F.lit(i).alias("_q"),
-                    F.floor(rank).cast("long").alias("_lo"),
-                    F.ceil(rank).cast("long").alias("_hi"),
-                    (rank - F.floor(rank)).alias("_d"),
-                )
-            )
-        targets = groups.select(*keys, "n", "_start", F.inline(F.array(*wanted)))
-        needed = (
-            targets.select((F.col("_start") + F.col("_lo")).alias("_pos"))
-            .unionByName(targets.select((F.col("_start") + F.col("_hi")).alias("_pos")))
-            .distinct()
-        )
-        wanted_rows = checked_broadcast(needed, materialize=True)
-        picked = positioned.join(wanted_rows, "_pos", "left_semi").select("_pos", "_v")
-        lo_vals = picked.select(F.col("_pos").alias("_lo_pos"), F.col("_v").alias("_lo_v"))
-        hi_vals = picked.select(F.col("_pos").alias("_hi_pos"), F.col("_v").alias("_hi_v"))
-        resolved = (
-            targets.withColumn("_lo_pos", F.col("_start") + F.col("_lo"))
-            .withColumn("_hi_pos", F.col("_start") + F.col("_hi"))
-            .join(lo_vals, "_lo_pos")
-            .join(hi_vals, "_hi_pos")
-            .withColumn(
-                "_p",
-                F.when(F.col("_lo") == F.col("_hi"), F.col("_lo_v")).otherwise(
-                    F.col("_lo_v") + (F.col("_hi_v") - F.col("_lo_v")) * F.col("_d")
-                ),
-            )
-        )
-        pivoted = resolved.groupBy(*keys, "n").agg(
-            *[F.max(F.when(F.col("_q") == i, F.col("_p"))).alias(nm) for i, nm in enumerate(names)]
-        )
-        return pivoted.checkpoint()
-    finally:
-        ordered.unpersist()
+    counts = values.groupBy(*keys, _slice(F.col("_v")).alias("_slice"), "_v").agg(F.count(F.lit(1)).alias("_c"))
+    group = Window.partitionBy(*keys)
+    before = Window.unboundedPreceding, -1
+    slices = (
+        values.groupBy(*keys, _slice(F.col("_v")).alias("_slice")).agg(F.count(F.lit(1)).alias("_c"))
+        .withColumn("n", F.sum("_c").over(group))
+        .withColumn("_first", F.coalesce(F.sum("_c").over(group.orderBy("_slice").rowsBetween(*before)), F.lit(0)))
+    )
+    ranks = [F.lit(float(q)) * (F.col("n") - 1) for q in fractions]
+    ends = [(i, end, f(rank)) for i, rank in enumerate(ranks) for end, f in (("low", F.floor), ("high", F.ceil))]
+    wanted = F.array(*(F.struct(F.lit(f"{end}{i}").alias("end"), at.cast("long").alias("at")) for i, end, at in ends))
+
+    def inside(positions: Column) -> Column:
+        return F.filter(positions, lambda p: (p["at"] >= F.col("_first")) & (p["at"] < F.col("_first") + F.col("_c")))
+
+    chosen = slices.withColumn("_wanted", inside(wanted)).where(F.size("_wanted") > 0)
+    chosen = chosen.select(*(F.col(k).alias(f"_{k}") for k in keys), F.col("_slice").alias("_in"), "n", F.col("_first").alias("_from"), "_wanted")
+    same = reduce(Column.__and__, (F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys), F.col("_slice") == F.col("_in"))
+    running = Window.partitionBy(*keys, "_slice").orderBy("_v").rowsBetween(*before)
+    found = (
+        counts.join(chosen, same)
+        .withColumn("_first", F.col("_from") + F.coalesce(F.sum("_c").over(running), F.lit(0)))
+        .select(*keys, "n", "_v", F.explode(inside(F.col("_wanted"))).alias("_p"))
+    )
+    at_end = [F.max(F.when(F.col("_p.end") == f"{end}{i}", F.col("_v"))).alias(f"_{end}{i}") for i, end, _ in ends]
+    return found.groupBy(*keys, "n").agg(*at_end).select(
+        *keys,
+        "n",
+        *(interpolated(F.col(f"_low{i}"), F.col(f"_high{i}"), r - F.floor(r)).alias(nm) for i, (r, nm) in enumerate(zip(ranks, names, strict=True))),
+    )

@@ -10,17 +10,16 @@ from pyspark.sql import functions as F
 
 from doseflow.functions import is_finite, name_key
 from doseflow.operators import history as H
-from doseflow.operators.aggregate import checked_broadcast
 from doseflow.operators.quantiles import exact_percentiles
 from doseflow.operators.topk import top_k_per_group
 from doseflow.plans import layers as L
 from doseflow.plans.pipeline import raw_curves
 from doseflow.sources.files import (
+    latest_version,
     materialize_parquet,
     materialize_table,
     read_table,
-    replace_mode,
-    run_dir,
+    output_dir,
     save_parquet,
     source_key,
 )
@@ -75,7 +74,7 @@ def apply_curve_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     the same feed writes the same table.
     """
     merged = revised_curves(raw_curves(spark, data_dir), read_table(spark, data_dir, "curve_revisions"))
-    table = materialize_table(merged, "curves_current", f"{run_dir(spark)}/curves_current")
+    table = materialize_table(merged, "curves_current", f"{output_dir(spark)}/curves_current")
     return table.select(*REVISED_COLUMNS)
 
 
@@ -84,7 +83,7 @@ def bi_mart_after_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = raw_curves(spark, data_dir)
     merged = revised_curves(raw, read_table(spark, data_dir, "curve_revisions")).drop("last_revision_id")
     mart = L.bi_mart(L.staging(merged))
-    return materialize_parquet(mart, L.BI_MART, f"{run_dir(spark)}/{L.BI_MART}.parquet")
+    return materialize_parquet(mart, L.BI_MART, f"{output_dir(spark)}/{L.BI_MART}.parquet")
 
 
 DEFAULT_AS_OF = dt.datetime(2022, 1, 1)
@@ -97,15 +96,15 @@ def bronze_as_of(spark: SparkSession, data_dir: str, instant: dt.datetime = DEFA
 
 
 LATE_DAYS = 30
-_US_PER_DAY = 86_400_000_000
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per load month: rows, rows loaded over 30 days after fitting, worst delay."""
     raw = raw_curves(spark, data_dir)
-    delay = F.unix_micros(F.col("LOADED_AT").cast("timestamp")) - F.unix_micros(
-        F.col("RUN_TS").cast("timestamp")
-    )
+    # Both times have no zone, so their difference must not depend on the session's.
+    delay = F.col("LOADED_AT") - F.col("RUN_TS")
+    worst = F.max("_d")
+    days = F.extract(F.lit("DAY"), worst)
     return (
         raw.select(
             F.trunc(F.col("LOADED_AT").cast("date"), "month").alias("load_month"), delay.alias("_d")
@@ -113,8 +112,8 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("load_month")
         .agg(
             F.count(F.lit(1)).alias("rows"),
-            F.count_if(F.col("_d") > F.lit(LATE_DAYS * _US_PER_DAY)).alias("late_rows"),
-            F.floor(F.max("_d") / F.lit(_US_PER_DAY)).cast("bigint").alias("max_delay_days"),
+            F.count_if(F.col("_d") > F.make_dt_interval(F.lit(LATE_DAYS))).alias("late_rows"),
+            (days - (worst < F.make_dt_interval(days)).cast("int")).cast("bigint").alias("max_delay_days"),
         )
         .withColumn("late_share", F.col("late_rows") / F.col("rows"))
     )
@@ -165,16 +164,12 @@ def cell_line_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     versions = read_table(spark, data_dir, "cell_lines")
     # One history table per registry source.
-    path = f"{run_dir(spark)}/{HISTORY_TABLE}-{source_key(data_dir)}"
-    if replace_mode(path) == "overwrite":
-        stored = spark.read.parquet(path)
-        # Cut the lineage to the stored files before they are replaced.
-        hist = H.merge_history(stored, versions, "COSMIC_ID", "RECORD_ID", "UPDATED_AT").checkpoint()
+    path = f"{output_dir(spark)}/{HISTORY_TABLE}-{source_key(data_dir)}"
+    if last := latest_version(spark, path):
+        hist = H.merge_history(spark.read.parquet(last), versions, "COSMIC_ID", "RECORD_ID", "UPDATED_AT")
     else:
         hist = cell_line_versions(versions)
-    save_parquet(hist, path)
-    hist = spark.read.parquet(path)
-    return hist.select(
+    return save_parquet(hist, path).select(
         "RECORD_ID",
         "COSMIC_ID",
         "CELL_LINE_NAME",
@@ -208,7 +203,7 @@ def curve_registry_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
         "RUN_TS",
         F.col("TCGA_DESC").alias("curve_tcga"),
         F.col("CELL_LINE_NAME").alias("curve_name"),
-    ).join(checked_broadcast(hist), "COSMIC_ID")
+    ).join(hist, "COSMIC_ID")
     ts = F.col("RUN_TS")
     valid = (
         (F.col("valid_from") <= ts) & (F.col("valid_to").isNull() | (ts < F.col("valid_to")))
@@ -240,10 +235,10 @@ def orphan_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     drugs = read_table(spark, data_dir, "compounds").select("DRUG_ID").distinct()
     lines = read_table(spark, data_dir, "cell_lines").select("COSMIC_ID").distinct()
     no_drug = raw.filter(F.col("DRUG_ID").isNotNull()).join(
-        checked_broadcast(drugs), "DRUG_ID", "left_anti"
+        drugs, "DRUG_ID", "left_anti"
     )
     no_line = raw.filter(F.col("COSMIC_ID").isNotNull()).join(
-        checked_broadcast(lines), "COSMIC_ID", "left_anti"
+        lines, "COSMIC_ID", "left_anti"
     )
     cols = [CURVE_KEY, "DRUG_ID", "COSMIC_ID", "SOURCE_FILE"]
     return no_drug.select(*cols, F.lit("drug").alias("reason")).unionByName(
@@ -276,7 +271,7 @@ def unlisted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     long = raw.select(F.inline(F.array(*entries))).filter(F.col("value").isNotNull())
     counts = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("rows"))
-    return counts.join(checked_broadcast(accepted), ["column_name", "value"], "left_anti")
+    return counts.join(accepted, ["column_name", "value"], "left_anti")
 
 
 def drug_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -472,7 +467,7 @@ def compound_registry_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     registry = read_table(spark, data_dir, "compounds").select(
         "DRUG_ID", *[F.col(c).alias(f"reg_{c}") for c in REGISTRY_ATTRIBUTES]
     )
-    joined = raw.select("DRUG_ID", *REGISTRY_ATTRIBUTES).join(checked_broadcast(registry), "DRUG_ID")
+    joined = raw.select("DRUG_ID", *REGISTRY_ATTRIBUTES).join(registry, "DRUG_ID")
     entries = [
         F.struct(
             F.lit(c).alias("column_name"),

@@ -13,7 +13,7 @@ from doseflow.operators import profile as P
 from doseflow.operators.aggregate import keep_groups, label_group_sizes
 from doseflow.operators.quantiles import exact_percentiles
 from doseflow.plans.pipeline import raw_curves
-from doseflow.sources.files import run_dir, save_parquet
+from doseflow.sources.files import output_dir, save_parquet
 
 CATEGORICAL = ["DRUG_NAME", "DRUG_ID", "PUTATIVE_TARGET", "PATHWAY_NAME", "TCGA_DESC"]
 RESPONSES = ["LN_IC50", "AUC", "Z_SCORE", "RMSE"]
@@ -165,10 +165,9 @@ def eda_report(spark: SparkSession, data_dir: str) -> DataFrame:
     histogram with its density curve, and the labelled box and strip tables.
     Returns one row per section with its row count and location.
     """
-    base = f"{run_dir(spark)}/eda"
+    base = f"{output_dir(spark)}/eda"
     written = []
     for name, job in REPORT_SECTIONS.items():
         path = f"{base}/{name}.parquet"
-        save_parquet(job(spark, data_dir), path)
-        written.append((name, spark.read.parquet(path).count(), path))
+        written.append((name, save_parquet(job(spark, data_dir), path).count(), path))
     return spark.createDataFrame(written, "section string, rows bigint, path string")

@@ -11,7 +11,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from doseflow.sources import landed
-from doseflow.sources.files import read_table, run_dir, save_parquet
+from doseflow.sources.files import read_table, output_dir, save_parquet
 
 LINES = "curve_csv_lines"
 
@@ -59,15 +59,15 @@ def ingest(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
     """
     split = landed.split_lines(landed.first_landings(lines)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        save_parquet(landed.typed_rows(split, RAW_COLUMNS), f"{out_dir}/raw_curves.parquet")
+        rows = save_parquet(landed.typed_rows(split, RAW_COLUMNS), f"{out_dir}/raw_curves.parquet")
         save_parquet(landed.quarantine(split), f"{out_dir}/quarantine.parquet")
     finally:
         split.unpersist()
-    return spark.read.parquet(f"{out_dir}/raw_curves.parquet")
+    return rows
 
 
 def ingest_landed_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest(spark, landed_lines(spark, data_dir), f"{run_dir(spark)}/landed")
+    return ingest(spark, landed_lines(spark, data_dir), f"{output_dir(spark)}/landed")
 
 
 def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:

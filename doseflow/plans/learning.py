@@ -1,16 +1,15 @@
 """Learning on the ML mart: a random forest of log IC50, its evaluation and
 its use on newly landed curves, as jobs over a folder of screening tables.
 
-The forest is fitted once per table folder and Spark application and reused
-by every job that needs it; it is also saved under the application's shared
-folder.
+The forest is fitted once per table folder and stored; jobs that need it load
+it, in later applications too.
 """
 
 from __future__ import annotations
 
 import json
-import logging
 
+from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,9 +18,7 @@ from doseflow.operators.clean import finite_predicate
 from doseflow.plans import layers as L
 from doseflow.plans.ingest import ingest, landed_lines
 from doseflow.plans.pipeline import raw_curves
-from doseflow.sources.files import run_dir
-
-log = logging.getLogger(__name__)
+from doseflow.sources.files import committed, new_version, output_dir, save_parquet, source_key
 
 KEY = "curve_id"
 LABEL = "ln_ic50"
@@ -37,6 +34,11 @@ def ml_mart_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.ml_mart(L.staging(raw_curves(spark, data_dir)))
 
 
+def ml_feature_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ML mart's rows without the baselines, which the forest does not use."""
+    return L.ml_features(L.staging(raw_curves(spark, data_dir)))
+
+
 def feature_rows(mart: DataFrame) -> DataFrame:
     return M.select_features(mart, KEY, LABEL, NUMERIC, CATEGORICAL)
 
@@ -46,19 +48,21 @@ def with_side(rows: DataFrame) -> DataFrame:
 
 
 def ml_feature_selection(spark: SparkSession, data_dir: str) -> DataFrame:
-    mart = ml_mart_rows(spark, data_dir)
-    counts = M.left_out_count(mart, LABEL, NUMERIC).first()
-    log.info("feature selection kept %s of %s mart rows, left out %s",
-             counts["usable"], counts["rows"], counts["left_out"])
+    """Rows and columns that a model can use.
+
+    How many mart rows were left out is published as the mart ``ml_left_out``.
+    """
+    mart = ml_feature_source(spark, data_dir)
+    save_parquet(M.left_out_count(mart, LABEL, NUMERIC), f"{output_dir(spark)}/ml_left_out")
     return feature_rows(mart)
 
 
 def one_hot_levels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.one_hot_levels(feature_rows(ml_mart_rows(spark, data_dir)), CATEGORICAL)
+    return M.one_hot_levels(feature_rows(ml_feature_source(spark, data_dir)), CATEGORICAL)
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.train_test_split(feature_rows(ml_mart_rows(spark, data_dir)), KEY, TEST_FRACTION, SEED)
+    return M.train_test_split(feature_rows(ml_feature_source(spark, data_dir)), KEY, TEST_FRACTION, SEED)
 
 
 def _levels(rows: DataFrame) -> dict[str, list[str]]:
@@ -66,7 +70,7 @@ def _levels(rows: DataFrame) -> dict[str, list[str]]:
 
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = feature_rows(ml_mart_rows(spark, data_dir))
+    rows = feature_rows(ml_feature_source(spark, data_dir))
     levels = _levels(rows)
     indicators = M.indicator_columns(levels, CATEGORICAL)
     train = with_side(rows).filter(~F.col("is_test"))
@@ -82,43 +86,56 @@ def baseline_predictor_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.regression_metrics(test, "label", "baseline_ic50")
 
 
-def fitted_forest(spark: SparkSession, data_dir: str, settings: M.ForestSettings | None = None) -> M.FittedForest:
-    """The forest for this table folder, fitted on first use.
+def fitted_forest(
+    spark: SparkSession, data_dir: str, settings: M.ForestSettings | None = None, retrain: bool = False
+) -> M.FittedForest:
+    """The forest for this table folder: in memory, else stored, else newly fitted.
 
     Levels are taken from all usable rows before the split; scaling and trees
-    from the training rows only. The model and its encoding are saved under
-    the application's shared folder.
+    from the training rows only. The model and its encoding are stored among the
+    outputs, where later applications find them. ``retrain`` fits a new one.
     """
     settings = settings or M.ForestSettings()
     cache_key = (spark.sparkContext.applicationId, f"{data_dir}|{settings}")
-    if cache_key in _FITTED:
+    if cache_key in _FITTED and not retrain:
         return _FITTED[cache_key]
-    mart = ml_mart_rows(spark, data_dir)
-    counts = M.left_out_count(mart, LABEL, NUMERIC).first()
-    rows = feature_rows(mart)
+    base = f"{output_dir(spark)}/forest-{source_key(f'{data_dir}|{settings}')}"
+    # The encoding is written last, so it marks a complete model.
+    stored = committed(spark, f"{base}/v*/encoding")
+    if stored and not retrain:
+        _FITTED[cache_key] = _load_forest(spark, stored[-1].removesuffix("/encoding"))
+        return _FITTED[cache_key]
+    source = ml_feature_source(spark, data_dir)
+    counts = M.left_out_count(source, LABEL, NUMERIC).first()
+    rows = feature_rows(source)
     levels = _levels(rows)
     train = with_side(rows).filter(~F.col("is_test"))
     fitted = M.fit_forest(train, NUMERIC, CATEGORICAL, levels, settings)
     fitted.left_out = int(counts["left_out"])
-    log.info("forest trained; %s mart rows left out for missing features", fitted.left_out)
-    path = f"{run_dir(spark)}/models/forest-{len(_FITTED)}"
+    path = new_version(spark, base)
     fitted.model.write().save(f"{path}/trees")
     spec = {
         "numeric": fitted.numeric,
         "categorical": fitted.categorical,
         "levels": fitted.levels,
-        "features": fitted.feature_names,
+        "feature_names": fitted.feature_names,
         "means": fitted.scaling.means,
         "scales": fitted.scaling.scales,
         "left_out": fitted.left_out,
     }
-    spark.createDataFrame([(json.dumps(spec),)], "spec string").write.json(f"{path}/encoding")
+    spark.createDataFrame([(json.dumps(spec),)], "spec string").coalesce(1).write.text(f"{path}/encoding")
     _FITTED[cache_key] = fitted
     return fitted
 
 
+def _load_forest(spark: SparkSession, path: str) -> M.FittedForest:
+    spec = json.loads(spark.read.text(f"{path}/encoding").first()[0])
+    scaling = M.Scaling(spec["feature_names"], spec.pop("means"), spec.pop("scales"))
+    return M.FittedForest(scaling=scaling, model=RandomForestRegressionModel.load(f"{path}/trees"), **spec)
+
+
 def test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_side(feature_rows(ml_mart_rows(spark, data_dir))).filter(F.col("is_test"))
+    return with_side(feature_rows(ml_feature_source(spark, data_dir))).filter(F.col("is_test"))
 
 
 def forest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,8 +152,8 @@ def top_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_evaluate_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Held-out R^2, MSE and RMSE of the forest, then its ten top features."""
-    fitted = fitted_forest(spark, data_dir)
+    """Train the forest; held-out R^2, MSE and RMSE, then its ten top features."""
+    fitted = fitted_forest(spark, data_dir, retrain=True)
     pred = fitted.predict(test_rows(spark, data_dir), [KEY, "label"])
     m = M.regression_metrics(pred)
     metrics = m.select(
@@ -170,7 +187,7 @@ def score_new_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     fitted = fitted_forest(spark, data_dir)
     # Ingestion writes the parsed rows as Parquet; scoring reads them back, so
     # the parsing expressions are not re-planned inside the feature pipeline.
-    rows = ingest(spark, landed_lines(spark, data_dir), f"{run_dir(spark)}/landed")
+    rows = ingest(spark, landed_lines(spark, data_dir), f"{output_dir(spark)}/landed")
     stg = L.staging(rows, carry=("file_name", "line_no"))
     new = stg.filter(F.col("biological_pathway") != F.lit("unknown")).withColumn(
         "dose_amplitude", F.col("max_concentration") - F.col("min_concentration")

@@ -20,7 +20,7 @@ from doseflow.sources.files import (
     materialize_table,
     materialize_view,
     read_table,
-    run_dir,
+    output_dir,
 )
 
 RAW = "dose_curves"
@@ -32,7 +32,7 @@ def raw_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_bronze(spark: SparkSession, raw: DataFrame) -> DataFrame:
     """Store the raw deliveries unchanged as the bronze table (full refresh)."""
-    return materialize_table(raw, L.BRONZE, f"{run_dir(spark)}/{L.BRONZE}")
+    return materialize_table(raw, L.BRONZE, f"{output_dir(spark)}/{L.BRONZE}")
 
 
 def load_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,18 +48,18 @@ def build_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_bi_mart(spark: SparkSession, stg: DataFrame) -> DataFrame:
-    return materialize_parquet(L.bi_mart(stg), L.BI_MART, f"{run_dir(spark)}/{L.BI_MART}.parquet")
+    return materialize_parquet(L.bi_mart(stg), L.BI_MART, f"{output_dir(spark)}/{L.BI_MART}.parquet")
 
 
 def publish_ml_mart(spark: SparkSession, stg: DataFrame, base: DataFrame | None = None) -> DataFrame:
     return materialize_parquet(
-        L.ml_mart(stg, base), L.ML_MART, f"{run_dir(spark)}/{L.ML_MART}.parquet"
+        L.ml_mart(stg, base), L.ML_MART, f"{output_dir(spark)}/{L.ML_MART}.parquet"
     )
 
 
 def publish_quality_mart(spark: SparkSession, bronze: DataFrame, stg: DataFrame) -> DataFrame:
     return materialize_table(
-        L.quality_mart(bronze, stg), L.QUALITY_MART, f"{run_dir(spark)}/{L.QUALITY_MART}"
+        L.quality_mart(bronze, stg), L.QUALITY_MART, f"{output_dir(spark)}/{L.QUALITY_MART}"
     )
 
 

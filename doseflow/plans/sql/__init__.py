@@ -1,31 +1,19 @@
 """Reference SQL for the queries that plain SQL can state, one file per query.
 
 The files are written for DuckDB over the raw tables registered as views
-under their own names. ``{staging}`` inside a file stands for the staging
-query and ``{kept}`` for its row filter over raw columns; ``{staging_of:x}``
-is the staging query over relation ``x`` instead of the raw table. Each file
-reads as one self-contained statement once loaded.
+under their own names.
 """
 
 from __future__ import annotations
 
-import re
 from pathlib import Path
 
 _HERE = Path(__file__).parent
 
 
 def names() -> list[str]:
-    return sorted(p.stem for p in _HERE.glob("*.sql") if not p.stem.startswith("_"))
+    return sorted(p.stem for p in _HERE.glob("*.sql"))
 
 
 def load(name: str) -> str:
-    text = (_HERE / f"{name}.sql").read_text()
-    kept = (_HERE / "_kept.sql").read_text().strip()
-    staging = (_HERE / "_staging.sql").read_text().strip().replace("{kept}", f"({kept})")
-    text = re.sub(
-        r"\{staging_of:(\w+)\}",
-        lambda m: "(" + staging.replace("FROM dose_curves", f"FROM {m.group(1)}") + ")",
-        text,
-    )
-    return text.replace("{staging}", f"({staging})").replace("{kept}", f"({kept})").strip()
+    return (_HERE / f"{name}.sql").read_text().strip()

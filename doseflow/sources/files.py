@@ -1,42 +1,57 @@
 """Scans and sinks: CSV and Parquet sources, stored tables, views and marts.
 
-Every sink replaces its own earlier output, so rerunning a step within a run
-replaces what it wrote instead of adding to it; a location the run did not
-write is never replaced (the write fails instead).
+Outputs live in a fixed folder of the shared storage, so that later
+applications find them. Each write adds a version in a folder of its own and the
+newest complete version is the output; nothing is overwritten or deleted. A
+folder that holds anything else is refused.
 """
 
 from __future__ import annotations
 
 import hashlib
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-_RUN_FOLDERS: dict[str, str] = {}
-# Locations this process has written. Only these are ever overwritten; any
-# other existing location makes a write fail instead of being replaced.
-_WRITTEN: set[str] = set()
+_MARK = "_doseflow_versions"  # marks a folder whose versions this library writes
+_OWNED = "doseflow.output"  # the same for catalog tables
 
 
-def _key(path: str) -> str:
-    return path.rstrip("/")
+def _path(spark: SparkSession, path: str):
+    """A path and its file system, as Spark itself reaches them."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location, location.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
-def replace_mode(path: str) -> str:
-    """``overwrite`` for a location written earlier in this run, else
-    ``errorifexists``, so a rerun replaces its own output and nothing else."""
-    return "overwrite" if _key(path) in _WRITTEN else "errorifexists"
+def committed(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders matching ``pattern`` whose write was completed, in name order."""
+    location, fs = _path(spark, f"{pattern}/_SUCCESS")
+    return sorted(s.getPath().getParent().toString() for s in fs.globStatus(location) or [])
 
 
-def mark_written(path: str) -> None:
-    _WRITTEN.add(_key(path))
+def new_version(spark: SparkSession, path: str) -> str:
+    """Location for the next version of the output at ``path``."""
+    location, fs = _path(spark, path)
+    mark, _ = _path(spark, f"{path}/{_MARK}")
+    if not fs.exists(mark):
+        if fs.exists(location):
+            raise FileExistsError(f"{path} holds something else")
+        fs.create(mark).close()
+    return f"{path}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def save_parquet(df: DataFrame, path: str) -> None:
-    """Write ``df`` as Parquet at ``path``, replacing only this run's own output."""
-    df.write.mode(replace_mode(path)).parquet(path)
-    mark_written(path)
+def latest_version(spark: SparkSession, path: str) -> str | None:
+    """The newest complete version of the output at ``path``, if there is one."""
+    return (committed(spark, f"{path}/v*") or [None])[-1]
+
+
+def save_parquet(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as the new version of the output at ``path`` and read it back."""
+    version = new_version(df.sparkSession, path)
+    df.write.parquet(version)
+    return df.sparkSession.read.parquet(version)
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -63,17 +78,9 @@ def shared_dir(spark: SparkSession) -> str:
     return value.rstrip("/")
 
 
-def run_dir(spark: SparkSession) -> str:
-    """A folder of this application's own under the shared folder.
-
-    It is fixed for the life of the Spark application, so reruns within it
-    overwrite their own earlier outputs, and two applications never touch each
-    other's files.
-    """
-    app = spark.sparkContext.applicationId
-    if app not in _RUN_FOLDERS:
-        _RUN_FOLDERS[app] = f"{shared_dir(spark)}/doseflow-{app}-{uuid.uuid4().hex[:8]}"
-    return _RUN_FOLDERS[app]
+def output_dir(spark: SparkSession) -> str:
+    """The folder for outputs and stream progress, the same for every application."""
+    return f"{shared_dir(spark)}/doseflow"
 
 
 def source_key(data_dir: str) -> str:
@@ -103,8 +110,7 @@ def csv_to_parquet(
     spark: SparkSession, src: str, dst: str, schema: StructType | None = None
 ) -> DataFrame:
     """Copy every row and column of CSV files to Parquet; returns the written table."""
-    save_parquet(csv_scan(spark, src, schema), dst)
-    return spark.read.parquet(dst)
+    return save_parquet(csv_scan(spark, src, schema), dst)
 
 
 def parquet_source(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -115,10 +121,17 @@ def parquet_source(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 
 def materialize_table(df: DataFrame, name: str, path: str) -> DataFrame:
-    """Store ``df`` as a catalog table at ``path``, replacing an earlier copy."""
+    """Store ``df`` as a catalog table, replacing an earlier copy by this library."""
     spark = df.sparkSession
-    df.write.mode(replace_mode(path)).format("parquet").option("path", path).saveAsTable(name)
-    mark_written(path)
+    if spark.catalog.tableExists(name):
+        owned = {r["key"] for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
+        if _OWNED not in owned:
+            raise ValueError(f"table {name} is not an output of this library")
+    version = new_version(spark, path)
+    df.write.parquet(version)
+    # The table is external: dropping it forgets the name and keeps the files.
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{version}' TBLPROPERTIES ('{_OWNED}' = 'true')")
     return spark.table(name)
 
 
@@ -129,13 +142,15 @@ def materialize_view(df: DataFrame, name: str) -> DataFrame:
 
 
 def materialize_parquet(df: DataFrame, name: str, path: str) -> DataFrame:
-    """Write a mart as a Parquet folder and register it under ``name``."""
-    save_parquet(df, path)
-    return parquet_source(df.sparkSession, path, name)
+    """Publish a mart as Parquet and register its newest version under ``name``."""
+    return materialize_view(save_parquet(df, path), name)
 
 
 def read_mart(spark: SparkSession, name: str) -> DataFrame:
-    """Load a published mart by name; raises if it has not been published."""
-    if not spark.catalog.tableExists(name):
-        raise LookupError(f"mart {name!r} has not been published")
-    return spark.table(name)
+    """Load a published mart by name, whichever application published it."""
+    for path in (f"{output_dir(spark)}/{name}", f"{output_dir(spark)}/{name}.parquet"):
+        if version := latest_version(spark, path):
+            return spark.read.parquet(version)
+    if spark.catalog.tableExists(name):
+        return spark.table(name)
+    raise LookupError(f"mart {name!r} has not been published")

@@ -15,12 +15,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doseflow.functions import parse_double, safe_bigint_id
-from doseflow.operators.aggregate import checked_broadcast
 
 # One field per match: a comma (one is put in front of the line), then either
 # a quoted field (doubled quotes inside; an unterminated quote runs to the end
-# of the line) or plain text up to the next comma.
-_FIELD = r',("(?:[^"]|"")*(?:"[^,]*)?|[^,]*)'
+# of the line) or plain text up to the next comma. Possessive repeats keep the
+# match from backtracking, so a field may be of any length.
+_FIELD = r',("[^"]*+(?:""[^"]*+)*+(?:"[^,]*+)?|[^,]*+)'
 _LINE_END = r"[\r\n]+$"
 
 
@@ -53,7 +53,7 @@ def first_landings(
     """
     first = lines.groupBy(file_col).agg(F.min(landed_col).alias("_first"))
     return (
-        lines.join(checked_broadcast(first, materialize=True), file_col)
+        lines.join(first, file_col)
         .filter(F.col(landed_col) == F.col("_first"))
         .drop("_first")
         .dropDuplicates([file_col, landed_col, "line_no"])
@@ -83,7 +83,7 @@ def split_lines(lines: DataFrame, file_col: str = "file_name") -> DataFrame:
     data = data.withColumn(
         "_fields", F.when(F.col("_text") == "", F.array()).otherwise(split_fields(F.col("_text")))
     )
-    names = checked_broadcast(headers(lines, file_col).select(file_col, "_names"))
+    names = headers(lines, file_col).select(file_col, "_names")
     return data.join(names, file_col, "left")
 
 

@@ -5,8 +5,8 @@ per-key state in the checkpointed state store, and writes every micro-batch's
 changed keys to a batch folder. No watermark is set: rows may arrive hundreds
 of days late and none may be dropped, and the state is keyed by values that
 already bound it (curves, mart groups, load days). Rerunning a job with the
-same checkpoint resumes where it stopped; a replayed batch overwrites its own
-folder, so nothing is counted twice.
+same checkpoint resumes where it stopped; a replayed batch is read once, so
+nothing is counted twice.
 """
 
 from __future__ import annotations
@@ -19,9 +19,9 @@ from doseflow.operators import quality as Q
 from doseflow.plans import curves as C
 from doseflow.plans import ingest as I
 from doseflow.plans import layers as L
-from doseflow.sources import landed
-from doseflow.sources.files import run_dir, source_key, table_path
+from doseflow.sources.files import output_dir, source_key, table_path
 from doseflow.streaming.sinks import (
+    BATCH_COL,
     latest_rows,
     read_batches,
     run_appends,
@@ -33,7 +33,7 @@ from doseflow.streaming.sinks import (
 
 def stream_folder(spark: SparkSession, name: str, data_dir: str) -> str:
     """Checkpoint and output folder of one streaming job over one source."""
-    return f"{run_dir(spark)}/streams/{name}-{source_key(data_dir)}"
+    return f"{output_dir(spark)}/streams/{name}-{source_key(data_dir)}"
 
 
 def _schema(spark: SparkSession, folder: str, table: str):
@@ -206,39 +206,34 @@ def stream_apply_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_stream(
     spark: SparkSession, source_dir: str, work: str, max_files: int | None = None, schema=None
 ) -> DataFrame:
-    """Ingest landed CSV lines batch by batch, each file name once.
-
-    Every lines file that arrives holds whole landings. Per micro-batch, file
-    names recorded as ingested by earlier batches are skipped, the rest are
-    parsed from their earliest landing in the batch, and rows, quarantined
-    lines and the ingested file names are written to the batch's own folders.
-    The file-name record is the durable progress log: a replayed batch sees
-    exactly the earlier batches' record and rewrites the same output.
+    """Ingest landed CSV lines batch by batch, each file from its first landing.
+
+    Lines may arrive in any order and spread over batches. Each batch stores its
+    lines and then parses the files it touched anew from all lines so far, so a
+    line waits for its header, and an earlier landing that arrives late takes
+    the place of a later one. A file's rows are those of the last batch that
+    touched it.
     """
     schema = schema or _schema(spark, source_dir, I.LINES)
     stream = stream_table(spark, source_dir, I.LINES, schema, max_files)
-    files_table, rows_table, bad_table = f"{work}/files", f"{work}/rows", f"{work}/quarantine"
+    lines_table, files_table = f"{work}/lines", f"{work}/files"
+    rows_table, bad_table = f"{work}/rows", f"{work}/quarantine"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        try:
-            done = read_batches(spark, files_table, before=batch_id).select("file_name")
-            fresh = batch.join(done, "file_name", "left_anti")
-        except Exception:
-            fresh = batch
-        fresh = landed.first_landings(fresh).persist()
-        try:
-            rows, bad = I.parse_landed(fresh)
-            write_batch(rows, rows_table, batch_id)
-            write_batch(bad, bad_table, batch_id)
-            write_batch(fresh.select("file_name").distinct(), files_table, batch_id)
-        finally:
-            fresh.unpersist()
+        write_batch(batch, lines_table, batch_id)
+        so_far = read_batches(batch.sparkSession, lines_table, upto=batch_id)
+        touched = so_far.where(F.col(BATCH_COL) == batch_id).select("file_name").distinct()
+        rows, bad = I.parse_landed(so_far.drop(BATCH_COL).join(touched, "file_name", "left_semi"))
+        write_batch(rows, rows_table, batch_id)
+        write_batch(bad, bad_table, batch_id)
+        write_batch(touched, files_table, batch_id)
 
     run_appends(stream, f"{work}/checkpoint", on_batch)
-    try:
-        return read_batches(spark, rows_table).drop("batch_id")
-    except Exception:
-        return spark.createDataFrame([], I.parse_landed(spark.createDataFrame([], schema))[0].schema)
+    rows, files = read_batches(spark, rows_table), read_batches(spark, files_table)
+    if rows is None or files is None:
+        return I.parse_landed(spark.createDataFrame([], schema))[0]
+    last = files.groupBy("file_name").agg(F.max(BATCH_COL).alias(BATCH_COL))
+    return rows.join(last, ["file_name", BATCH_COL], "left_semi").drop(BATCH_COL)
 
 
 def incremental_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,22 +3,22 @@
 Streaming aggregations keep their per-key state in Spark's checkpointed
 state store and emit, per micro-batch, the keys whose values changed
 ("update" mode). ``foreachBatch`` writes those rows to a folder named after
-the batch id, overwriting it; a batch replayed after a failure rewrites the
-same folder with the same rows, so nothing is counted twice. The current
+the batch id; of a batch replayed after a failure only one complete copy is
+read, so nothing is counted twice. The current
 table is the latest row per key across the batch folders.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from doseflow.sources.files import mark_written, replace_mode
+from doseflow.sources.files import committed
 
 BATCH_COL = "batch_id"
 
@@ -32,45 +32,40 @@ def stream_table(
 ) -> DataFrame:
     """Stream the Parquet files of table ``name`` in ``folder`` as they arrive.
 
-    ``name`` matches either one file ``<name>.parquet`` or the files of a
-    folder of that name (deliveries landing over time).
+    The table may be one file ``<name>.parquet``, a folder of that name with part
+    files, or files whose names start with ``name`` (deliveries landing over time).
     """
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*")
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}*")
 
 
 def batch_path(table: str, batch_id: int) -> str:
     return f"{table}/{BATCH_COL}={batch_id:012d}"
 
 
+def committed_batches(spark: SparkSession, table: str) -> dict[int, str]:
+    """The folder of each completely written batch."""
+    found = committed(spark, f"{table}/{BATCH_COL}=*/attempt=*")
+    return {int(path.split(f"{BATCH_COL}=")[1].split("/")[0]): path for path in reversed(found)}
+
+
 def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
-    """Write one micro-batch's rows to its own folder.
+    """Write one micro-batch's rows to a folder of its own.
 
-    A batch replayed in the same run replaces its own folder. A batch replayed
-    after a restart whose folder an earlier run already committed is left as
-    it is: the replay has the same input and writes the same rows.
+    A batch replayed after a restart is written again: its state must be built anew
+    as well. Of several complete attempts one is read; they hold the same rows. An
+    attempt that was cut short stays unread.
     """
-    path = batch_path(table, batch_id)
-    if replace_mode(path) == "errorifexists":
-        try:
-            df.sparkSession.read.parquet(path)
-            mark_written(path)
-            return
-        except AnalysisException:
-            pass  # nothing committed there yet
-    df.write.mode("overwrite" if replace_mode(path) == "overwrite" else "append").parquet(path)
-    mark_written(path)
-
-
-def read_batches(spark: SparkSession, table: str, before: int | None = None) -> DataFrame:
-    """All rows written by ``write_batch`` (with their batch id), optionally
-    only those of batches before ``before``."""
-    df = spark.read.option("basePath", table).parquet(f"{table}/{BATCH_COL}=*")
-    if before is not None:
-        df = df.filter(F.col(BATCH_COL) < F.lit(before))
-    return df
+    df.write.parquet(f"{batch_path(table, batch_id)}/attempt={uuid.uuid4().hex}")
+
+
+def read_batches(spark: SparkSession, table: str, upto: int | None = None) -> DataFrame | None:
+    """All rows written by ``write_batch`` with their batch id, optionally only up
+    to batch ``upto``; None if nothing has been written."""
+    paths = [p for n, p in committed_batches(spark, table).items() if upto is None or n <= upto]
+    return spark.read.option("basePath", table).parquet(*paths).drop("attempt") if paths else None
 
 
 def latest_rows(spark: SparkSession, table: str, keys: Sequence[str], empty: DataFrame) -> DataFrame:
@@ -78,10 +73,8 @@ def latest_rows(spark: SparkSession, table: str, keys: Sequence[str], empty: Dat
 
     ``empty`` gives the schema to return when no batch has been written yet.
     """
-    try:
-        rows = read_batches(spark, table)
-    except AnalysisException:
-        # Nothing has been written yet.
+    rows = read_batches(spark, table)
+    if rows is None:
         return empty
     values = [c for c in rows.columns if c not in keys and c != BATCH_COL]
     picked = rows.groupBy(*keys).agg(

@@ -8,6 +8,8 @@ from collections import defaultdict
 import pyarrow.parquet as pq
 import pytest
 
+
+from doseflow.sources import landed
 from doseflow.plans import ingest
 from tests.compare import assert_rows_equal
 
@@ -33,9 +35,9 @@ def _id(text):
 
 def _double(text):
     t = text.strip().lower()
-    if t in ("inf", "+inf", "infinity"):
+    if t in ("inf",):
         return float("inf")
-    if t in ("-inf", "-infinity"):
+    if t in ("-inf",):
         return float("-inf")
     if t in ("nan", "+nan", "-nan"):
         return float("nan")
@@ -118,3 +120,11 @@ def test_quoting_edge_cases(spark):
     assert got[3]["NLME_CURVE_ID"] is None and got[3]["LN_IC50"] is None
     reasons = {r["line_no"]: (r["reason"], r["fields"]) for r in bad.collect()}
     assert reasons == {4: ("field_count", 5), 5: ("empty", 0)}
+
+
+def test_a_very_long_quoted_field_is_parsed(spark):
+    # A made-up line: a million characters and many doubled quotes in one field.
+    text = "x,y" * 333_334 + '""' * 100_000
+    df = spark.createDataFrame([(f'1,"{text}",3',)], "line string")
+    fields = df.select(landed.split_fields(df.line)).first()[0]
+    assert fields == ["1", f'"{text}"', "3"]

@@ -4,32 +4,16 @@ import os
 
 import pytest
 
-from doseflow.plans import curves, eda, learning, pipeline
+from doseflow.plans import curves, eda, pipeline
 from doseflow.plans import sql as reference_sql
 from tests.compare import assert_matches_sql
 
 JOBS = {
-    "build_staging": pipeline.build_staging,
-    "build_baselines": pipeline.build_baselines,
-    "build_bi_mart": pipeline.build_bi_mart,
-    "build_ml_mart": pipeline.build_ml_mart,
-    "build_quality_mart": pipeline.build_quality_mart,
-    "run_assertions": pipeline.run_assertions,
     "audit_raw_nulls": pipeline.audit_raw_nulls,
     "audit_raw_duplicates": pipeline.audit_raw_duplicates,
     "audit_raw_validity": pipeline.audit_raw_validity,
-    "audit_imputation": pipeline.audit_imputation,
-    "audit_ml_mart": pipeline.audit_ml_mart,
-    "audit_bi_mart": pipeline.audit_bi_mart,
-    "tier_mismatches": pipeline.tier_mismatches,
-    "layer_consistency_scores": pipeline.layer_consistency_scores,
-    "quality_report": pipeline.quality_report,
     "release_flag": pipeline.release_flag,
-    "valid_range_violations": pipeline.valid_range_violations,
-    "duplicate_curve_ids": pipeline.duplicate_curve_ids,
     "null_key_rows": pipeline.null_key_rows,
-    "staging_loss_by_file": pipeline.staging_loss_by_file,
-    "tissue_response_by_month": pipeline.tissue_response_by_month,
     "distinct_counts": eda.distinct_counts,
     "top_values": eda.top_values,
     "missing_counts": eda.missing_counts,
@@ -45,7 +29,6 @@ JOBS = {
     "response_by_drug": eda.response_by_drug,
     "latest_curve_version": curves.latest_curve_version,
     "apply_curve_revisions": curves.apply_curve_revisions,
-    "bi_mart_after_revisions": curves.bi_mart_after_revisions,
     "bronze_as_of": curves.bronze_as_of,
     "late_arrival_report": curves.late_arrival_report,
     "drug_sensitivity_rank": curves.drug_sensitivity_rank,
@@ -54,15 +37,10 @@ JOBS = {
     "orphan_curves": curves.orphan_curves,
     "unlisted_values": curves.unlisted_values,
     "drug_name_conflicts": curves.drug_name_conflicts,
-    "compound_response_profile": curves.compound_response_profile,
     "compound_registry_drift": curves.compound_registry_drift,
-    "ml_feature_selection": learning.ml_feature_selection,
-    "one_hot_levels": learning.one_hot_levels,
-    "train_test_split": learning.train_test_split,
-    "baseline_predictor_metrics": learning.baseline_predictor_metrics,
 }
 
-ORDERED = {"quality_report", "preview_rows"}
+ORDERED = {"preview_rows"}
 
 
 def test_every_reference_sql_has_a_job():

@@ -1,4 +1,4 @@
-"""Sinks replace only what the run itself wrote."""
+"""Outputs get new versions, survive the application and never touch other data."""
 
 import pytest
 
@@ -6,32 +6,46 @@ from doseflow.sources import files
 from doseflow.streaming import sinks
 
 
-def test_existing_location_is_not_replaced(spark, tmp_path):
+def test_existing_location_is_refused(spark, tmp_path):
     target = str(tmp_path / "someone_elses")
     spark.range(3).write.parquet(target)
-    with pytest.raises(Exception):
+    with pytest.raises(FileExistsError):
         files.materialize_parquet(spark.range(5), "other_mart", target)
     assert spark.read.parquet(target).count() == 3
 
 
-def test_own_output_is_replaced_on_rerun(spark, tmp_path):
+def test_newest_complete_version_is_the_output(spark, tmp_path):
     target = str(tmp_path / "mine")
-    files.materialize_parquet(spark.range(3), "mine_mart", target)
-    files.materialize_parquet(spark.range(5), "mine_mart", target)
-    assert spark.read.parquet(target).count() == 5
+    files.save_parquet(spark.range(3), target)
+    files.save_parquet(spark.range(5), target)
+    # A version whose write was cut short has no success mark.
+    (tmp_path / "mine" / "v9-cut-short").mkdir()
+    assert spark.read.parquet(files.latest_version(spark, target)).count() == 5
+
+
+def test_stored_table_is_replaced_by_a_later_session(spark, tmp_path):
+    files.materialize_table(spark.range(2), "stored_by_us", str(tmp_path / "t"))
+    later = spark.newSession()
+    files.materialize_table(later.range(7), "stored_by_us", str(tmp_path / "t"))
+    assert spark.table("stored_by_us").count() == 7
+    spark.range(1).write.saveAsTable("stored_by_others")
+    with pytest.raises(ValueError):
+        files.materialize_table(spark.range(2), "stored_by_others", str(tmp_path / "o"))
+
+
+def test_mart_is_found_by_name_in_another_session(spark):
+    files.materialize_parquet(spark.range(4), "named_mart", f"{files.output_dir(spark)}/named_mart.parquet")
+    later = spark.newSession()
+    assert files.read_mart(later, "named_mart").count() == 4
+    with pytest.raises(LookupError):
+        files.read_mart(spark, "never_published_mart")
 
 
-def test_replayed_batch_keeps_a_committed_folder(spark, tmp_path):
+def test_replayed_batch_counts_once_and_a_partial_one_not(spark, tmp_path):
     table = str(tmp_path / "batches")
+    partial = f"{sinks.batch_path(table, 7)}/attempt=cut"
+    spark.range(2).write.parquet(partial)
+    (tmp_path / "batches" / "batch_id=000000000007" / "attempt=cut" / "_SUCCESS").unlink()
     sinks.write_batch(spark.range(4), table, 7)
-    # As after a restart: the new process has not written this folder itself.
-    files._WRITTEN.discard(files._key(sinks.batch_path(table, 7)))
     sinks.write_batch(spark.range(4), table, 7)
     assert sinks.read_batches(spark, table).count() == 4
-
-
-def test_read_mart_requires_a_published_mart(spark, tmp_path):
-    with pytest.raises(LookupError):
-        files.read_mart(spark, "never_published_mart")
-    files.materialize_table(spark.range(2), "published_mart", str(tmp_path / "published"))
-    assert files.read_mart(spark, "published_mart").count() == 2

@@ -120,3 +120,36 @@ def test_incremental_ingest_survives_restart(spark, odd_dir):
     got = jobs.ingest_stream(spark, src, work, max_files=2, schema=schema)
     want = ingest.parse_landed(ingest.landed_lines(spark, odd_dir))[0]
     assert_rows_equal(got.collect(), want.collect())
+
+
+def test_lines_may_arrive_in_any_order(spark, odd_dir):
+    import random
+
+    lines = pq.read_table(os.path.join(odd_dir, "curve_csv_lines.parquet"))
+    order = list(range(lines.num_rows))
+    random.Random(5).shuffle(order)
+    shuffled, src = lines.take(order), tempfile.mkdtemp(prefix="doseflow-stream-src-")
+    for i in range(5):
+        pq.write_table(shuffled.slice(i * len(order) // 5, (i + 1) * len(order) // 5 - i * len(order) // 5), f"{src}/curve_csv_lines-{i}.parquet")
+    work = tempfile.mkdtemp(prefix="doseflow-stream-")
+    schema = spark.read.parquet(os.path.join(odd_dir, "curve_csv_lines.parquet")).schema
+    jobs.ingest_stream(spark, src, work, max_files=1, schema=schema)
+    _replay_last_batch(f"{work}/checkpoint")
+    got = jobs.ingest_stream(spark, src, work, max_files=1, schema=schema)
+    assert_rows_equal(got.collect(), ingest.parse_landed(ingest.landed_lines(spark, odd_dir))[0].collect())
+
+
+@pytest.mark.parametrize("parts", [None, 3])
+def test_whole_tables_are_streamed_in_either_layout(spark, odd_dir, tmp_path, parts):
+    # The table as one file, and as a folder of part files.
+    for table in ("dose_curves", "curve_revisions", "curve_csv_lines"):
+        df = spark.read.parquet(os.path.join(odd_dir, f"{table}.parquet"))
+        if parts:
+            df.repartition(parts).write.parquet(str(tmp_path / f"{table}.parquet"))
+        else:
+            pq.write_table(pq.read_table(os.path.join(odd_dir, f"{table}.parquet")), tmp_path / f"{table}.parquet")
+    data = str(tmp_path)
+    raw = pipeline.raw_curves(spark, odd_dir)
+    assert_rows_equal(jobs.stream_latest_curves(spark, data).collect(), curves.latest_curves(raw).select(*jobs.LATEST_COLUMNS).collect())
+    assert sum(r["rows"] for r in jobs.stream_daily_load_counts(spark, data).collect()) == raw.count()
+    assert_rows_equal(jobs.incremental_ingest_restart(spark, data).collect(), ingest.parse_landed(ingest.landed_lines(spark, odd_dir))[0].collect())
