@@ -27,7 +27,8 @@ def test_stored_table_is_replaced_by_a_later_session(spark, tmp_path):
     files.materialize_table(spark.range(2), "stored_by_us", str(tmp_path / "t"))
     later = spark.newSession()
     files.materialize_table(later.range(7), "stored_by_us", str(tmp_path / "t"))
-    assert spark.table("stored_by_us").count() == 7
+    spark.catalog.refreshTable("stored_by_us")  # this session remembers where the table was
+    assert spark.table("stored_by_us").count() == later.table("stored_by_us").count() == 7
     spark.range(1).write.saveAsTable("stored_by_others")
     with pytest.raises(ValueError):
         files.materialize_table(spark.range(2), "stored_by_others", str(tmp_path / "o"))
