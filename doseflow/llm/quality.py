@@ -28,7 +28,9 @@ def measure_texts(docs: DataFrame) -> DataFrame:
 
     ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` (lines with a word
     that equal an earlier line), ``n_repeat_words`` (words in three-word windows
-XX    Null texts have no words. Repeated rows are measured each.
+    found twice or more in the text, the first included) and some counts of marks.
+
+    Null texts have no words. Repeated rows are measured each.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     trimmed = F.btrim(text, F.lit(SPACES))
