@@ -5,6 +5,8 @@ per shard. A window belongs to the shard of its anchor, the word run of least
 hash within it, so all copies of a window meet in one shard, and the windows
 around one anchor travel as one stretch of text. Only stretches whose anchor
 occurs again are indexed at all, and equal stretches once, with their number.
+An anchor with more text around it than a shard is to hold, such as the edge of a
+passage that very many documents quote, is split by whole windows.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from doseflow.llm.fmindex import FmIndex, repeated_windows
 from doseflow.llm.words import RunningHash, find_words
 
 SHARD_WORDS = 1_000_000
+STRETCH = "anchor long, content long, doc_id long, first int, n int"
 
 
 def leftmost_least(values: np.ndarray, span: int) -> np.ndarray:
@@ -62,6 +65,22 @@ def _stretch_batches(batches: Iterator[pa.RecordBatch], width: int, anchor: int)
         )
 
 
+def _window_batches(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """Each window of the wanted stretches as a stretch with an anchor of its own."""
+    for batch in text_slices(batches):
+        words = find_words(batch["text"])
+        rows = batch["wanted"].flatten()
+        n = rows.field("n").to_numpy()
+        owner = np.repeat(np.repeat(np.arange(batch.num_rows), np.diff(batch["wanted"].offsets.to_numpy())), n)
+        first = np.repeat(rows.field("first").to_numpy() - np.cumsum(n) + n, n) + np.arange(len(owner))
+        at = words.bounds[owner] + first
+        window = pa.array(RunningHash(words.hashes).runs(at, at + width).view(np.int64))
+        yield pa.RecordBatch.from_arrays(
+            [window, window, batch["doc_id"].take(pa.array(owner)), pa.array(first.astype(np.int32)), pa.array(np.ones(len(owner), np.int32))],
+            ["anchor", "content", "doc_id", "first", "n"],
+        )
+
+
 def _text_batches(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """The words of the stretches that each document is to deliver."""
     for batch in text_slices(batches):
@@ -130,7 +149,21 @@ def _cut_batches(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.R
         )
 
 
-def remove_repeats(docs: DataFrame, width: int = 35, anchor: int = 14) -> DataFrame:
+def _recurring(stretches: DataFrame) -> DataFrame:
+    """The stretches whose anchor occurs more than once."""
+    # Stored apart, so that Spark can split the join where one anchor is very frequent.
+    repeated = stored(stretches.groupBy("anchor").agg(F.count("*").alias("times")).where("times > 1").select("anchor"))
+    return stored(stretches.join(repeated, "anchor"))
+
+
+def _distinct(found: DataFrame) -> DataFrame:
+    """Each different stretch once, with its number and one place where it stands."""
+    return stored(
+        found.groupBy("anchor", "content").agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "first", "n")).alias("at"))
+    )
+
+
+def remove_repeats(docs: DataFrame, width: int = 35, anchor: int = 14, shard_words: int = SHARD_WORDS) -> DataFrame:
     """The documents without repeated passages, and ``n_removed``, the words cut from each.
 
     A word goes if it lies in a window of ``width`` words whose word sequence
@@ -138,29 +171,30 @@ def remove_repeats(docs: DataFrame, width: int = 35, anchor: int = 14) -> DataFr
     occurrence goes too. Windows are judged on the input. Words are runs of
     characters other than ASCII white space, compared as they are. Kept words
     keep the white space between them; a line break stands for each cut.
-    ``width`` may be up to 35, and ``anchor`` is the length of the word runs that
-    assign windows to shards.
+    ``width`` may be up to 35, ``anchor`` is the length of the word runs that
+    assign windows to shards, and ``shard_words`` the size of a shard.
 
     Null texts are empty. Texts under ``width`` words stay as they are. Repeated
-    rows are copies, so both lose what they share. All columns are kept, but for
-    one named ``n_removed``, which is replaced; an empty table gives no rows.
+    rows are copies, so both lose what they share; ids may be null or stand for
+    several texts. All columns are kept, but for one named ``n_removed``, which
+    is replaced; an empty table gives no rows.
     """
     # Both joins take the same columns, so that one shuffle of the texts serves them.
     row = F.struct(*(c for c in docs.columns if c not in ("text", "n_removed")))
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), row.alias("row"))
-    stretches = texts.select("doc_id", "text").mapInArrow(
-        partial(_stretch_batches, width=width, anchor=anchor), "anchor long, content long, doc_id long, first int, n int"
-    )
-    # Stored apart, so that Spark can split the join where one anchor is very frequent.
-    repeated = stored(stretches.groupBy("anchor").agg(F.count("*").alias("times")).where("times > 1").select("anchor"))
-    found = stored(stretches.join(repeated, "anchor"))
-    contents = stored(
-        found.groupBy("anchor", "content").agg(
-            F.count("*").alias("copies"), F.min(F.struct("doc_id", "first", "n")).alias("at")
-        )
-    )
-    size = contents.agg(F.sum(F.col("at.n") + width)).first()[0] or 0
-    shard = F.pmod(F.xxhash64("anchor"), F.lit(size // SHARD_WORDS + 1))
+    # Ids may be null or stand for several texts; a hash with the text tells those apart.
+    texts = docs.select(F.xxhash64("doc_id", "text").alias("doc_id"), F.col("text").cast("string").alias("text"), row.alias("row"))
+    stretches = texts.select("doc_id", "text").mapInArrow(partial(_stretch_batches, width=width, anchor=anchor), STRETCH)
+    found = _recurring(stretches)
+    contents = _distinct(found)
+    length = F.col("at.n") + width
+    crowded = stored(contents.groupBy("anchor").agg(F.sum(length).alias("size")).where(F.col("size") > shard_words).select("anchor"))
+    if not crowded.isEmpty():
+        crowd = found.join(crowded, "anchor").groupBy("doc_id").agg(F.collect_set(F.struct("first", "n")).alias("wanted"))
+        windows = _recurring(texts.select("doc_id", "text").join(crowd, "doc_id").mapInArrow(partial(_window_batches, width=width), STRETCH))
+        found = found.join(crowded, "anchor", "left_anti").union(windows)
+        contents = stored(contents.join(crowded, "anchor", "left_anti").union(_distinct(windows)))
+    size = contents.agg(F.sum(length)).first()[0] or 0
+    shard = F.pmod(F.xxhash64("anchor"), F.lit(size // shard_words + 1))
     # One list per document, no longer than the document.
     wanted = contents.groupBy("at.doc_id").agg(
         F.collect_list(F.struct("at.first", "at.n", shard.alias("shard"), "content", "copies")).alias("wanted")
@@ -172,7 +206,7 @@ def remove_repeats(docs: DataFrame, width: int = 35, anchor: int = 14) -> DataFr
         partial(_search_batches, width=width), "content long, windows long"
     )
     places = stored(found.join(searched, "content").select("doc_id", "first", "windows"))
-    covered = places.groupBy("doc_id").agg(F.collect_list(F.struct("first", "windows")).alias("found"))
+    covered = places.groupBy("doc_id").agg(F.collect_set(F.struct("first", "windows")).alias("found"))
     row_type = texts.schema["row"].dataType.simpleString()
     cut = texts.join(covered, "doc_id", "left").mapInArrow(
         partial(_cut_batches, width=width), f"row {row_type}, text string, n_removed long"

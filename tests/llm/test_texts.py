@@ -55,16 +55,24 @@ def test_large_groups_are_compared_in_blocks(docs, monkeypatch):
     assert sorted(map(tuple, similarity.near_duplicates(docs).collect())) == want
 
 
-def test_repeated_passages_go(docs, texts):
+@pytest.mark.parametrize("shard_words", [1_000_000, 100])
+def test_repeated_passages_go(docs, texts, shard_words):
     split = [WORD.findall(t or "") for t in texts]
     seen = Counter(tuple(w[i : i + 35]) for w in split for i in range(len(w) - 34))
-    got = {r["doc_id"]: r for r in passages.remove_repeats(docs).collect()}
+    got = {r["doc_id"]: r for r in passages.remove_repeats(docs, shard_words=shard_words).collect()}
     for i, w in enumerate(split):
         gone = {k for s in range(len(w) - 34) if seen[tuple(w[s : s + 35])] > 1 for k in range(s, s + 35)}
         assert WORD.findall(got[i]["text"]) == [x for k, x in enumerate(w) if k not in gone]
         assert (got[i]["n_removed"], got[i]["found"]) == (len(gone), 1)
 
 
+def test_passages_of_rows_without_ids_of_their_own(spark):
+    passage = " ".join(f"w{i}" for i in range(40))
+    rows = [(1, f"one {passage}"), (1, "short"), (1, f"{passage} two"), (None, f"three {passage}"), (None, None), (4, passage), (4, passage)]
+    got = passages.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"), shard_words=50).collect()
+    assert sorted((r["text"].strip(), r["n_removed"]) for r in got) == [("", 0), ("", 40), ("", 40), ("one", 40), ("short", 0), ("three", 40), ("two", 40)]
+
+
 def test_token_counts_are_the_tokenizers_own(docs, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer = tokens.load_tokenizer(path)
