@@ -19,7 +19,7 @@ from functools import lru_cache, partial
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from doseflow.llm.common import read_table, stored, text_array, text_slices
@@ -116,13 +116,17 @@ def pack_histogram(histogram: dict[int, int], size: int) -> list[tuple[int, int,
     return slots
 
 
-def pack_documents(docs: DataFrame, tokenizer_path: str, size: int = 2048, end_id: int = 1) -> DataFrame:
+def pack_documents(
+    docs: DataFrame, tokenizer_path: str, size: int = 2048, end_id: int = 1, content: Column | None = None
+) -> DataFrame:
     """Cut and pack all documents into sequences of at most ``size`` tokens.
 
     Returns one row per piece: ``doc_id``, ``start`` (the document's ids before
     it), ``length``, ``doc_tokens`` (with the closing ``end_id``), ``ids``
     (little-endian unsigned 32-bit), ``sequence_id`` and ``offset``. Pieces lie
     in their sequence without gaps from offset 0; what is left is padding.
+    ``content``, an expression over ``ids``, takes their place in the result, so
+    that a caller who needs only a figure of the ids does not shuffle them.
 
     Null and empty texts are packed as their closing id alone. Repeated rows
     are packed each. Other columns are ignored. An empty table gives no rows.
@@ -139,7 +143,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, size: int = 2048, end_i
     slots = docs.sparkSession.createDataFrame(pack_histogram(histogram, size), SLOTS)
     rank = F.col("place") + F.col("base")
     return (
-        pieces.join(bases, ["length", "task"])
+        pieces.withColumn("ids", F.col("ids") if content is None else content)
+        .join(bases, ["length", "task"])
         .withColumn("rank", rank)
         .join(F.broadcast(slots), "length")
         .where((F.col("rank") >= F.col("first")) & (F.col("rank") < F.col("last")))
@@ -163,7 +168,7 @@ def packed_documents(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None
 def packed_digest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack ``docs`` and replace the ids of each piece by their CRC-32."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    packed = pack_documents(docs, f"{folder}/byte_bpe_50k.json")
+    packed = pack_documents(docs, f"{folder}/byte_bpe_50k.json", content=F.crc32("ids"))
     return packed.select(
-        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+        "doc_id", "start", "length", F.col("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )

@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -100,6 +101,16 @@ def test_packed_ids_are_whole_and_gapless(docs, texts):
         assert end <= 256
 
 
+def test_packed_digest_is_that_of_the_ids(docs):
+    folder = os.environ["TOKENIZER_DIR"]
+    keys = ("doc_id", "start", "length", "doc_tokens")
+    whole = packing.pack_documents(docs, f"{folder}/byte_bpe_50k.json").collect()
+    digest = packing.packed_digest(docs, folder)
+    assert digest.columns == ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
+    want = sorted((*(r[k] for k in keys), zlib.crc32(r["ids"])) for r in whole)
+    assert sorted((*(r[k] for k in keys), r["ids_crc32"]) for r in digest.collect()) == want
+
+
 def test_text_figures(docs, texts):
     got = {r["doc_id"]: r for r in quality.judge_quality(docs).collect()}
     for i, t in enumerate(texts):
