@@ -54,6 +54,14 @@ def shingles(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
     return sums.runs(first, np.minimum(first + width, words.bounds[owner + 1])), owner
 
 
+def text_keys(words: Words) -> np.ndarray:
+    """Hash of all words of each text in order; 0 for texts without words."""
+    keys = np.zeros(len(words.counts), np.uint64)
+    full = np.flatnonzero(words.counts)
+    keys[full] = RunningHash(words.hashes).runs(words.bounds[full], words.bounds[full + 1])
+    return keys.view(np.int64)
+
+
 def _sign_batches(batches: Iterator[pa.RecordBatch], width: int, bands: int, rows: int) -> Iterator[pa.RecordBatch]:
     random = np.random.default_rng(7)
     flips = random.integers(0, 1 << 32, bands * rows, np.uint32)
@@ -62,8 +70,6 @@ def _sign_batches(batches: Iterator[pa.RecordBatch], width: int, bands: int, row
         words = find_words(batch["text"])
         grams, owner = shingles(words, width)
         full = np.flatnonzero(words.counts)
-        keys = np.zeros(batch.num_rows, np.uint64)
-        keys[full] = RunningHash(words.hashes).runs(words.bounds[full], words.bounds[full + 1])
         signature = np.zeros((len(full), bands), np.uint64)
         if len(full):
             low = (grams >> np.uint64(32)).astype(np.uint32)
@@ -77,7 +83,7 @@ def _sign_batches(batches: Iterator[pa.RecordBatch], width: int, bands: int, row
         yield pa.RecordBatch.from_arrays(
             [
                 batch["doc_id"],
-                pa.array(keys.view(np.int64), mask=words.counts == 0),
+                pa.array(text_keys(words), mask=words.counts == 0),
                 pa.array(words.counts.astype(np.int64)),
                 pa.ListArray.from_arrays(np.cumsum(lists, dtype=np.int32), pa.array(signature.view(np.int64).ravel())),
             ],
@@ -100,11 +106,16 @@ def _shared(owner: np.ndarray, value: np.ndarray, n: int) -> np.ndarray:
 
 
 def _compare(block: pa.RecordBatch, width: int, similarity: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Links per document of a block pair, and the smallest document each hangs together with."""
-    ids, first = np.unique(block["rep"].to_numpy(), return_index=True)
-    block = block.take(pa.array(first))
+    """Texts of a block pair, their links, and the text of smallest key each hangs together with."""
+    words, wanted = find_words(block["text"]), block["key"].to_numpy()
+    own = np.flatnonzero(text_keys(words) == wanted)  # rows that repeat a doc_id may hold another text
+    ids, first = np.unique(wanted[own], return_index=True)
     n = len(ids)
-    grams, owner = shingles(find_words(block["text"]), width)
+    place = np.full(block.num_rows, -1)
+    place[own[first]] = np.arange(n)
+    grams, owner = shingles(words, width)
+    grams, owner = grams[place[owner] >= 0], place[owner][place[owner] >= 0]
+    block = block.take(pa.array(own[first]))
     order = np.lexsort((grams, owner))
     grams, owner = grams[order], owner[order]
     fresh = np.append(True, (grams[1:] != grams[:-1]) | (owner[1:] != owner[:-1]))
@@ -136,7 +147,7 @@ def _compare(block: pa.RecordBatch, width: int, similarity: float) -> tuple[np.n
 def _compare_batches(batches: Iterator[pa.RecordBatch], width: int, similarity: float) -> Iterator[pa.RecordBatch]:
     for block in by_group(batches, ["group", "low", "high"]):
         ids, links, root = _compare(block, width, similarity)
-        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(links.astype(np.int64)), pa.array(root)], ["rep", "links", "root"])
+        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(links.astype(np.int64)), pa.array(root)], ["key", "links", "root"])
 
 
 def _parts(n: str, size: str) -> Column:
@@ -144,8 +155,8 @@ def _parts(n: str, size: str) -> Column:
     return F.greatest(F.ceil(F.col(n) / BLOCK_TEXTS), F.ceil(F.col(size) / BLOCK_WORDS)).cast("int")
 
 
-def _groups(reps: DataFrame) -> DataFrame:
-    """``rep`` and ``in``: the groups in which it is compared, with their blocks.
+def _groups(texts: DataFrame) -> DataFrame:
+    """``key`` and ``in``: the groups in which it is compared, with their blocks.
 
     Any two documents that share a bucket share a group. Near copies share many
     buckets, each with somewhat other members; comparing by bucket would repeat
@@ -153,26 +164,26 @@ def _groups(reps: DataFrame) -> DataFrame:
     block. Where it does not, each bucket is a group, except that buckets
     larger than a block are joined if they overlap.
     """
-    banded = reps.select("rep", "n_words", F.explode("bands").alias("band"))
+    banded = texts.select("key", "n_words", F.explode("bands").alias("band"))
     buckets = banded.groupBy("band").agg(
-        F.count("*").alias("n"), F.sum("n_words").alias("size"), F.min("rep").alias("hub"), F.bit_xor(F.xxhash64("rep")).alias("members")
+        F.count("*").alias("n"), F.sum("n_words").alias("size"), F.min("key").alias("hub"), F.bit_xor(F.xxhash64("key")).alias("members")
     )
     buckets = buckets.where("n > 1").select("band", "hub", F.xxhash64("n", "members").alias("group"), _parts("n", "size").alias("parts"))
     buckets = stored(buckets)  # apart, so that Spark can split the join where a bucket is very large
-    shared = stored(banded.join(buckets, "band").select("rep", "n_words", "hub", "group", "parts").distinct())
+    shared = stored(banded.join(buckets, "band").select("key", "n_words", "hub", "group", "parts").distinct())
 
     def joined(buckets: DataFrame) -> DataFrame:
-        component = connected_components(buckets.select(F.col("rep").alias("a"), F.col("hub").alias("b")))
-        member = component.withColumnRenamed("id", "rep").join(reps.select("rep", "n_words"), "rep")
+        component = connected_components(buckets.select(F.col("key").alias("a"), F.col("hub").alias("b")))
+        member = component.withColumnRenamed("id", "key").join(texts.select("key", "n_words"), "key")
         sizes = member.groupBy("component").agg(F.count("*").alias("n"), F.sum("n_words").alias("size"))
         return member.join(sizes.select("component", _parts("n", "size").alias("parts")), "component")
 
     near = stored(joined(shared))
-    small = near.where("parts = 1").select("rep", F.xxhash64(F.lit("near"), "component").alias("group"), "parts")
-    rest = stored(shared.join(near.where("parts > 1").select("rep"), "rep", "left_semi"))
-    large = joined(rest.where("parts > 1")).select("rep", F.xxhash64(F.lit("large"), "component").alias("group"), "parts")
-    every = small.union(large).union(rest.where("parts = 1").select("rep", "group", "parts"))
-    return every.groupBy("rep").agg(F.collect_set(F.struct("group", "parts")).alias("in"))  # at most one per band and one more
+    small = near.where("parts = 1").select("key", F.xxhash64(F.lit("near"), "component").alias("group"), "parts")
+    rest = stored(shared.join(near.where("parts > 1").select("key"), "key", "left_semi"))
+    large = joined(rest.where("parts > 1")).select("key", F.xxhash64(F.lit("large"), "component").alias("group"), "parts")
+    every = small.union(large).union(rest.where("parts = 1").select("key", "group", "parts"))
+    return every.groupBy("key").agg(F.collect_set(F.struct("group", "parts")).alias("in"))  # at most one per band and one more
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8, recall: float = 0.999) -> DataFrame:
@@ -186,26 +197,28 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8, re
     as they are. Texts with the same words in order are compared once.
 
     Null texts and texts without words link to nothing. Texts under ``width``
-    words have one shingle. Repeated rows are copies of each other. Other
-    columns are ignored; an empty table gives no rows.
+    words have one shingle. Repeated rows are copies of each other; rows that
+    share a ``doc_id`` but not the text are judged apart. A text that occurs only
+    without a ``doc_id`` is linked to its copies alone. Other columns are
+    ignored; an empty table gives no rows.
     """
     bands, rows = choose_bands(similarity, recall)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     sign = partial(_sign_batches, width=width, bands=bands, rows=rows)
     signed = stored(texts.mapInArrow(sign, "doc_id long, key long, n_words long, bands array<long>"))
-    reps = stored(
+    distinct = stored(
         signed.where("key is not null").groupBy("key").agg(
-            F.min("doc_id").alias("rep"), F.count("*").alias("copies"),
+            F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"),
             F.any_value("n_words").alias("n_words"), F.any_value("bands").alias("bands"),
         )
     )
-    member = stored(_groups(reps).join(reps.select("rep", "copies"), "rep"))
-    part = F.pmod(F.xxhash64("rep"), F.col("parts")).cast("int")
+    member = stored(_groups(distinct).join(distinct.select("key", "doc_id", "copies"), "key"))
+    part = F.pmod(F.xxhash64("key"), F.col("parts")).cast("int")
     # ``member`` grows with the corpus, so it is not to be broadcast even where it would fit.
     blocks = (
-        texts.join(member.hint("merge"), texts["doc_id"] == member["rep"])
-        .select("rep", "copies", "text", F.sort_array("in.group").alias("groups"), F.explode("in").alias("g"))
-        .select("rep", "copies", "text", "groups", "g.group", "g.parts")
+        texts.join(member.hint("merge"), "doc_id")
+        .select("key", "copies", "text", F.sort_array("in.group").alias("groups"), F.explode("in").alias("g"))
+        .select("key", "copies", "text", "groups", "g.group", "g.parts")
         .withColumn("part", part)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
         .withColumn("low", F.least("part", "other"))
@@ -214,13 +227,15 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8, re
     )
     compare = partial(_compare_batches, width=width, similarity=similarity)
     keys = ["group", "low", "high"]
-    found = stored(blocks.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(compare, "rep long, links long, root long"))
-    links = found.groupBy("rep").agg(F.sum("links").alias("links"))
-    classes = connected_components(found.select(F.col("rep").alias("a"), F.col("root").alias("b")))
+    found = stored(blocks.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(compare, "key long, links long, root long"))
+    links = found.groupBy("key").agg(F.sum("links").alias("links"))
+    component = connected_components(found.select(F.col("key").alias("a"), F.col("root").alias("b")))
+    component = stored(component.withColumnRenamed("id", "key").join(distinct.select("key", "doc_id"), "key"))
+    smallest = component.groupBy("component").agg(F.min("doc_id").alias("class_id"))
     judged = (
-        reps.select("key", "rep", "copies").join(links, "rep", "left")
-        .join(classes.withColumnRenamed("id", "rep"), "rep", "left")
-        .select("key", F.coalesce("component", "rep").alias("class_id"), (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
+        distinct.select("key", "doc_id", "copies").join(links, "key", "left")
+        .join(component.join(smallest, "component").select("key", "class_id"), "key", "left")
+        .select("key", F.coalesce("class_id", "doc_id").alias("class_id"), (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
     )
     return signed.select("doc_id", "key").join(judged, "key", "left").select(
         "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")

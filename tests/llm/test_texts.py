@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from doseflow.llm import classifier, licences, mixing, packing, passages, quality, similarity, tokens
+from doseflow.llm.components import connected_components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, found int, n_removed int"
@@ -56,6 +57,22 @@ def test_large_groups_are_compared_in_blocks(docs, monkeypatch):
     assert sorted(map(tuple, similarity.near_duplicates(docs).collect())) == want
 
 
+def test_rows_that_share_an_id_are_compared_by_their_own_text(spark):
+    one, two = (" ".join(f"{c}{i}" for i in range(60)) for c in "ab")
+    rows = [(5, one), (5, two), (3, f"{one} x"), (9, f"{two} x"), (None, "y"), (None, "y")]
+    got = similarity.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter(map(tuple, got)) == Counter([(5, 3, 1), (5, 5, 1), (3, 3, 1), (9, 5, 1), (None, None, 1), (None, None, 1)])
+
+
+def test_components_of_chains_stars_and_rings(spark):
+    rng = random.Random(1)
+    links = [(i, i + 1) for i in range(300)] + [(1000, 1000 + i) for i in range(50)] + [(2000 + i, 2000 + (i + 1) % 9) for i in range(9)] + [(7000, 7000)]
+    rng.shuffle(links)
+    got = connected_components(spark.createDataFrame(links, "a long, b long").repartition(40)).collect()
+    want = {i: 0 for i in range(301)} | {1000 + i: 1000 for i in range(50)} | {2000 + i: 2000 for i in range(9)}
+    assert {r["id"]: r["component"] for r in got} == want and len(got) == len(want)
+
+
 @pytest.mark.parametrize("shard_words", [1_000_000, 100])
 def test_repeated_passages_go(docs, texts, shard_words):
     split = [WORD.findall(t or "") for t in texts]
