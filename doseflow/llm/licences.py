@@ -1,40 +1,29 @@
-"""Licence recognition from known sentences.
-
-Sentences of a document are normalised (lower case, letters and digits only)
-and mapped to identifiers of known licence sentences. A licence is recognised
-where its sentences follow one another in the rule's order; the short notices
-are rules of one sentence. All of it is DataFrame expressions.
+"""Licence recognition from known sentences and short notices.
+
+Texts are normalised (lower case, letters and digits only), so line breaks,
+comment marks and punctuation inside a sentence do not matter. The sentences of
+licence texts are mapped to identifiers; a licence is recognised where its
+sentences follow one another in the rule's order. Notices are statements such
+as "licensed under" followed by the names of one or more licences. All of it is
+DataFrame expressions.
 """
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doseflow.llm.common import read_table
 
-# Known sentences of public licences and notices, by identifier.
+# Sentences of public licence texts by identifier, as patterns on normalised text.
 SENTENCES = {
-    "apache-notice": "Licensed under the Apache License, Version 2.0.",
-    "apache-grant": 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.',
-    "apache-copy": "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
-    "mit-notice": "Released under the MIT License.",
-    "mit-licensed": "Licensed under the MIT License.",
-    "mit-grant": 'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:',
-    "mit-condition": "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.",
-    "isc-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
-    "bsd-grant": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
-    "bsd-source": "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
-    "bsd-binary": "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.",
-    "bsd-names": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.",
-    "gpl3-notice": "This work is licensed under the GNU General Public License, version 3.",
-    "gpl-grant": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
-    "gpl-copy": "You should have received a copy of the GNU General Public License along with this program.",
-    "cc-by": "Licensed under CC BY 4.0.",
-    "cc-by-sa": "Licensed under CC BY-SA 4.0.",
-    "cc-by-nc": "Licensed under CC BY-NC 4.0.",
+    "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction including without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit persons to whom the software is furnished to do so subject to the following conditions",
+    "mit-condition": "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software",
+    "isc-grant": "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies",
+    "bsd-grant": "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met",
+    "bsd-source": "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer",
+    "bsd-binary": "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution",
+    "bsd-names": "neither the name of(?: [a-z0-9]+){1,12} nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
 }
 # Rules: a licence and the sentences that state it, in order. Longer rules come
 # before those that they contain.
@@ -42,68 +31,70 @@ RULES = [
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-names"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
     ("MIT", ["mit-grant", "mit-condition"]),
-    ("MIT", ["mit-notice"]),
-    ("MIT", ["mit-licensed"]),
     ("ISC", ["isc-grant"]),
-    ("Apache-2.0", ["apache-grant", "apache-copy"]),
-    ("Apache-2.0", ["apache-notice"]),
-    ("GPL-3.0-or-later", ["gpl-grant"]),
-    ("GPL-3.0-only", ["gpl3-notice"]),
-    ("CC-BY-4.0", ["cc-by"]),
-    ("CC-BY-SA-4.0", ["cc-by-sa"]),
-    ("CC-BY-NC-4.0", ["cc-by-nc"]),
 ]
-# Every known sentence holds one of these; other texts are not taken apart.
-ANCHOR = "[Ll][Ii][Cc][Ee][Nn]|[Pp][Ee][Rr][Mm][Ii]|[Rr][Ee][Dd][Ii][Ss][Tt]"
 
+_LICENCE = "(?: licen[cs]e)?"
+_VERSION = " ?(?:version |v ?)?"
+_PUBLISHED = "(?: as published by the free software foundation(?: inc)?)?+"
+_LATER = " or (?:at your option )?(?:any )?(?:later|newer)"
 
-def normalised(sentence: str) -> str:
-    """Lower-case letters and digits, everything else one space."""
-    return re.sub("[^a-z0-9]+", " ", sentence.lower()).strip()
 
+def _gnu(name: str, version: str, later: bool) -> str:
+    """A GNU licence of one version, alone or with all later ones."""
+    number = f"{_PUBLISHED}(?: either)?{_VERSION}{version}(?: of the licen[cs]e)?+(?: only)?+{_PUBLISHED}"
+    return f"(?:gnu )?{name}{number}" + (f"{_LATER}(?: version)?" if later else f"(?!{_LATER})")
 
-def _sentence_ids(text: Column, boundary: str) -> Column:
-    """Identifiers of the known sentences between boundaries, in text order."""
-    known = F.create_map(*(F.lit(x) for name, sentence in SENTENCES.items() for x in (normalised(sentence), name)))
-    # List marks such as "1." or "*" before a sentence are no part of it.
-    plain = F.transform(
-        F.filter(F.split(text, boundary, -1), lambda s: s.rlike(ANCHOR)),
-        lambda s: F.trim(F.regexp_replace(F.lower(F.regexp_replace(s, r"^\s*(?:\d+[.)]|[-*#/]+)\s+", "")), "[^a-z0-9]+", " ")),
-    )
-    return F.filter(F.transform(plain, lambda s: F.try_element_at(known, s)), lambda i: i.isNotNull())
+
+_GPL = "(?<!lesser |library |affero )(?:general public licen[cs]e(?: gnu)?(?: gpl)?|gpl)"
+# Names of licences in notices: identifier, licence, and a pattern on normalised text.
+NAMES = [
+    ("apache-notice", "Apache-2.0", f"apache(?: software)?{_LICENCE}{_VERSION}2(?: 0)?"),
+    ("mit-notice", "MIT", f"(?:mit|expat)(?! style| 0){_LICENCE}"),
+    ("gpl3-later", "GPL-3.0-or-later", _gnu(_GPL, "3(?: 0)?+", True)),
+    ("gpl3-notice", "GPL-3.0-only", _gnu(_GPL, "3(?: 0)?+", False)),
+    ("cc-by", "CC-BY-4.0", "cc by 4 0"),
+    ("cc-by-sa", "CC-BY-SA-4.0", "cc by sa 4 0"),
+    ("cc-by-nc", "CC-BY-NC-4.0", "cc by nc 4 0"),
+]
+_STATED = "(?<!not |not be |never )(?:licen[cs]ed|released|modify it) under (?:the )?(?:terms of )?(?:the )?"
+NOTICE = rf"{_STATED}(?:{'|'.join(name for *_, name in NAMES)})\b"
+# Every known statement holds one of these; other texts are not taken apart.
+ANCHOR = "[Ll][Ii][Cc][Ee][Nn]|[Pp][Ee][Rr][Mm][Ii]|[Rr][Ee][Dd][Ii][Ss][Tt]"
+
+
+def _statement_ids(text: Column) -> Column:
+    """Identifiers of the known sentences and the names in notices, in text order."""
+    plain = F.regexp_replace(F.lower(text), "[^a-z0-9]+", " ")
+    said = F.regexp_extract_all(plain, F.lit(rf"\b(?:{'|'.join(SENTENCES.values())}|{NOTICE})\b"), F.lit(0))
+    known = [(f"^(?:{sentence})$", i) for i, sentence in SENTENCES.items()] + [(rf"\b(?:{name})\b", i) for i, _, name in NAMES]
+    return F.flatten(F.transform(said, lambda s: F.array_compact(F.array(*(F.when(s.rlike(p), F.lit(i)) for p, i in known)))))
 
 
 def _matched(ids: Column) -> Column:
-    """Licences whose sentence sequence occurs in ``ids``, each used sentence once."""
+    """Licences that a notice names or whose sentence sequence occurs in ``ids``, each used sentence once."""
+    named = F.create_map(*(F.lit(x) for i, licence, _ in NAMES for x in (i, licence)))
     found, rest = [], F.concat(F.lit(" "), F.array_join(ids, "  "), F.lit(" "))
     for licence, sentences in RULES:
         sequence = F.lit(" " + "  ".join(sentences) + " ")
         found.append(F.when(F.contains(rest, sequence), F.lit(licence)))
         rest = F.replace(rest, sequence, F.lit(" | "))
-    return F.array_compact(F.array(*found))
+    return F.array_union(F.array_compact(F.array(*found)), F.array_compact(F.transform(ids, lambda i: F.try_element_at(named, i))))
 
 
 def scan_licences(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``sentences`` (identifiers in order) and ``licences`` of each document.
 
-    A sentence may run over line breaks or fill a line without punctuation
-    around it, so the text is read both ways. Null and empty texts have no
-    licence (empty arrays). Repeated rows are scanned each; other columns are
-    ignored; an empty table gives no rows.
+    Statements may be wrapped over lines, stand in comments or lists, or lie
+    within a longer sentence. Null and empty texts have no licence (empty
+    arrays). Repeated rows are scanned each; other columns are ignored; an empty
+    table gives no rows.
     """
     text = F.when(F.col("text").rlike(ANCHOR), F.col("text"))
     return (
         docs.select("doc_id", text.alias("text"))
-        .select(
-            "doc_id",
-            F.coalesce(_sentence_ids(F.col("text"), r"(?<=[.:;])\s+|\n\s*\n"), F.array().cast("array<string>")).alias("running"),
-            F.coalesce(_sentence_ids(F.col("text"), r"\n"), F.array().cast("array<string>")).alias("lines"),
-        )
-        .select(
-            "doc_id",
-            F.when(F.size("lines") > F.size("running"), F.col("lines")).otherwise(F.col("running")).alias("sentences"),
-            F.array_sort(F.array_union(_matched(F.col("running")), _matched(F.col("lines")))).alias("licences"),
-        )
+        .select("doc_id", F.coalesce(_statement_ids(F.col("text")), F.array().cast("array<string>")).alias("sentences"))
+        .select("doc_id", "sentences", F.array_sort(_matched(F.col("sentences"))).alias("licences"))
     )
 
 

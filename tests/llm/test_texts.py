@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import textwrap
 import zlib
 from collections import Counter, defaultdict
 
@@ -165,6 +166,63 @@ def test_licences(spark):
     assert got == {1: ["MIT"], 2: ["BSD-2-Clause"], 3: [], 4: ["MIT"], 5: []}
 
 
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
+rights to use, copy, modify, merge, publish, distribute, sublicense, AND/OR sell copies of the Software, and to permit
+persons to whom the Software is furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software."""
+BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+disclaimer in the documentation and/or other materials provided with the distribution."""
+NAMES = """
+3. Neither the name of Example Works, Inc. nor the names of its contributors may be used to endorse or promote products
+derived from this software without specific prior written permission."""
+ISC = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
+granted, provided that the above copyright notice and this permission notice appear in all copies."""
+APACHE = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance
+with the License. You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+"""
+GPL = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public
+License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."""
+
+
+def stated_licences(spark, texts):
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r["licences"] for r in licences.scan_licences(rows).orderBy("doc_id").collect()]
+
+
+def test_licences_in_wrapped_headers(spark):
+    # Made-up files with the usual headers of public licences, wrapped to several widths as comments.
+    headers = {MIT: "MIT", BSD: "BSD-2-Clause", BSD + NAMES: "BSD-3-Clause", ISC: "ISC", APACHE: "Apache-2.0", GPL: "GPL-3.0-or-later"}
+    texts = [
+        "\n".join(f"{mark}{line}".rstrip() for part in header.split("\n\n") for line in [*textwrap.wrap(part, width), ""]) + "\nx = 1"
+        for header in headers for mark, width in (("", 70), (" * ", 76), ("# ", 40), ("// ", 500))
+    ]
+    assert stated_licences(spark, texts) == [[name] for name in headers.values() for _ in range(4)]
+
+
+def test_licences_in_notices(spark):
+    # Made-up texts with short notices, and some that state no licence.
+    said = {
+        "x\nReleased under the MIT license\ny": ["MIT"],
+        "Licensed under the Apache License, Version 2.0.": ["Apache-2.0"],
+        "This work is licensed under the GNU General Public License, version 3.": ["GPL-3.0-only"],
+        "Licensed under CC BY-NC 4.0.": ["CC-BY-NC-4.0"],
+        "It is not licensed under the MIT License.": [],
+        MIT.split("\n\n")[1]: [],
+        "A licence is wanted.": [],
+        "": [],
+        None: [],
+    }
+    assert stated_licences(spark, said) == list(said.values())
+
+
 def test_classifier_on_held_out_documents(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
