@@ -223,6 +223,50 @@ def test_licences_in_notices(spark):
     assert stated_licences(spark, said) == list(said.values())
 
 
+@pytest.mark.parametrize("before", ["", "This project is ", "x = 1  # "])
+def test_licences_by_name(spark, before):
+    # Made-up notices in the usual wordings.
+    said = {
+        "licensed under the MIT License.": ["MIT"],
+        "released under the terms of the [MIT license](LICENSE).": ["MIT"],
+        "distributed under the GPLv3.": ["GPL-3.0-only"],
+        "licensed under the GNU General Public License v2.0 or later.": ["GPL-2.0-or-later"],
+        "licensed under the GNU General Public License (GPL), version 2 only": ["GPL-2.0-only"],
+        "licensed under the GNU Lesser General Public License, version 2.1": ["LGPL-2.1-only"],
+        "available under the LGPL-3.0+ and sold": ["LGPL-3.0-or-later"],
+        "licensed under the GNU Affero General Public License v3.0": ["AGPL-3.0-only"],
+        "subject to the terms of the Mozilla Public\n# License, v. 2.0. If a copy": ["MPL-2.0"],
+        "made available under the terms of the Eclipse Public License 2.0": ["EPL-2.0"],
+        "licensed under the BSD 3-Clause License": ["BSD-3-Clause"],
+        "released under CC0 1.0 Universal": ["CC0-1.0"],
+        "licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License": ["CC-BY-SA-3.0"],
+        "shared under CC-BY-NC-ND 4.0": ["CC-BY-NC-ND-4.0"],
+        "see https://creativecommons.org/licenses/by/4.0/": ["CC-BY-4.0"],
+        "SPDX-License-Identifier: GPL-2.0-or-later": ["GPL-2.0-or-later"],
+        "SPDX-License-Identifier: MIT OR Apache-2.0": ["Apache-2.0", "MIT"],
+        'license = "ISC"': ["ISC"],
+        "licensed under either of\n * Apache License, Version 2.0 (LICENSE-APACHE or http://www.apache.org/licenses/LICENSE-2.0)\n * MIT license": ["Apache-2.0", "MIT"],
+        "not released under the MIT License": [],
+        "released under the moon, mit Musik, with a licence to sing": [],
+    }
+    assert dict(zip(said, stated_licences(spark, [before + x for x in said]), strict=True)) == said
+
+
+def test_licences_of_other_texts(spark):
+    # Made-up files with the central sentences of further licence texts.
+    credit = "\n3. All advertising materials mentioning features or use of this software must display the following acknowledgement: x"
+    said = {
+        GPL.replace("General", "Lesser General").replace("version 3", "version 2.1"): ["LGPL-2.1-or-later"],
+        GPL.replace("General", "Affero General"): ["AGPL-3.0-or-later"],
+        GPL.replace("version 3", "version 2").replace("software:", "software;"): ["GPL-2.0-or-later"],
+        BSD + credit + NAMES: ["BSD-4-Clause"],
+        ISC.split(", provided")[0] + ".": ["0BSD"],
+        "This is free and unencumbered software released into the public domain.": ["Unlicense"],
+        "To the extent possible under law, A. Writer has waived all copyright and related or neighboring rights to This.": ["CC0-1.0"],
+    }
+    assert dict(zip(said, stated_licences(spark, said), strict=True)) == said
+
+
 def test_classifier_on_held_out_documents(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
