@@ -23,6 +23,7 @@ LEVELS = ("domain", "lang", "source")
 BUCKETS = 4096  # parts of an epoch's order; only the part at the prefix's end is sorted
 
 DOMAINS = {"src0": "crawl"}
+UNNAMED = 0.05  # weight that all values without one of their own share, where the named ones sum to 1
 WEIGHTS = {"domain": {"crawl": 0.3, "curated": 0.7}, "lang": {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15}}
 
 
@@ -38,6 +39,17 @@ def _join(left: DataFrame, right: DataFrame, levels: list[str], how: str = "inne
     return left.join(right, on, how).drop(*(f"_{c}" for c in levels))
 
 
+def _weight(level: str, weights: dict[str, float], parent: list[str]) -> Column:
+    """A node's weight: its own, or its part, by capacity, of what unnamed siblings share."""
+    if not weights:
+        return F.lit(1.0)
+    named = _lookup(F.col(level), weights, F.lit(None).cast("double"))
+    unnamed = F.when(named.isNull(), F.col("capacity"))
+    siblings = Window.partitionBy(*([F.col(c) for c in parent] or [F.lit(0)]))
+    part = F.coalesce(F.try_divide(unnamed, F.sum(unnamed).over(siblings)), F.lit(0.0))
+    return F.coalesce(named, part * F.lit(UNNAMED * sum(weights.values())))
+
+
 def share_budget(children: DataFrame, parent: list[str]) -> DataFrame:
     """Split each parent's ``budget`` over children with ``weight`` and ``capacity``.
 
@@ -68,16 +80,17 @@ def leaf_budgets(
 ) -> DataFrame:
     """Token budget of each leaf (``levels``, ``supply``) for ``share`` of all tokens.
 
-    ``weights`` gives the weight of a value among its siblings, by level; a
-    value or level that is not named weighs 1.
+    ``weights`` gives the weight of a value among its siblings, by level. Values
+    that a level does not name, null among them, together weigh ``UNNAMED`` of
+    the level's named weights. In a level without weights, all values weigh the same.
     """
     total = leaves.agg((F.sum("supply") * F.lit(float(share))).alias("budget"))
     known = leaves.withColumn("capacity", F.col("supply") * F.lit(float(max_epochs)))
     budgets = total
     for depth, level in enumerate(levels, 1):
         nodes = known.groupBy(*levels[:depth]).agg(F.sum("capacity").alias("capacity"))
-        nodes = nodes.withColumn("weight", _lookup(F.col(level), weights.get(level, {}), F.lit(1.0)).cast("double"))
         parent = levels[: depth - 1]
+        nodes = nodes.withColumn("weight", _weight(level, weights.get(level, {}), parent).cast("double"))
         nodes = _join(nodes, budgets, parent) if parent else nodes.crossJoin(F.broadcast(total))  # total: one row
         budgets = share_budget(nodes, parent).select(*levels[:depth], "budget")
     return _join(leaves, budgets, levels)

@@ -150,6 +150,14 @@ def test_shortages_go_to_siblings_first(spark):
     assert {(r["domain"], r["lang"]): round(r["budget"], 6) for r in got} == {("a", "x"): 10, ("a", "y"): 70, ("b", "x"): 20}
 
 
+def test_unnamed_languages_share_a_small_weight(spark):
+    # Unlisted languages hold half of all tokens; named ones still get what their weights say.
+    rows = [("en", 300), ("de", 200), ("xx", 300), (None, 100), ("yy", 100)]
+    leaves = spark.createDataFrame(rows, "lang string, supply long")
+    got = mixing.leaf_budgets(leaves, ["lang"], {"lang": {"en": 0.6, "de": 0.4}}, 0.21, 1).collect()
+    assert {r["lang"]: round(r["budget"], 6) for r in got} == {"en": 120, "de": 80, "xx": 6, None: 2, "yy": 2}
+
+
 def test_whole_epochs_take_every_document(docs):
     levels = ("lang", "source")
     whole = mixing.mix_sources(docs, {}, share=2.0, levels=levels, max_epochs=2).collect()
