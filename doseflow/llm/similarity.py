@@ -83,11 +83,12 @@ def _sign_batches(batches: Iterator[pa.RecordBatch], width: int, bands: int, row
         yield pa.RecordBatch.from_arrays(
             [
                 batch["doc_id"],
+                batch["row"],
                 pa.array(text_keys(words), mask=words.counts == 0),
                 pa.array(words.counts.astype(np.int64)),
                 pa.ListArray.from_arrays(np.cumsum(lists, dtype=np.int32), pa.array(signature.view(np.int64).ravel())),
             ],
-            ["doc_id", "key", "n_words", "bands"],
+            ["doc_id", "row", "key", "n_words", "bands"],
         )
 
 
@@ -108,7 +109,7 @@ def _shared(owner: np.ndarray, value: np.ndarray, n: int) -> np.ndarray:
 def _compare(block: pa.RecordBatch, width: int, similarity: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Texts of a block pair, their links, and the text of smallest key each hangs together with."""
     words, wanted = find_words(block["text"]), block["key"].to_numpy()
-    own = np.flatnonzero(text_keys(words) == wanted)  # rows that repeat a doc_id may hold another text
+    own = np.flatnonzero(text_keys(words) == wanted)  # hashes of different rows may collide
     ids, first = np.unique(wanted[own], return_index=True)
     n = len(ids)
     place = np.full(block.num_rows, -1)
@@ -198,25 +199,28 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8, re
 
     Null texts and texts without words link to nothing. Texts under ``width``
     words have one shingle. Repeated rows are copies of each other; rows that
-    share a ``doc_id`` but not the text are judged apart. A text that occurs only
-    without a ``doc_id`` is linked to its copies alone. Other columns are
-    ignored; an empty table gives no rows.
+    share a ``doc_id`` but not the text are judged apart. Documents without a
+    ``doc_id`` are linked like others; ``class_id`` is null where no document of
+    the class has one. Other columns are ignored; an empty table gives no rows.
     """
     bands, rows = choose_bands(similarity, recall)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    # Ids may be null or stand for several texts; a hash with the text tells those apart.
+    texts = texts.withColumn("row", F.xxhash64("doc_id", "text"))
     sign = partial(_sign_batches, width=width, bands=bands, rows=rows)
-    signed = stored(texts.mapInArrow(sign, "doc_id long, key long, n_words long, bands array<long>"))
+    signed = stored(texts.mapInArrow(sign, "doc_id long, row long, key long, n_words long, bands array<long>"))
     distinct = stored(
         signed.where("key is not null").groupBy("key").agg(
-            F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"),
+            F.min("doc_id").alias("doc_id"), F.min("row").alias("row"), F.count("*").alias("copies"),
             F.any_value("n_words").alias("n_words"), F.any_value("bands").alias("bands"),
         )
     )
-    member = stored(_groups(distinct).join(distinct.select("key", "doc_id", "copies"), "key"))
+    member = stored(_groups(distinct).join(distinct.select("key", "row", "copies"), "key"))
     part = F.pmod(F.xxhash64("key"), F.col("parts")).cast("int")
     # ``member`` grows with the corpus, so it is not to be broadcast even where it would fit.
     blocks = (
-        texts.join(member.hint("merge"), "doc_id")
+        texts.select("row", "text").join(member.hint("merge"), "row")
+        .dropDuplicates(["row"])  # repeated rows; they lie together after the join
         .select("key", "copies", "text", F.sort_array("in.group").alias("groups"), F.explode("in").alias("g"))
         .select("key", "copies", "text", "groups", "g.group", "g.parts")
         .withColumn("part", part)

@@ -65,6 +65,13 @@ def test_rows_that_share_an_id_are_compared_by_their_own_text(spark):
     assert Counter(map(tuple, got)) == Counter([(5, 3, 1), (5, 5, 1), (3, 3, 1), (9, 5, 1), (None, None, 1), (None, None, 1)])
 
 
+def test_near_copies_without_ids_are_linked(spark):
+    one, two = (" ".join(f"{c}{i}" for i in range(60)) for c in "ab")
+    rows = [(None, one), (None, one), (None, f"{one} x"), (4, f"{one} y"), (None, two), (None, f"{two} x")]
+    got = similarity.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter(map(tuple, got)) == Counter([(None, 4, 3)] * 3 + [(4, 4, 3)] + [(None, None, 1)] * 2)
+
+
 def test_components_of_chains_stars_and_rings(spark):
     rng = random.Random(1)
     links = [(i, i + 1) for i in range(300)] + [(1000, 1000 + i) for i in range(50)] + [(2000 + i, 2000 + (i + 1) % 9) for i in range(9)] + [(7000, 7000)]
