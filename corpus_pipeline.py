@@ -51,9 +51,12 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Three quarters of the tokens, by target weights, no document twice."""
-    mixed = mixing.mix_sources(mixing.with_domain(docs), mixing.WEIGHTS, share=0.75, max_epochs=1)
-    return mixed.select(docs.columns)
+    """Every document, and those of sources short of their target weight up to four times.
+
+    Each use is a row. No text is left out for the sake of the weights.
+    """
+    mixed = mixing.mix_sources(mixing.with_domain(docs), mixing.WEIGHTS, share=1.0, min_epochs=1)
+    return mixed.withColumn("use", F.explode(F.sequence(F.lit(1), F.col("epochs")))).select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

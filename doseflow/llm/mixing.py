@@ -104,12 +104,15 @@ def mix_sources(
     tokens: Column | None = None,
     max_epochs: int = 4,
     seed: int = 42,
+    min_epochs: int = 0,
 ) -> DataFrame:
     """The documents of the mixture, with ``epochs``: how often each is used.
 
     ``tokens`` is a document's size, by default a quarter of its UTF-8 bytes,
     rounded up. The document that crosses a leaf's budget is still taken, so a
-    leaf exceeds its budget by less than one document.
+    leaf exceeds its budget by less than one document. With ``min_epochs``, every
+    document is used at least so often, even where its leaf's budget is smaller;
+    the mixture grows by that.
 
     Null levels are a value of their own. Null and empty texts have no tokens
     and follow their neighbours in the seeded order. Repeated rows are used
@@ -119,8 +122,9 @@ def mix_sources(
     size = F.ceil(F.octet_length(F.coalesce(F.col("text"), F.lit(""))) / 4) if tokens is None else tokens
     sized = docs.withColumn("_tokens", size.cast("long"))
     leaves = sized.groupBy(*names).agg(F.sum("_tokens").alias("supply"))
-    full = F.when(F.col("supply") > 0, F.floor(F.col("budget") / F.col("supply") + F.lit(1e-9))).otherwise(F.lit(0))
-    plan = leaf_budgets(leaves, names, weights, share, max_epochs).withColumn("_full", full.cast("int"))
+    full = F.when(F.col("supply") > 0, F.floor(F.col("budget") / F.col("supply") + F.lit(1e-9))).otherwise(F.lit(min_epochs))
+    plan = leaf_budgets(leaves, names, weights, share, max_epochs)
+    plan = plan.withColumn("budget", F.greatest("budget", F.col("supply") * F.lit(float(min_epochs)))).withColumn("_full", full.cast("int"))
     plan = stored(plan.select(*names, "_full", (F.col("budget") - F.col("_full") * F.col("supply")).alias("_left")))
     # Each epoch has its own order; the leaf's last one is used up to a prefix.
     order = F.xxhash64(F.lit(seed), F.col("_full"), "doc_id", "text")

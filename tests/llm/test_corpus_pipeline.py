@@ -1,6 +1,7 @@
 """The stages from raw documents to packed sequences, on made-up documents."""
 
 import random
+from collections import Counter
 
 import pytest
 
@@ -39,3 +40,12 @@ def test_each_group_of_near_copies_keeps_one_row(spark, prose):
     got = kept(corpus_pipeline.keep_one_of_each_group(spark, table(spark, rows), ""))
     assert [x for x in got if not (x[1] or "").startswith("c")] == sorted([(3, f"{a} x"), (5, b), (7, None), (None, "y")], key=str)
     assert [x for x in got if (x[1] or "").startswith("c")] in ([(None, c)], [(None, f"{c} x")])
+
+
+def test_mixing_leaves_no_document_out(spark):
+    # Sources short of their weight: src0, the crawl, holds a tenth of the text but is to give 0.3 of it.
+    rows = [(i, "word " * 40, "en" if i % 4 else None, "src0" if i % 10 == 0 else "src1", 200) for i in range(200)] + [(None, None, "xx", "src2", 0)]
+    uses = Counter(r["doc_id"] for r in corpus_pipeline.mix(spark, spark.createDataFrame(rows, SCHEMA), "").collect())
+    assert set(uses) == {r[0] for r in rows} and max(uses.values()) <= 4
+    crawl = sum(n for i, n in uses.items() if i is not None and i % 10 == 0)
+    assert crawl / sum(uses.values()) > 0.2
