@@ -189,7 +189,7 @@ def _coder(path: str) -> ByteBpe:
 
 
 def _encode_batches(batches: Iterator[pa.RecordBatch], path: str, text: str) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches, text, 4 << 20):
+    for batch in text_slices(batches, text, 2 << 20):
         ids = _coder(path).encode(text_array(batch[text]).to_pylist())
         counts = pa.array([len(i) // 4 for i in ids], pa.int64())
         yield pa.RecordBatch.from_arrays([batch["doc_id"], counts, pa.array(ids, pa.binary())], ["doc_id", "n_tokens", "ids"])
@@ -211,9 +211,9 @@ def _decode_batches(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa
     for batch in batches:
         size, start = 0, 0
         ids = [i or b"" for i in batch["ids"].to_pylist()]
-        for end, row in enumerate(ids, 1):  # about a million tokens at a time
+        for end, row in enumerate(ids, 1):  # about half a million tokens at a time
             size += len(row)
-            if size > 4 << 20 or end == len(ids):
+            if size > 2 << 20 or end == len(ids):
                 part = batch.slice(start, end - start)
                 decoded = pa.array(_coder(path).decode(ids[start:end]), pa.binary())
                 yield pa.RecordBatch.from_arrays([*part.columns, decoded], [*part.schema.names, "decoded"])
@@ -231,8 +231,18 @@ def decode_documents(tokens: DataFrame, ranks_path: str) -> DataFrame:
     return source.mapInArrow(partial(_decode_batches, path=ranks_path), schema)
 
 
+def _round_trip(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
+    return _decode_batches(_encode_batches(batches, path, "text"), path)
+
+
+def encode_and_decode(docs: DataFrame, ranks_path: str) -> DataFrame:
+    """``encode_documents`` and the ``decoded`` bytes, in one pass and one worker process."""
+    source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    return source.mapInArrow(partial(_round_trip, path=ranks_path), "doc_id long, n_tokens long, ids binary, decoded binary")
+
+
 def encoded_documents(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Token counts of all documents, with digests of their ids and of the text decoded from them."""
     path = f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken"
-    coded = decode_documents(encode_documents(read_table(spark, sf_dir, "documents"), path), path)
+    coded = encode_and_decode(read_table(spark, sf_dir, "documents"), path)
     return coded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
