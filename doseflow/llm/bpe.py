@@ -16,7 +16,7 @@ from __future__ import annotations
 import base64
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache, partial
 from pathlib import Path
 
@@ -38,7 +38,7 @@ _CHUNK = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 
 SHORT = 64  # bytes
 WORD_BATCH = 20_000  # short words in one query
-REMEMBERED = 160 << 20  # bytes of words and ids that a worker keeps
+REMEMBERED = 200 << 20  # bytes of texts and ids in each of a worker's memories, twice over
 _ENTRY = 200  # what each of them takes besides its own characters
 
 # Steps are numbered; a word's tokens are its rows of the last step it took part in.
@@ -111,15 +111,36 @@ def load_ranks(path: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in pairs}
 
 
+class Memory:
+    """Known ids of texts. When full, it forgets those not asked for since it was last full."""
+
+    def __init__(self):
+        self.known: dict[str, bytes] = {}
+        self._old: dict[str, bytes] = {}
+        self._size = 0
+
+    def add(self, texts: Iterable[str], ids: Iterable[bytes]) -> None:
+        for text, found in zip(texts, ids, strict=True):
+            self.known[text] = found
+            self._size += len(text) + len(found) + _ENTRY
+
+    def missing(self, texts: set[str]) -> list[str]:
+        """Texts that are not known; the others are then in ``known``."""
+        if self._size > REMEMBERED:
+            self._old, self.known, self._size = self.known, {}, 0
+        unseen = texts.difference(self.known)
+        again = unseen.intersection(self._old)
+        self.add(again, [self._old[t] for t in again])
+        return list(unseen - again)
+
+
 class ByteBpe:
     """Encodes and decodes with the ranks in a file; one for each worker process."""
 
     def __init__(self, path: str):
         self.ranks = load_ranks(path)
         self.byte_tokens = np.array([self.ranks[bytes([b])] for b in range(256)], np.int32)
-        self.words: dict[str, bytes] = {}
-        self.chunks: dict[str, bytes] = {}
-        self.held = 0
+        self.words, self.chunks = Memory(), Memory()
         self.split = regex.compile(SPLIT)
         self.db = duckdb.connect(config={"threads": 1})
         find = self.ranks.get
@@ -152,26 +173,25 @@ class ByteBpe:
 
     def _learn_words(self, words: list[str]) -> None:
         coded = [(w, w.encode()) for w in words]
-        self.words.update((w, self.ranks[b].to_bytes(4, "little")) for w, b in coded if b in self.ranks)
+        whole = [p for p in coded if p[1] in self.ranks]
+        self.words.add([w for w, _ in whole], [self.ranks[b].to_bytes(4, "little") for _, b in whole])
         rest = sorted((p for p in coded if p[1] not in self.ranks), key=lambda p: len(p[1]))
         short = [p for p in rest if len(p[1]) <= SHORT]
         for i in range(0, len(short), WORD_BATCH):
             part = short[i : i + WORD_BATCH]
-            self.words.update(zip([w for w, _ in part], self._contract([b for _, b in part], _SHORT_WORDS), strict=True))
+            self.words.add([w for w, _ in part], self._contract([b for _, b in part], _SHORT_WORDS))
         for word, data in rest[len(short) :]:
-            self.words[word] = self._contract([data], _LONG_WORD)[0]
+            self.words.add([word], self._contract([data], _LONG_WORD))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of every text, as little-endian unsigned 32-bit integers."""
         split = [_CHUNK.findall(text) for text in texts]
-        if self.held > REMEMBERED:
-            self.words, self.chunks, self.held = {}, {}, 0
-        new = {c: self.split.findall(c) for c in set().union(*split).difference(self.chunks)}
-        self._learn_words(list(set().union(*new.values()).difference(self.words)))
-        for chunk, words in new.items():
-            ids = self.chunks[chunk] = b"".join([self.words[w] for w in words])
-            self.held += 2 * (len(chunk) + len(ids) + _ENTRY)
-        return [b"".join([self.chunks[c] for c in chunks]) for chunks in split]
+        new = {c: self.split.findall(c) for c in self.chunks.missing(set().union(*split))}
+        self._learn_words(self.words.missing(set().union(*new.values())))
+        ids = self.words.known
+        self.chunks.add(new, [b"".join([ids[w] for w in words]) for words in new.values()])
+        ids = self.chunks.known
+        return [b"".join([ids[c] for c in chunks]) for chunks in split]
 
     def decode(self, ids: list[bytes]) -> list[bytes]:
         """Bytes that each row of ids stands for; unknown ids stand for none."""
