@@ -3,6 +3,7 @@
 from doseflow.functions.columns import (
     count_true,
     is_finite,
+    match_key,
     name_key,
     nan_to_null,
     parse_double,
@@ -19,6 +20,7 @@ from doseflow.functions.columns import (
 __all__ = [
     "count_true",
     "is_finite",
+    "match_key",
     "name_key",
     "nan_to_null",
     "parse_double",

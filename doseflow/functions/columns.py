@@ -122,6 +122,13 @@ def name_key(c: str | Column) -> Column:
     return F.upper(strip_spaces(c))
 
 
+def match_key(c: str | Column) -> Column:
+    """The form in which texts from different sources are matched: without white
+    space of any kind at either end, upper-cased, and NULL where nothing is left."""
+    key = F.upper(F.regexp_replace(col(c), r"(?U)^\s+|\s+$", ""))
+    return F.when(key != "", key)
+
+
 def split_bucket(key: str | Column, seed: int = 42) -> Column:
     """Unsigned 32-bit integer from the MD5 of ``'<seed>:<key>'``.
 

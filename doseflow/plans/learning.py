@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 
 from pyspark.ml.regression import RandomForestRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doseflow.operators import ml as M
@@ -178,6 +178,31 @@ def train_evaluate_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.unionByName(top)
 
 
+def unseen_compound_errors(spark: SparkSession, data_dir: str, settings: M.ForestSettings | None = None) -> DataFrame:
+    """How well the forest predicts compounds it has never seen, per compound.
+
+    A fifth of the compounds is held out with all their curves; levels, scaling and trees
+    come from the others. ``baseline_rmse`` is the error of predicting the mean training
+    label of the curve's cancer type, or of all training curves for a type they lack.
+    """
+    rows = M.select_features(ml_feature_source(spark, data_dir), "drug_id", LABEL, NUMERIC, CATEGORICAL)
+    sides = rows.withColumn("held", M.split_assignment(rows, "drug_id", TEST_FRACTION, SEED))
+    train, test = (sides.filter(F.col("held") == side).drop("held") for side in (False, True))
+    fitted = M.fit_forest(train, NUMERIC, CATEGORICAL, _levels(train), settings or M.ForestSettings())
+    means = train.groupBy("cancer_type").agg(F.avg("label").alias("baseline"))
+    overall = train.agg(F.avg("label")).first()[0]
+    judged = fitted.predict(test, ["drug_id", "label", "cancer_type"]).join(means, "cancer_type", "left")
+
+    def rmse(prediction: Column) -> Column:
+        return F.sqrt(F.avg(F.pow(F.col("label") - prediction, 2)))
+
+    return judged.groupBy("drug_id").agg(
+        F.count("*").alias("rows"),
+        rmse(F.col("prediction")).alias("rmse"),
+        rmse(F.coalesce("baseline", F.lit(overall))).alias("baseline_rmse"),
+    )
+
+
 def score_new_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions for newly landed curves with the trained encoding and scaling.
 

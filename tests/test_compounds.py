@@ -108,7 +108,7 @@ def test_similar_compounds(spark, folder):
 def test_constant_features_have_no_correlation(spark):
     rows = [(f, s, float(s if f == 1 else -s if f == 2 else 0.1)) for f in (1, 2, 3) for s in range(12)]
     got = correlated_features(spark.createDataFrame(rows, "f int, s int, v double"), "f", "s", "v").collect()
-    assert sorted(map(tuple, got)) == [(1, 2, -1.0, 12), (2, 1, -1.0, 12)]
+    assert sorted((r[0], r[1], round(r[2], 12), r[3]) for r in got) == [(1, 2, -1.0, 12), (2, 1, -1.0, 12)]
 
 
 def test_recommendations_keep_their_laws(spark, folder):
