@@ -1,8 +1,8 @@
 """Learning on the ML mart: a random forest of log IC50, its evaluation and
 its use on newly landed curves, as jobs over a folder of screening tables.
 
-The forest is fitted once per table folder and stored; jobs that need it load
-it, in later applications too.
+The forest is fitted once per state of the curve table and stored; jobs that need it
+load it, in later applications too. A changed table leads to a new forest.
 """
 
 from __future__ import annotations
@@ -17,8 +17,8 @@ from doseflow.operators import ml as M
 from doseflow.operators.clean import finite_predicate
 from doseflow.plans import layers as L
 from doseflow.plans.ingest import ingest, landed_lines
-from doseflow.plans.pipeline import raw_curves
-from doseflow.sources.files import committed, new_version, output_dir, save_parquet, source_key
+from doseflow.plans.pipeline import RAW, raw_curves
+from doseflow.sources.files import committed, data_files, new_version, output_dir, save_parquet, source_key, table_path
 
 KEY = "curve_id"
 LABEL = "ln_ic50"
@@ -89,17 +89,18 @@ def baseline_predictor_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def fitted_forest(
     spark: SparkSession, data_dir: str, settings: M.ForestSettings | None = None, retrain: bool = False
 ) -> M.FittedForest:
-    """The forest for this table folder: in memory, else stored, else newly fitted.
+    """The forest for the curves as they are now: in memory, else stored, else newly fitted.
 
     Levels are taken from all usable rows before the split; scaling and trees
     from the training rows only. The model and its encoding are stored among the
     outputs, where later applications find them. ``retrain`` fits a new one.
     """
     settings = settings or M.ForestSettings()
-    cache_key = (spark.sparkContext.applicationId, f"{data_dir}|{settings}")
+    trained_on = "|".join([data_dir, str(settings), *data_files(spark, table_path(data_dir, RAW))])
+    cache_key = (spark.sparkContext.applicationId, source_key(trained_on))
     if cache_key in _FITTED and not retrain:
         return _FITTED[cache_key]
-    base = f"{output_dir(spark)}/forest-{source_key(f'{data_dir}|{settings}')}"
+    base = f"{output_dir(spark)}/forest-{source_key(trained_on)}"
     # The encoding is written last, so it marks a complete model.
     stored = committed(spark, f"{base}/v*/encoding")
     if stored and not retrain:
@@ -220,6 +221,8 @@ def score_new_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     usable = new.filter(finite_predicate(NUMERIC)).select(
         "file_name", "line_no", KEY, *[F.col(c).cast("double").alias(c) for c in NUMERIC], *CATEGORICAL
     )
+    # Cleaning and encoding in one plan make more code than the JVM compiles.
+    usable = usable.checkpoint()
     return fitted.predict(usable, ["file_name", "line_no", KEY]).select(
         "file_name", "line_no", KEY, "prediction"
     )

@@ -31,6 +31,22 @@ def committed(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(s.getPath().getParent().toString() for s in fs.globStatus(location) or [])
 
 
+def data_files(spark: SparkSession, pattern: str) -> list[str]:
+    """Every file at or below the paths that match, with its size and time of change.
+
+    Two equal lists mean that nothing was added, removed or rewritten.
+    """
+    location, fs = _path(spark, pattern)
+    found = []
+    for top in fs.globStatus(location) or []:
+        files = fs.listFiles(top.getPath(), True)
+        while files.hasNext():
+            file = files.next()
+            if not file.getPath().getName().startswith(("_", ".")):
+                found.append(f"{file.getPath()} {file.getLen()} {file.getModificationTime()}")
+    return sorted(found)
+
+
 def new_version(spark: SparkSession, path: str) -> str:
     """Location for the next version of the output at ``path``."""
     location, fs = _path(spark, path)

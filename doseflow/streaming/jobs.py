@@ -6,7 +6,7 @@ changed keys to a batch folder. No watermark is set: rows may arrive hundreds
 of days late and none may be dropped, and the state is keyed by values that
 already bound it (curves, mart groups, load days). Rerunning a job with the
 same checkpoint resumes where it stopped; a replayed batch is read once, so
-nothing is counted twice.
+nothing is counted twice. A table that was rewritten since is read anew.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from doseflow.sources.files import output_dir, source_key, table_path
 from doseflow.streaming.sinks import (
     BATCH_COL,
     latest_rows,
+    progress_folder,
     read_batches,
     run_appends,
     run_updates,
@@ -31,9 +32,9 @@ from doseflow.streaming.sinks import (
 )
 
 
-def stream_folder(spark: SparkSession, name: str, data_dir: str) -> str:
-    """Checkpoint and output folder of one streaming job over one source."""
-    return f"{output_dir(spark)}/streams/{name}-{source_key(data_dir)}"
+def stream_folder(spark: SparkSession, name: str, data_dir: str, table: str = "dose_curves") -> str:
+    """Checkpoint and output folder of one streaming job over one source table."""
+    return progress_folder(spark, f"{output_dir(spark)}/streams/{name}-{source_key(data_dir)}", data_dir, table)
 
 
 def _schema(spark: SparkSession, folder: str, table: str):
@@ -197,7 +198,7 @@ def revisions_stream(
 
 
 def stream_apply_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return revisions_stream(spark, data_dir, stream_folder(spark, "revisions", data_dir))
+    return revisions_stream(spark, data_dir, stream_folder(spark, "revisions", data_dir, "curve_revisions"))
 
 
 # Incremental ingestion of landed CSV files ------------------------------------------------
@@ -237,4 +238,4 @@ def ingest_stream(
 
 
 def incremental_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest_stream(spark, data_dir, stream_folder(spark, "ingest", data_dir))
+    return ingest_stream(spark, data_dir, stream_folder(spark, "ingest", data_dir, I.LINES))

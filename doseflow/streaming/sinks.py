@@ -18,11 +18,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from doseflow.sources.files import committed
+from doseflow.sources.files import committed, data_files, latest_version, save_parquet
 
 BATCH_COL = "batch_id"
 
 
+def _table_pattern(folder: str, name: str) -> str:
+    return f"{folder.rstrip('/')}/{name}{{.parquet,-*}}"
+
+
 def stream_table(
     spark: SparkSession,
     folder: str,
@@ -33,12 +37,29 @@ def stream_table(
     """Stream the Parquet files of table ``name`` in ``folder`` as they arrive.
 
     The table may be one file ``<name>.parquet``, a folder of that name with part
-    files, or files whose names start with ``name`` (deliveries landing over time).
+    files, or files named ``<name>-<anything>`` (deliveries landing over time).
     """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(f"{folder.rstrip('/')}/{name}*")
+    return reader.parquet(_table_pattern(folder, name))
+
+
+def progress_folder(spark: SparkSession, base: str, folder: str, name: str) -> str:
+    """Where a job over table ``name`` keeps its state and output, below ``base``.
+
+    A stream takes every new file for new rows. That holds for deliveries that are
+    added, but not for a table that was rewritten: its rows would count again. So
+    if any file seen before was changed or removed, the job starts anew in another
+    folder; otherwise it goes on where it stopped.
+    """
+    now = data_files(spark, _table_pattern(folder, name))
+    last = latest_version(spark, f"{base}/source")
+    seen = [tuple(r) for r in spark.read.parquet(last).collect()] if last else []
+    current = seen[0][0] if seen and {file for _, file in seen} <= set(now) else f"{base}/{uuid.uuid4().hex}"
+    if now and {(current, file) for file in now} != set(seen):
+        save_parquet(spark.createDataFrame([(current, file) for file in now], "progress string, file string").coalesce(1), f"{base}/source")
+    return current
 
 
 def batch_path(table: str, batch_id: int) -> str:

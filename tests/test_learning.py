@@ -1,5 +1,6 @@
 """Model preparation and the forest's required properties."""
 
+import hashlib
 import math
 import os
 
@@ -76,3 +77,31 @@ def test_forest_laws(spark, data):
     top = M.top_importances(M.importances(fitted, spark)).toPandas()
     assert list(top["rank"]) == list(range(1, 11))
     assert (np.diff(top["importance"].to_numpy()) <= 0).all()
+
+
+def test_a_changed_table_gets_a_new_forest(spark, data, tmp_path):
+    curves = spark.read.parquet(f"{data}/dose_curves.parquet")
+    tiny = M.ForestSettings(trees=3, max_depth=2)
+    curves.write.parquet(f"{tmp_path}/dose_curves.parquet")
+    first = learning.fitted_forest(spark, str(tmp_path), tiny)
+    assert learning.fitted_forest(spark, str(tmp_path), tiny) is first
+    shifted = curves.withColumn("LN_IC50", F.col("LN_IC50") + 100)
+    shifted.write.mode("overwrite").parquet(f"{tmp_path}/dose_curves.parquet")
+    spark.catalog.refreshByPath(str(tmp_path))
+    second = learning.fitted_forest(spark, str(tmp_path), tiny)
+    asked = learning.test_rows(spark, data)
+    means = [f.predict(asked, ["curve_id"]).agg(F.avg("prediction")).first()[0] for f in (first, second)]
+    assert means[1] - means[0] > 90
+
+
+def test_errors_on_unseen_compounds(spark, data):
+    got = {r["drug_id"]: r for r in learning.unseen_compound_errors(spark, data, M.ForestSettings(trees=5, max_depth=4)).collect()}
+    rows = M.select_features(learning.ml_feature_source(spark, data), "drug_id", "ln_ic50", learning.NUMERIC, learning.CATEGORICAL).toPandas()
+    held = rows["drug_id"].map(lambda d: int(hashlib.md5(f"42:{d}".encode()).hexdigest()[:8], 16) < 0.2 * 2**32)
+    train, test = rows[~held], rows[held]
+    baseline = test["cancer_type"].map(train.groupby("cancer_type")["label"].mean()).fillna(train["label"].mean())
+    want = ((test["label"] - baseline) ** 2).groupby(test["drug_id"]).mean() ** 0.5
+    assert got.keys() == set(want.index) and got
+    for drug, r in got.items():
+        assert r["rows"] == (test["drug_id"] == drug).sum() and math.isfinite(r["rmse"])
+        assert math.isclose(r["baseline_rmse"], want[drug], rel_tol=1e-9)

@@ -153,3 +153,19 @@ def test_whole_tables_are_streamed_in_either_layout(spark, odd_dir, tmp_path, pa
     assert_rows_equal(jobs.stream_latest_curves(spark, data).collect(), curves.latest_curves(raw).select(*jobs.LATEST_COLUMNS).collect())
     assert sum(r["rows"] for r in jobs.stream_daily_load_counts(spark, data).collect()) == raw.count()
     assert_rows_equal(jobs.incremental_ingest_restart(spark, data).collect(), ingest.parse_landed(ingest.landed_lines(spark, odd_dir))[0].collect())
+
+
+def test_a_rewritten_table_is_not_counted_twice(spark, odd_dir, tmp_path):
+    data, table = str(tmp_path), tmp_path / "dose_curves.parquet"
+    rows = pq.read_table(os.path.join(odd_dir, "dose_curves.parquet"))
+    pq.write_table(rows, table)
+    pq.write_table(rows, tmp_path / "dose_curves_old.parquet")  # another table with a like name
+
+    def total():
+        return sum(r["rows"] for r in jobs.stream_daily_load_counts(spark, data).collect())
+
+    assert total() == total() == rows.num_rows
+    pq.write_table(rows.slice(0, 300), table)
+    assert total() == 300
+    pq.write_table(rows.slice(300, 50), tmp_path / "dose_curves-more.parquet")  # a delivery
+    assert total() == total() == 350
