@@ -4,11 +4,11 @@ Grammar of a formatted conversation, one block per turn:
 
     ### <role>:\\n<text>\\n</turn>\\n
 
-``###`` and ``</turn>`` are control strings. The reader takes a backslash
-before a control string as an escape and drops it, so a text that holds a
-control string would be read wrongly as it stands. Every turn is therefore
-rendered plainly first, read back, and escaped only where the reading differs
-from the source. All of it is DataFrame expressions.
+``### `` and ``</turn>`` are control strings. The reader refuses a text that holds one
+bare, and takes a backslash before one as an escape and drops it. Every turn is
+rendered plainly first and read back; where the reading differs from the source, all
+its control strings are escaped. So no text can pass for the template's own marks. All
+of it is DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -17,8 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 OPEN, CLOSE = "### ", "</turn>"
-_CONTROL = r"(\\*)(### |</turn>)"  # a control string with the backslashes before it
-_ESCAPED = r"\\(\\*)(### |</turn>)"
+# Patterns start where a run of backslashes starts, so long runs are read once.
+_CONTROL = r"(?<!\\)(\\*+)(### |</turn>)"  # a control string with all backslashes before it
+_ESCAPED = r"(?<!\\)\\(\\*+)(### |</turn>)"
+_BARE = r"(?<!\\)(### |</turn>)"
 # An unescaped closing mark stands on a line of its own, so no text can end in
 # an escape for it.
 _BLOCK_END = "\n" + CLOSE + "\n"
@@ -30,8 +32,8 @@ def escaped(text: Column) -> Column:
 
 
 def unescaped(text: Column) -> Column:
-    """Undo ``escaped``."""
-    return F.regexp_replace(text, _ESCAPED, "$1$2")
+    """Undo ``escaped``; NULL for a text that holds a bare control string."""
+    return F.when(~text.rlike(_BARE), F.regexp_replace(text, _ESCAPED, "$1$2"))
 
 
 def rendered_turn(role: Column, text: Column) -> Column:
@@ -70,7 +72,7 @@ def format_conversations(turns: DataFrame, trained_role: str = "assistant") -> D
     role, text = F.coalesce(F.col("role"), F.lit("")), F.coalesce(F.col("text"), F.lit(""))
     source = turns.select("conv_id", "turn", role.alias("role"), text.alias("text"))
     read = read_turns(rendered_turn(F.col("role"), F.col("text")))
-    same = (F.size(read) == 1) & (read[0]["text"] == F.col("text"))
+    same = (F.size(read) == 1) & read[0]["text"].eqNullSafe(F.col("text"))
     body = F.when(same, F.col("text")).otherwise(escaped(F.col("text")))
     trained = F.col("role") == trained_role
     marked = source.select("conv_id", F.struct("turn", "role", "text", body.alias("body"), trained.alias("loss")).alias("t"))

@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from doseflow.llm.common import read_table, text_array, text_slices
 
 HUGE_CHARS = 50_000
-REMEMBERED = 400_000
+REMEMBERED = 400_000  # pieces
+PIECE_CHARS = 100  # longer pieces are rare and large, and not remembered
 
 
 @lru_cache(maxsize=4)
@@ -52,7 +53,11 @@ class PieceCounter:
         for i in range(0, len(new), 20_000):
             part = new[i : i + 20_000]
             self.known.update(zip(part, map(len, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)), strict=True))
-        return [sum(map(self.known.__getitem__, pieces)) for pieces in split]
+        counts = [sum(map(self.known.__getitem__, pieces)) for pieces in split]
+        for piece in new:
+            if len(piece) > PIECE_CHARS:
+                del self.known[piece]
+        return counts
 
 
 @lru_cache(maxsize=4)
