@@ -89,7 +89,7 @@ def evaluate_rules(df: DataFrame, table_name: str, rules: Sequence[Rule]) -> Dat
             F.lit(r.column_name).alias("column_name"),
             F.lit(r.text).alias("rule"),
             F.col("_total").cast("bigint").alias("total_records"),
-            F.col(f"_f{i}").cast("bigint").alias("failed_records"),
+            F.coalesce(F.col(f"_f{i}"), F.lit(0)).cast("bigint").alias("failed_records"),  # no rows, no failures
             F.lit(float(r.threshold_pct)).alias("threshold_pct"),
         )
         for i, r in enumerate(rules)
@@ -117,7 +117,7 @@ def evaluate_rules_by(
             F.lit(r.column_name).alias("column_name"),
             F.lit(r.text).alias("rule"),
             F.col("_total").cast("bigint").alias("total_records"),
-            F.col(f"_f{i}").cast("bigint").alias("failed_records"),
+            F.coalesce(F.col(f"_f{i}"), F.lit(0)).cast("bigint").alias("failed_records"),  # no rows, no failures
             F.lit(float(r.threshold_pct)).alias("threshold_pct"),
         )
         for i, r in enumerate(rules)

@@ -129,14 +129,14 @@ def _labelled_boxes(raw: DataFrame, groups: DataFrame, key: str) -> DataFrame:
 
 def response_by_tissue(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = raw_curves(spark, data_dir)
-    groups = lowest_tissues(raw).select(F.col("cancer_type").alias("TCGA_DESC"), "rank")
+    groups = lowest_tissues(raw).select(F.col("cancer_type").alias("TCGA_DESC"), "rank").checkpoint()  # used twice
     out = _labelled_boxes(raw, groups, "TCGA_DESC")
     return out.select("rank", F.col("TCGA_DESC").alias("cancer_type"), "label", *BOX_COLUMNS)
 
 
 def response_by_drug(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = raw_curves(spark, data_dir)
-    groups = most_tested(raw).select(F.col("drug_name").alias("DRUG_NAME"), "rank")
+    groups = most_tested(raw).select(F.col("drug_name").alias("DRUG_NAME"), "rank").checkpoint()  # used twice
     out = _labelled_boxes(raw, groups, "DRUG_NAME")
     return out.select("rank", F.col("DRUG_NAME").alias("drug_name"), "label", *BOX_COLUMNS)
 

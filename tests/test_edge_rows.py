@@ -145,9 +145,7 @@ def test_empty_table_scores_are_null(spark):
     mart = L.quality_mart(empty, L.staging(empty)).collect()
     assert all(r["total_records"] == 0 and r["quality_score_pct"] is None for r in mart)
     assert all(r["status"] == "No cumple" for r in mart)
-    unique = [r for r in mart if r["quality_dimension"] == L.DIM_UNIQUE]
-    assert all(r["failed_records"] == 0 for r in unique)
-    assert all(r["failed_records"] is None for r in mart if r["quality_dimension"] != L.DIM_UNIQUE)
+    assert len(mart) == 18 and all(r["failed_records"] == r["passed_records"] == 0 for r in mart)
 
 
 def test_one_failure_in_many_rows_still_passes(spark):

@@ -2,6 +2,9 @@
 
 import math
 
+import numpy as np
+import pytest
+
 from pyspark.sql import functions as F
 
 from doseflow.functions import parse_double, round_half_away, safe_float32, safe_int32, strip_spaces
@@ -144,3 +147,16 @@ def test_late_arrivals_do_not_depend_on_the_time_zone(spark, tmp_path):
             assert (row["rows"], row["late_rows"], row["max_delay_days"]) == (2, 1, 30)
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_percentiles_of_tiny_values(spark):
+    from doseflow.operators.quantiles import _slice, exact_percentiles
+
+    rng = np.random.default_rng(6)
+    values = np.concatenate([rng.normal(size=4000) * 1e-9, [0.0, -0.0, 5e-324, -1e300]]).tolist()
+    df = spark.createDataFrame([("a", v) for v in values], "k string, v double")
+    got = exact_percentiles(df, ["k"], "v", [0.0, 0.31, 0.5, 1.0], ["low", "p31", "p50", "high"]).first()
+    assert [got[c] for c in ("low", "p31", "p50", "high")] == pytest.approx(np.percentile(values, [0, 31, 50, 100]).tolist(), rel=1e-12, abs=0)
+    # Small numbers are told apart as well as large ones, and in their order.
+    cut = [r[0] for r in df.orderBy("v").select(_slice(F.col("v"))).collect()]
+    assert cut == sorted(cut) and len(set(cut)) > 2000

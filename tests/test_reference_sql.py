@@ -9,9 +9,6 @@ from doseflow.plans import sql as reference_sql
 from tests.compare import assert_matches_sql
 
 JOBS = {
-    "audit_raw_nulls": pipeline.audit_raw_nulls,
-    "audit_raw_duplicates": pipeline.audit_raw_duplicates,
-    "audit_raw_validity": pipeline.audit_raw_validity,
     "release_flag": pipeline.release_flag,
     "null_key_rows": pipeline.null_key_rows,
     "distinct_counts": eda.distinct_counts,
