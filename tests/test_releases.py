@@ -1,12 +1,15 @@
 """From landed lines to tested marts, and from one release to the next."""
 
+import math
 import os
+from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from doseflow.operators.history import changed_rows
 from doseflow.plans import ingest, layers, pipeline, releases
-from doseflow.sources.files import read_mart
+from doseflow.sources.files import committed, output_dir, read_mart
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -57,3 +60,48 @@ def test_rows_that_changed(spark):
     new = spark.createDataFrame([(1, 1.0, "a"), (2, float("nan"), None), (3, 1.0, "b"), (None, 2.0, "a"), (5, None, None)], schema)
     got = {r["k"]: (r["change"], r["before"] and r["before"]["v"], r["after"]["v"]) for r in changed_rows(old, new, ["k"]).collect()}
     assert got == {3: ("changed", 1.0, 1.0), None: ("changed", 1.0, 2.0), 5: ("added", None, None)}
+
+
+def revised_rows(spark, folder):
+    """Staged rows of revised curves, with their raw release flag."""
+    merged = releases.revised_bronze(spark, folder)
+    return layers.staging(merged, carry=("WEBRELEASE",)).collect()
+
+
+def test_refreshed_scores(spark, folder):
+    drugs = defaultdict(list)
+    rows = revised_rows(spark, folder)
+    for r in rows:
+        if math.isfinite(r["ln_ic50"]):
+            drugs[r["drug_id"]].append(r["ln_ic50"])
+    got = {r["curve_id"]: r for r in releases.refresh_z_scores(spark, folder).collect()}
+    assert got.keys() == {r["curve_id"] for r in rows} and len(got) == len(rows)
+    for r in rows:
+        values, new = drugs[r["drug_id"]], got[r["curve_id"]]
+        assert new["z_before"] == r["z_score"]
+        if not math.isfinite(r["ln_ic50"]):
+            assert new["z_after"] is None
+        else:
+            want = (r["ln_ic50"] - np.mean(values)) / np.std(values) if len(set(values)) > 1 else 0.0
+            assert new["z_after"] == pytest.approx(want, abs=1e-9)
+    mart = read_mart(spark, layers.ML_MART).collect()
+    assert mart and all(r["z_score"] == (None if got[r["curve_id"]]["z_after"] is None else np.float32(got[r["curve_id"]]["z_after"])) for r in mart)
+
+
+def test_web_release(spark, folder):
+    compounds = {r["DRUG_ID"]: r for r in spark.read.parquet(f"{folder}/compounds.parquet").collect()}
+    versions = spark.read.parquet(f"{folder}/cell_lines.parquet").collect()
+    lines = {r["COSMIC_ID"]: r for r in sorted(versions, key=lambda r: (r["UPDATED_AT"], r["RECORD_ID"]))}
+    want = {}
+    for r in revised_rows(spark, folder):
+        drug, line = compounds.get(r["drug_id"]), lines.get(r["cell_line_id"])
+        if r["WEBRELEASE"] == "Y" and drug and line and drug["WEBRELEASE"] == "Y":
+            names = (drug["DRUG_NAME"], r["cell_line_id"], line["CELL_LINE_NAME"].strip().upper(), line["TCGA_DESC"] or "UNCLASSIFIED")
+            want[r["curve_id"]] = (r["drug_id"], *names, r["ln_ic50"], r["auc_value"], r["rmse_score"], r["z_score"])
+    df = releases.publish_web_release(spark, folder)
+    got = df.collect()
+    assert df.columns == releases.RELEASE_COLUMNS and len(got) == len(want) > 0
+    assert {r["curve_id"]: repr(tuple(r)[1:]) for r in got} == {k: repr(v) for k, v in want.items()}
+    last = committed(spark, f"{output_dir(spark)}/{releases.WEB_RELEASE}/v*/manifest")[-1]
+    counts = {r["folder"]: int(r["rows"]) for r in spark.read.option("header", True).csv(last).collect()}
+    assert counts == Counter(f"cancer_type={v[4]}" for v in want.values())
