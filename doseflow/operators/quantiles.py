@@ -20,7 +20,7 @@ _LOWEST = 746.0  # above -ln of the smallest double
 BROADCAST_ROWS = 100_000  # chosen slices, a few for each group
 
 
-def _slice(value: Column) -> Column:
+def number_slice(value: Column) -> Column:
     """A number that never falls when ``value`` rises."""
     return F.when(value == 0, 0.0).otherwise(F.signum(value) * F.rint((F.ln(F.abs(value)) + _LOWEST) * SLICES))
 
@@ -38,7 +38,7 @@ def exact_percentiles(
     """
     keys = list(keys)
     values = df.select(*keys, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
-    values = values.withColumn("_slice", _slice(F.col("_v")))
+    values = values.withColumn("_slice", number_slice(F.col("_v")))
     group = Window.partitionBy(*keys)
     before = Window.unboundedPreceding, -1
     slices = (

@@ -1,6 +1,6 @@
-"""Predicting values of pairs that were never measured, by matrix factorisation.
+"""Choosing what to measure: values predicted for untested pairs, and small covering sets.
 
-A value is modelled as a common level, an offset for each side and the product of
+A pair's value is modelled as a common level, an offset for each side and the product of
 learned factors (alternating least squares) for what the offsets leave.
 """
 
@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,3 +91,21 @@ def untested_pairs(tested: DataFrame, valued: DataFrame) -> DataFrame:
     every = valued.agg(F.collect_set("item")).scalar()
     own = tested.join(valued.select("row").distinct(), "row", "left_semi").groupBy("row").agg(F.collect_set("item").alias("own"))
     return own.select("row", F.explode(F.array_except(every, F.col("own"))).alias("item"))
+
+
+def greedy_cover(sets: np.ndarray, members: np.ndarray) -> list[tuple[int, int, int]]:
+    """Sets that together hold every member, each chosen for the most members still missing.
+
+    ``sets`` and ``members`` give the pairs, without repeats. Returns each chosen set with
+    the members it added and those reached so far. Ties go to the smallest set id.
+    """
+    names, owner = np.unique(sets, return_inverse=True)
+    known, member = np.unique(members, return_inverse=True)
+    missing, chosen, reached = np.ones(len(known), bool), [], 0
+    while missing.any():
+        gains = np.bincount(owner[missing[member]], minlength=len(names))
+        best = int(gains.argmax())
+        missing[member[owner == best]] = False
+        reached += int(gains[best])
+        chosen.append((int(names[best]), int(gains[best]), reached))
+    return chosen

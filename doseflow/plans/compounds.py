@@ -78,3 +78,16 @@ def recommend_untested_compounds(spark: SparkSession, data_dir: str) -> DataFram
     predicted = model.predict(R.untested_pairs(tested, valued))
     ranked = top_k_per_group(predicted, ["row"], [F.col("prediction"), F.col("item")], RECOMMENDED, buckets=1)
     return ranked.select(F.col("row").alias("cell_line_id"), F.col("rank").cast("int").alias("rank"), F.col("item").alias("drug_id"), "prediction")
+
+
+def choose_compound_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A small panel of compounds that acts on every cell line that any compound acts on.
+
+    A compound acts on a line when their mean AUC reaches the bound of the highest
+    effectiveness tier. Compounds are chosen one by one, always the one that adds most.
+    The choice is made on the driver, from one row per compound and line it acts on.
+    """
+    acts = L.staging(raw_curves(spark, data_dir)).groupBy("drug_id", "cell_line_id").agg(F.avg(F.col("auc_value").cast("double")).alias("auc"))
+    pairs = acts.where(F.col("auc") >= L.TIER_BANDS[0].lo).select("drug_id", "cell_line_id").toArrow()
+    chosen = R.greedy_cover(pairs["drug_id"].to_numpy(), pairs["cell_line_id"].to_numpy())
+    return spark.createDataFrame([(rank, *c) for rank, c in enumerate(chosen, 1)], "rank int, drug_id int, new_lines long, reached long")

@@ -148,3 +148,26 @@ def test_stored_model_predicts_the_same(spark, tmp_path):
     assert {tuple(r[:2]): r["prediction"] for r in again} == pytest.approx(want)
     error = recommend.held_out_error(df).first()
     assert error["rmse"] < 0.5 * error["mean_rmse"]
+
+
+def test_panel_reaches_every_line(spark, folder):
+    auc = defaultdict(list)
+    for r in layers.staging(pipeline.raw_curves(spark, folder)).collect():
+        auc[r["drug_id"], r["cell_line_id"]].append(r["auc_value"])
+    acts = defaultdict(set)
+    for (drug, line), values in auc.items():
+        if math.fsum(values) / len(values) >= 0.85:
+            acts[drug].add(line)
+    want, reached = [], set()
+    while best := max(acts, key=lambda d: (len(acts[d] - reached), -d)):
+        new = acts[best] - reached
+        if not new:
+            break
+        reached |= new
+        want.append((len(want) + 1, best, len(new), len(reached)))
+    assert [tuple(r) for r in compounds.choose_compound_panel(spark, folder).orderBy("rank").collect()] == want and want
+
+
+def test_nothing_to_cover():
+    none = np.zeros(0, int)
+    assert recommend.greedy_cover(none, none) == []

@@ -150,7 +150,7 @@ def test_late_arrivals_do_not_depend_on_the_time_zone(spark, tmp_path):
 
 
 def test_percentiles_of_tiny_values(spark):
-    from doseflow.operators.quantiles import _slice, exact_percentiles
+    from doseflow.operators.quantiles import exact_percentiles, number_slice
 
     rng = np.random.default_rng(6)
     values = np.concatenate([rng.normal(size=4000) * 1e-9, [0.0, -0.0, 5e-324, -1e300]]).tolist()
@@ -158,5 +158,5 @@ def test_percentiles_of_tiny_values(spark):
     got = exact_percentiles(df, ["k"], "v", [0.0, 0.31, 0.5, 1.0], ["low", "p31", "p50", "high"]).first()
     assert [got[c] for c in ("low", "p31", "p50", "high")] == pytest.approx(np.percentile(values, [0, 31, 50, 100]).tolist(), rel=1e-12, abs=0)
     # Small numbers are told apart as well as large ones, and in their order.
-    cut = [r[0] for r in df.orderBy("v").select(_slice(F.col("v"))).collect()]
+    cut = [r[0] for r in df.orderBy("v").select(number_slice(F.col("v"))).collect()]
     assert cut == sorted(cut) and len(set(cut)) > 2000
