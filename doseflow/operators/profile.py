@@ -6,8 +6,11 @@ statistics. Plots are replaced by the tables of numbers behind them.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -158,13 +161,23 @@ def histogram(df: DataFrame, col: str, bins: int = 60) -> DataFrame:
     )
 
 
+def _kernel_sums(batches: Iterator[pa.RecordBatch], places: np.ndarray, width: float) -> Iterator[pa.RecordBatch]:
+    """Summed kernels of a task's weighted values at each place."""
+    sums = np.zeros(len(places))
+    for batch in batches:
+        values, weights = batch["v"].to_numpy(), batch["w"].to_numpy()
+        for i, place in enumerate(places):
+            sums[i] += weights @ np.exp(-0.5 * ((place - values) / width) ** 2)
+    yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(places), dtype=np.int32)), pa.array(sums)], ["point", "s"])
+
+
 def kernel_density(df: DataFrame, col: str, points: int = 200, bins: int = 60) -> DataFrame:
     """Gaussian kernel density of the finite values on ``points`` grid points.
 
     Bandwidth: sample std x n^(-1/5). The density is scaled by n x bin width
     so that it reads on the histogram's count scale. Repeated values are
-    folded first, then each distinct value adds its weighted kernel to every
-    grid point; partial sums per point are combined map-side.
+    folded first. Each task then sums the kernels of its values at every grid
+    point, so only one row per point and task is shuffled.
     """
     values = _finite_values(df, col)
     # One pass for the statistics; they are inlined as constants below.
@@ -174,17 +187,15 @@ def kernel_density(df: DataFrame, col: str, points: int = 200, bins: int = 60) -
         F.max("v").alias("hi"),
         F.stddev_samp("v").alias("sd"),
     ).first()
-    n = F.lit(st["n"]).cast("long")
-    lo, hi, sd = (F.lit(st[f]).cast("double") for f in ("lo", "hi", "sd"))
-    h = F.nullif(sd * F.pow(n.cast("double"), F.lit(-0.2)), F.lit(0.0))  # no spread, no density
+    n, lo, hi, sd = (F.lit(st[f]).cast("double") for f in ("n", "lo", "hi", "sd"))
+    h = F.nullif(sd * F.pow(n, F.lit(-0.2)), F.lit(0.0))  # no spread, no density
     step = (hi - lo) / F.lit(float(points - 1))
     folded = values.groupBy("v").agg(F.count(F.lit(1)).alias("w"))
+    spread = (st["sd"] or 0.0) * max(st["n"], 1) ** -0.2
+    places = np.linspace(st["lo"], st["hi"], points) if spread else np.zeros(0)
+    partial_sums = folded.mapInArrow(partial(_kernel_sums, places=places, width=spread), "point int, s double")
+    sums = partial_sums.groupBy("point").agg(F.sum("s").alias("s"))
     grid_x = lo + F.col("point") * step
-    sums = (
-        folded.select("v", "w", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
-        .groupBy("point")
-        .agg(F.sum(F.col("w") * F.exp(-0.5 * F.pow((grid_x - F.col("v")) / h, 2))).alias("s"))
-    )
     grid = df.sparkSession.range(points).select(F.col("id").cast("int").alias("point"))
     norm = F.lit(1.0 / math.sqrt(2.0 * math.pi)) / h * (hi - lo) / F.lit(float(bins))
     return grid.join(F.broadcast(sums), "point", "left").select(
