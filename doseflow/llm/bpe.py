@@ -38,7 +38,7 @@ _CHUNK = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 
 SHORT = 64  # bytes
 WORD_BATCH = 20_000  # short words in one query
-REMEMBERED = 200 << 20  # bytes of texts and ids in each of a worker's memories, twice over
+REMEMBERED = 150 << 20  # bytes of texts and ids in each of a worker's memories, twice over
 _ENTRY = 200  # what each of them takes besides its own characters
 
 # Steps are numbered; a word's tokens are its rows of the last step it took part in.

@@ -1,11 +1,13 @@
 """The stages from raw documents to packed sequences, on made-up documents."""
 
+import os
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 
 import corpus_pipeline
+from doseflow.llm.common import stored
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars int"
 
@@ -49,3 +51,34 @@ def test_mixing_leaves_no_document_out(spark):
     assert set(uses) == {r[0] for r in rows} and max(uses.values()) <= 4
     crawl = sum(n for i, n in uses.items() if i is not None and i % 10 == 0)
     assert crawl / sum(uses.values()) > 0.2
+
+
+def test_all_stages_in_a_row(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    columns, counts, tokens = docs.columns, [docs.count()], {}
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stored(stage(spark, docs, folder))
+        assert docs.columns == columns, name
+        counts.append(docs.count())
+    raw, good, single, cut, mixed = counts
+    assert raw > good > single == cut <= mixed
+    uses = Counter(r["doc_id"] for r in docs.select("doc_id").collect())
+    sequences = defaultdict(dict)
+    for r in corpus_pipeline.run(spark, folder).collect():
+        tokens.setdefault(r["doc_id"], []).append((r["length"], r["doc_tokens"]))
+        sequences[r["sequence_id"]][r["offset"]] = r["length"]
+    # Every document is packed whole, as often as the mixture uses it.
+    assert tokens.keys() == uses.keys()
+    for doc, pieces in tokens.items():
+        assert sum(length for length, _ in pieces) == uses[doc] * pieces[0][1]
+    for slots in sequences.values():
+        ends = [offset + length for offset, length in sorted(slots.items())]
+        assert [0, *ends[:-1]] == sorted(slots) and ends[-1] <= 2048
+
+
+@pytest.mark.parametrize("stage", corpus_pipeline.STAGES, ids=lambda s: s[0])
+def test_stages_without_documents(spark, stage):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    docs = spark.read.parquet(f"{folder}/documents.parquet").limit(0)
+    assert stage[1](spark, docs, folder).count() == 0

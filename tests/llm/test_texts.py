@@ -290,3 +290,13 @@ def test_classifier_on_held_out_documents(spark):
     right = [r["kept"] == (r["quality"] == 1 and r["toxic"] == 0) for r in judged]
     assert len(right) > 3000 and sum(right) / len(right) > 0.95
     assert classifier.classify(docs.limit(0), model).count() == 0
+
+
+def test_no_documents(spark, docs):
+    none, folder = docs.limit(0), os.environ["TOKENIZER_DIR"]
+    assert similarity.near_duplicates(none).count() == 0
+    assert passages.remove_repeats(none).count() == 0
+    assert tokens.count_tokens(none, f"{folder}/word_bpe_49k.json").count() == 0
+    assert packing.pack_documents(none, f"{folder}/byte_bpe_50k.json").count() == 0
+    assert quality.judge_quality(none).count() == 0
+    assert licences.scan_licences(none).count() == 0
