@@ -9,7 +9,7 @@ stay on the cluster.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
@@ -164,7 +164,9 @@ class ForestSettings:
     seed: int = 42
     max_depth: int = 10
     max_bins: int = 32
-    feature_subset: str = "all"
+    # Features tried at each split. A third of them makes trees differ more,
+    # and costs a third of the statistics that all of them would.
+    feature_subset: str = "onethird"
     # Statistics buffer that every training task allocates (None: a quarter
     # of executor memory shared by its cores, 32 MB to 512 MB). A larger
     # buffer and cached node ids let MLlib grow more nodes per pass over the
@@ -224,20 +226,19 @@ def stats_buffer_mb(spark, requested: int | None) -> int:
     return max(32, min(512, _memory_mb(spark) // (4 * _cores_per_executor(spark))))
 
 
-def fit_forest(
+def fit_forests(
     rows: DataFrame,
     numeric: Sequence[str],
     categorical: Sequence[str],
     levels: dict[str, list[str]],
-    settings: ForestSettings = ForestSettings(),
-) -> FittedForest:
-    """Standardize with training statistics and fit the random forest."""
+    settings: Sequence[ForestSettings],
+) -> list[FittedForest]:
+    """One forest per entry of ``settings``; encoding and scaling are worked out once."""
     indicators = indicator_columns(levels, categorical)
     names = list(numeric) + [n for n, _ in indicators]
     encoded = rows.select("label", *numeric, *[c.alias(n) for n, c in indicators])
-    scaling = fit_scaling(encoded, names)
-    fitted = FittedForest(list(numeric), list(categorical), levels, scaling, None, 0, names)
-    train = fitted.features(rows, ["label"])
+    encoding = FittedForest(list(numeric), list(categorical), levels, fit_scaling(encoded, names), None, 0, names)
+    train = encoding.features(rows, ["label"])
     # Tree growing runs one task per partition of the training rows; spread
     # them over at least every core the application has.
     cores = rows.sparkSession.sparkContext.defaultParallelism
@@ -245,21 +246,34 @@ def fit_forest(
         train = train.repartition(cores)
     train = train.persist()
     try:
-        forest = RandomForestRegressor(
-            labelCol="label",
-            featuresCol="features",
-            numTrees=settings.trees,
-            maxDepth=settings.max_depth,
-            maxBins=settings.max_bins,
-            featureSubsetStrategy=settings.feature_subset,
-            seed=settings.seed,
-            maxMemoryInMB=stats_buffer_mb(rows.sparkSession, settings.max_memory_mb),
-            cacheNodeIds=settings.cache_node_ids,
-        )
-        fitted.model = forest.fit(train)
+        return [replace(encoding, model=_grow(train, one)) for one in settings]
     finally:
         train.unpersist()
-    return fitted
+
+
+def _grow(train: DataFrame, settings: ForestSettings) -> RandomForestRegressionModel:
+    return RandomForestRegressor(
+        labelCol="label",
+        featuresCol="features",
+        numTrees=settings.trees,
+        maxDepth=settings.max_depth,
+        maxBins=settings.max_bins,
+        featureSubsetStrategy=settings.feature_subset,
+        seed=settings.seed,
+        maxMemoryInMB=stats_buffer_mb(train.sparkSession, settings.max_memory_mb),
+        cacheNodeIds=settings.cache_node_ids,
+    ).fit(train)
+
+
+def fit_forest(
+    rows: DataFrame,
+    numeric: Sequence[str],
+    categorical: Sequence[str],
+    levels: dict[str, list[str]],
+    settings: ForestSettings = ForestSettings(),
+) -> FittedForest:
+    """Standardize with training statistics and fit the random forest."""
+    return fit_forests(rows, numeric, categorical, levels, [settings])[0]
 
 
 def regression_metrics(df: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:

@@ -8,6 +8,9 @@ load it, in later applications too. A changed table leads to a new forest.
 from __future__ import annotations
 
 import json
+import math
+from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,6 +29,8 @@ NUMERIC = ["dose_amplitude", "min_concentration", "max_concentration", "rmse_sco
 CATEGORICAL = ["cancer_type", "biological_pathway"]
 SEED = 42
 TEST_FRACTION = 0.2
+FOLDS = 3
+DEPTHS = (4, 7, 10)  # tree depths to choose from
 
 _FITTED: dict[tuple[str, str], M.FittedForest] = {}
 
@@ -86,6 +91,11 @@ def baseline_predictor_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.regression_metrics(test, "label", "baseline_ic50")
 
 
+def _trained_on(spark: SparkSession, data_dir: str, settings: M.ForestSettings) -> str:
+    """A short name for these settings and the curve table as it is now."""
+    return source_key("|".join([data_dir, str(settings), *data_files(spark, table_path(data_dir, RAW))]))
+
+
 def fitted_forest(
     spark: SparkSession, data_dir: str, settings: M.ForestSettings | None = None, retrain: bool = False
 ) -> M.FittedForest:
@@ -96,12 +106,11 @@ def fitted_forest(
     outputs, where later applications find them. ``retrain`` fits a new one.
     """
     settings = settings or M.ForestSettings()
-    trained_on = "|".join([data_dir, str(settings), *data_files(spark, table_path(data_dir, RAW))])
-    cache_key = (spark.sparkContext.applicationId, source_key(trained_on))
+    trained_on = _trained_on(spark, data_dir, settings)
+    cache_key = (spark.sparkContext.applicationId, trained_on)
     if cache_key in _FITTED and not retrain:
         return _FITTED[cache_key]
-    base = f"{output_dir(spark)}/forest-{source_key(trained_on)}"
-    # The encoding is written last, so it marks a complete model.
+    base = f"{output_dir(spark)}/forest-{trained_on}"
     stored = committed(spark, f"{base}/v*/encoding")
     if stored and not retrain:
         _FITTED[cache_key] = _load_forest(spark, stored[-1].removesuffix("/encoding"))
@@ -113,6 +122,16 @@ def fitted_forest(
     train = with_side(rows).filter(~F.col("is_test"))
     fitted = M.fit_forest(train, NUMERIC, CATEGORICAL, levels, settings)
     fitted.left_out = int(counts["left_out"])
+    _store_forest(spark, base, fitted)
+    _FITTED[cache_key] = fitted
+    return fitted
+
+
+def _store_forest(spark: SparkSession, base: str, fitted: M.FittedForest) -> None:
+    """Write the model and its encoding as the new version at ``base``.
+
+    The encoding is written last, so it marks a complete model.
+    """
     path = new_version(spark, base)
     fitted.model.write().save(f"{path}/trees")
     spec = {
@@ -125,8 +144,6 @@ def fitted_forest(
         "left_out": fitted.left_out,
     }
     spark.createDataFrame([(json.dumps(spec),)], "spec string").coalesce(1).write.text(f"{path}/encoding")
-    _FITTED[cache_key] = fitted
-    return fitted
 
 
 def _load_forest(spark: SparkSession, path: str) -> M.FittedForest:
@@ -204,13 +221,61 @@ def unseen_compound_errors(spark: SparkSession, data_dir: str, settings: M.Fores
     )
 
 
-def score_new_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+def tune_forest(
+    spark: SparkSession, data_dir: str, depths: Sequence[int] = DEPTHS, settings: M.ForestSettings | None = None
+) -> DataFrame:
+    """Cross-validated error of the forest at each tree depth, and the chosen depth's test error.
+
+    Training curves are dealt into three folds by the hash that also splits off the
+    test curves. Each fold is predicted by a forest that saw only the other two, its
+    levels and scaling included. The depth of least error, ties to the smaller, is
+    fitted on all training curves and measured once on the test curves. That forest is
+    stored; ``tuned_forest`` finds it, and ``score_new_curves`` can use it.
+    """
+    settings = settings or M.ForestSettings()
+    # Ten forests read these rows, so they are written once. Read back from files, their
+    # plans are short; a checkpoint would carry the cleaning rules into every one of them.
+    rows = with_side(feature_rows(ml_feature_source(spark, data_dir))).withColumn("fold", M.split_bucket(KEY, SEED) % FOLDS)
+    rows = save_parquet(rows, f"{output_dir(spark)}/tuning_rows")
+    train, test = rows.filter(~F.col("is_test")), rows.filter(F.col("is_test"))
+
+    def fit(seen: DataFrame, *wanted: int) -> list[M.FittedForest]:
+        return M.fit_forests(seen, NUMERIC, CATEGORICAL, _levels(seen), [replace(settings, max_depth=d) for d in wanted])
+
+    squares, count = dict.fromkeys(sorted(depths), 0.0), 0
+    for fold in range(FOLDS):
+        forests = fit(train.filter(F.col("fold") != fold), *squares)
+        # The forests of a fold share their encoding.
+        held = forests[0].features(train.filter(F.col("fold") == fold), ["label"])
+        for depth, forest in zip(squares, forests, strict=True):
+            found = M.regression_metrics(forest.model.transform(held)).first()
+            squares[depth] += (found["mse"] or 0.0) * found["n"]
+        count += found["n"]
+    errors = {depth: math.sqrt(total / count) for depth, total in squares.items()}
+    best = min(errors, key=lambda depth: (errors[depth], depth))
+    chosen = fit(train, best)[0]
+    _store_forest(spark, f"{output_dir(spark)}/tuned-{_trained_on(spark, data_dir, settings)}", chosen)
+    test_rmse = M.regression_metrics(chosen.predict(test, ["label"])).first()["rmse"]
+    result = [(depth, error, depth == best, test_rmse if depth == best else None) for depth, error in errors.items()]
+    return spark.createDataFrame(result, "depth int, cv_rmse double, chosen boolean, test_rmse double")
+
+
+def tuned_forest(spark: SparkSession, data_dir: str, settings: M.ForestSettings | None = None) -> M.FittedForest:
+    """The forest that ``tune_forest`` last chose for the curves as they are now."""
+    found = committed(spark, f"{output_dir(spark)}/tuned-{_trained_on(spark, data_dir, settings or M.ForestSettings())}/v*/encoding")
+    if not found:
+        raise LookupError(f"no tuned forest for the present curves of {data_dir}; run tune_forest first")
+    return _load_forest(spark, found[-1].removesuffix("/encoding"))
+
+
+def score_new_curves(spark: SparkSession, data_dir: str, forest: M.FittedForest | None = None) -> DataFrame:
     """Predictions for newly landed curves with the trained encoding and scaling.
 
     New rows go through the staging and ML-mart rules as if they were bronze
-    rows; rows with a missing or non-finite feature are not scored.
+    rows; rows with a missing or non-finite feature are not scored. Without a
+    ``forest``, that of ``fitted_forest`` is used.
     """
-    fitted = fitted_forest(spark, data_dir)
+    fitted = forest or fitted_forest(spark, data_dir)
     # Ingestion writes the parsed rows as Parquet; scoring reads them back, so
     # the parsing expressions are not re-planned inside the feature pipeline.
     rows = ingest(spark, landed_lines(spark, data_dir), f"{output_dir(spark)}/landed")

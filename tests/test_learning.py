@@ -105,3 +105,20 @@ def test_errors_on_unseen_compounds(spark, data):
     for drug, r in got.items():
         assert r["rows"] == (test["drug_id"] == drug).sum() and math.isfinite(r["rmse"])
         assert math.isclose(r["baseline_rmse"], want[drug], rel_tol=1e-9)
+
+
+def test_tuned_depth(spark, data):
+    tiny = M.ForestSettings(trees=3)
+    got = learning.tune_forest(spark, data, (1, 5), tiny).collect()
+    assert [r["depth"] for r in got] == [1, 5]
+    chosen = [r for r in got if r["chosen"]]
+    assert len(chosen) == 1 and chosen[0]["cv_rmse"] == min(r["cv_rmse"] for r in got)
+    assert [r["test_rmse"] is None for r in got] == [not r["chosen"] for r in got]
+    # Every training curve was predicted once: no worse than the mean, no better than the labels allow.
+    rows = learning.with_side(learning.feature_rows(learning.ml_feature_source(spark, data)))
+    spread = rows.filter(~F.col("is_test")).agg(F.stddev_pop("label")).first()[0]
+    assert all(0 < r["cv_rmse"] < 1.1 * spread for r in got)
+    stored = learning.tuned_forest(spark, data, tiny)
+    error = M.regression_metrics(stored.predict(learning.test_rows(spark, data), ["label"])).first()["rmse"]
+    assert math.isclose(error, chosen[0]["test_rmse"], rel_tol=1e-9)
+    assert learning.score_new_curves(spark, data, stored).count() > 0
