@@ -116,9 +116,10 @@ def mix_sources(
 
     Null levels are a value of their own. Null and empty texts have no tokens
     and follow their neighbours in the seeded order. Repeated rows are used
-    each. All columns are kept; an empty table gives no rows.
+    each. All columns are kept, but an ``epochs`` column of the input is replaced;
+    an empty table gives no rows.
     """
-    names = list(levels)
+    docs, names = docs.drop("epochs"), list(levels)
     size = F.ceil(F.octet_length(F.coalesce(F.col("text"), F.lit(""))) / 4) if tokens is None else tokens
     sized = docs.withColumn("_tokens", size.cast("long"))
     leaves = sized.groupBy(*names).agg(F.sum("_tokens").alias("supply"))
@@ -145,7 +146,7 @@ def mix_sources(
 
 
 def with_domain(docs: DataFrame, domains: dict[str, str] = DOMAINS, default: str = "curated") -> DataFrame:
-    """Add the domain that each source belongs to."""
+    """Add the ``domain`` that each source belongs to, in place of a column of that name."""
     return docs.withColumn("domain", _lookup(F.col("source"), domains, F.lit(default)))
 
 

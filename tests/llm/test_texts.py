@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from doseflow.llm import classifier, licences, mixing, packing, passages, quality, similarity, tokens
 from doseflow.llm.components import connected_components
@@ -172,6 +173,31 @@ def test_whole_epochs_take_every_document(docs):
     assert mixing.mix_sources(docs.limit(0), {}, share=0.5, levels=levels).count() == 0
 
 
+def test_chosen_documents_are_the_prefix_of_each_source(docs):
+    """The mixture against a plain walk through every source's documents in seeded order."""
+    order = F.xxhash64(F.lit(42), F.lit(0), "doc_id", "text")
+    sources = defaultdict(list)
+    for r in docs.select("doc_id", "text", "source", order.alias("order")).collect():
+        sources[r["source"]].append((r["order"] % 2**64, r["doc_id"], -(-len((r["text"] or "").encode()) // 4)))
+    supply = {s: sum(n for _, _, n in held) for s, held in sources.items()}
+    budget, left, open_ = {}, 0.2 * sum(supply.values()), set(supply)
+    while full := {s for s in open_ if supply[s] <= left / len(open_)}:
+        budget |= {s: supply[s] for s in full}
+        left, open_ = left - sum(supply[s] for s in full), open_ - full
+    budget |= {s: left / len(open_) for s in open_}
+    want = set()
+    for s, held in sources.items():
+        used = 0
+        for _, doc_id, n in sorted(held):
+            if used < budget[s] or budget[s] == supply[s]:
+                want.add(doc_id)
+            used += n
+    named = docs.withColumn("epochs", F.lit("x"))  # a name that the result needs
+    got = mixing.mix_sources(named, {}, share=0.2, levels=("source",), max_epochs=1)
+    assert got.columns.count("epochs") == 1
+    assert {r["doc_id"]: r["epochs"] for r in got.collect()} == dict.fromkeys(want, 1) and len(want) < docs.count()
+
+
 def test_licences(spark):
     # Made-up files that state public licences, in running text and in lines.
     said = licences.SENTENCES
