@@ -122,3 +122,27 @@ def test_tuned_depth(spark, data):
     error = M.regression_metrics(stored.predict(learning.test_rows(spark, data), ["label"])).first()["rmse"]
     assert math.isclose(error, chosen[0]["test_rmse"], rel_tol=1e-9)
     assert learning.score_new_curves(spark, data, stored).count() > 0
+
+
+def test_forests_find_steps_and_hold_shallower_ones(spark):
+    cells = [(x, c) for x in range(10) for c in ("a", "b", "c", None)] * 20
+    rows = spark.createDataFrame([(10.0 * (x > 4) + 3.0 * (c == "b"), float(x), c) for x, c in cells], "label double, x double, c string")
+    levels = M.kept_levels(M.one_hot_levels(rows, ["c"]))
+    everything = M.ForestSettings(trees=5, feature_share=1.0)
+    one, two = M.fit_forests(rows, ["x"], ["c"], levels, everything, [1, 2])
+    found = two.predict(rows, ["label"]).toPandas()
+    assert len(found) == len(cells) and np.allclose(found["label"], found["prediction"], atol=1e-9)
+    alone = M.fit_forest(rows, ["x"], ["c"], levels, M.ForestSettings(trees=5, feature_share=1.0, max_depth=1))
+    assert (one.trees.split == alone.trees.split).all() and one.trees.value.shape == (5, 3)
+    shares = {r["feature_name"]: r["importance"] for r in M.importances(two, spark).collect()}
+    assert shares["x"] > shares["c_b"] > 0 and shares["c_c"] == shares["c_None"] == 0
+    scaling = dict(zip(two.scaling.names, zip(two.scaling.means, two.scaling.scales)))
+    indicators = M.indicator_columns(levels, ["c"])
+    encoded = rows.select("label", "x", *[flag.alias(name) for name, flag in indicators])
+    for r in M.standardization(encoded, encoded.columns).collect():
+        assert np.allclose(scaling[r["feature_name"]], (r["mean"], r["scale"]))
+
+
+def test_forests_read_rows_that_are_already_clean(spark, data):
+    files = learning.test_rows(spark, data).inputFiles()
+    assert files and all("/forest_rows/" in f for f in files)
