@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from doseflow.operators import forest
 from doseflow.operators import ml as M
 from doseflow.plans import learning
 
@@ -146,3 +147,58 @@ def test_forests_find_steps_and_hold_shallower_ones(spark):
 def test_forests_read_rows_that_are_already_clean(spark, data):
     files = learning.test_rows(spark, data).inputFiles()
     assert files and all("/forest_rows/" in f for f in files)
+
+
+@pytest.mark.parametrize("levels", [20, 300])
+def test_trees_lead_rows_as_a_plain_walk_does(levels):
+    rng, depth = np.random.default_rng(1), 7
+    splits = forest.Splits.of([9, 4], [levels])
+    numbers = [rng.integers(0, 10, 500), rng.integers(0, 5, 500)]
+    codes = splits.codes([*numbers, rng.integers(0, levels + 1, 500)], [np.arange(9), np.arange(4)])
+    inner = 2**depth - 1
+    possible = np.append(np.flatnonzero(splits.feature >= 0), -1)
+    trees = forest.Trees(rng.choice(possible, (3, inner)), np.zeros((3, inner)), rng.random((3, 2 * inner + 1)))
+    wanted = []
+    for row in codes.T.tolist():
+        reached = []
+        for split, value in zip(trees.split, trees.value):
+            node = 0
+            while node < inner:
+                column, low = splits.column[split[node]], splits.low[split[node]]
+                right = split[node] >= 0 and (row[column] >= low if column < 2 else row[column] == low)
+                node = 2 * node + 1 + right
+            reached.append(value[node])
+        wanted.append(np.mean(reached))
+    assert np.allclose(trees.predict(codes, splits), wanted)
+
+
+def test_samples_draw_rows_as_often_as_chance_does():
+    times = forest._times_drawn(200_001, [1, 2, 3])
+    assert len(times) == 200_001 and abs(times.mean() - 1) < 0.01 and abs(times.var() - 1) < 0.02
+    assert abs((times == 0).mean() - math.exp(-1)) < 0.005
+
+
+def test_fitting_works_out_its_rows_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    rows = spark.createDataFrame([(float(i % 7), float(i), "ab"[i % 2]) for i in range(200)], "label double, x double, c string")
+    M.fit_forest(rows.mapInPandas(counted, rows.schema), ["x"], ["c"], {"c": ["b"]}, M.ForestSettings(trees=2, max_depth=2))
+    assert seen.value == 200
+
+
+def test_levels_are_counted_in_one_pass(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    rows = spark.createDataFrame([("b", "x"), ("a", None), ("c", "y")], "cancer_type string, biological_pathway string")
+    levels = learning._levels(rows.mapInPandas(counted, rows.schema))
+    assert levels == {"cancer_type": ["b", "c"], "biological_pathway": [None, "y"]} and seen.value == 3
