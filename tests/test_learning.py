@@ -147,6 +147,7 @@ def test_forests_find_steps_and_hold_shallower_ones(spark):
 def test_forests_read_rows_that_are_already_clean(spark, data):
     files = learning.test_rows(spark, data).inputFiles()
     assert files and all("/forest_rows/" in f for f in files)
+    assert learning.test_rows(spark, data).inputFiles() == files  # cleaned once for all that use them
 
 
 @pytest.mark.parametrize("levels", [20, 300])
