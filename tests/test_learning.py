@@ -203,3 +203,16 @@ def test_levels_are_counted_in_one_pass(spark):
     rows = spark.createDataFrame([("b", "x"), ("a", None), ("c", "y")], "cancer_type string, biological_pathway string")
     levels = learning._levels(rows.mapInPandas(counted, rows.schema))
     assert levels == {"cancer_type": ["b", "c"], "biological_pathway": [None, "y"]} and seen.value == 3
+
+
+def test_tuning_works_out_its_rows_once(spark, data, monkeypatch):
+    seen, source = spark.sparkContext.accumulator(0), learning.stored_source(spark, data)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    monkeypatch.setattr(learning, "stored_source", lambda *_: source.mapInArrow(counted, source.schema))
+    learning.tune_forest(spark, data, (1, 2), M.ForestSettings(trees=2))
+    assert seen.value == source.count()
