@@ -13,6 +13,7 @@ from doseflow.functions.columns import (
     safe_float32,
     safe_int32,
     split_bucket,
+    split_digits,
     strip_spaces,
     tally,
 )
@@ -30,6 +31,7 @@ __all__ = [
     "safe_float32",
     "safe_int32",
     "split_bucket",
+    "split_digits",
     "strip_spaces",
     "tally",
 ]

@@ -5,6 +5,7 @@ import math
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -216,3 +217,41 @@ def test_tuning_works_out_its_rows_once(spark, data, monkeypatch):
     monkeypatch.setattr(learning, "stored_source", lambda *_: source.mapInArrow(counted, source.schema))
     learning.tune_forest(spark, data, (1, 2), M.ForestSettings(trees=2))
     assert seen.value == source.count()
+
+
+@pytest.mark.parametrize("rows", [60, 40_000])
+def test_columns_counted_together_give_the_sums_of_each(rows):
+    rng, level, seed = np.random.default_rng(2), 7, 3
+    splits = forest.Splits.of([9, 4], [5])
+    codes = np.stack([rng.integers(0, size, rows) for size in splits.sizes]).astype(splits.low.dtype)
+    labels, features = rng.random(rows), splits.feature.max() + 1
+    split = rng.choice(np.flatnonzero(splits.feature >= 0), (1, 2**level - 1))
+    split[0, -3] = -1
+    block = pa.RecordBatch.from_pylist([{"block": 0, "codes": codes.tobytes(), "labels": labels.tobytes()}])
+    found = pa.Table.from_batches(forest._counts(iter([block]), split, level, splits, features, seed)).to_pylist()
+    times, sums = forest._times_drawn(rows, [seed, 0, 0]), np.zeros((2**level, len(splits.column)), complex)
+    for row, often, label in zip(codes.T.tolist(), times.tolist(), labels.tolist()):
+        node = 0
+        while node < 2**level - 1:
+            entry = split[0, node]
+            right = entry >= 0 and splits.low[entry] <= row[splits.column[entry]] < int(splits.low[entry]) + splits.width[entry]
+            node = 2 * node + 1 + int(right)
+        own = np.cumsum([0, *splits.sizes[:-1]]) + row
+        sums[node - 2**level + 1, [*own, -1]] += often * (1 + 1j * label)
+    wanted = forest._considered(splits, features, seed, 0, split[0], level)
+    expected = [sums[r["part"] : r["part"] + forest.NODES_A_GROUP][wanted[r["part"] : r["part"] + forest.NODES_A_GROUP]] for r in found]
+    assert len(found) == 2 and all(np.allclose(np.frombuffer(r["counts"], complex), e) for r, e in zip(found, expected))
+
+
+def test_rows_pass_several_levels_in_one_step():
+    splits = forest.Splits.of([31] * 5, [28, 20])
+    paths = forest.Trees(np.full((1, 1023), -1), np.zeros((1, 1023)), np.zeros((1, 2047))).paths(splits)
+    assert [levels for levels, _ in paths[0].steps] == [6, 4]
+
+
+@pytest.mark.parametrize("share", [0.0, 0.2, 0.5, 1.0])
+def test_sides_follow_the_number_of_the_hash(spark, share):
+    rows = spark.range(500).withColumn("key", F.when(F.col("id") > 0, F.col("id")))
+    sides = rows.select("key", M.split_assignment(rows, "key", share).alias("side")).collect()
+    hashes = {r["key"]: int(hashlib.md5(f"42:{r['key']}".encode()).hexdigest()[:8], 16) for r in sides}
+    assert all(r["side"] == (None if r["key"] is None else hashes[r["key"]] < share * 2**32) for r in sides)
