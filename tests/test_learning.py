@@ -255,3 +255,16 @@ def test_sides_follow_the_number_of_the_hash(spark, share):
     sides = rows.select("key", M.split_assignment(rows, "key", share).alias("side")).collect()
     hashes = {r["key"]: int(hashlib.md5(f"42:{r['key']}".encode()).hexdigest()[:8], 16) for r in sides}
     assert all(r["side"] == (None if r["key"] is None else hashes[r["key"]] < share * 2**32) for r in sides)
+
+
+def test_errors_on_unseen_compounds_need_no_pass_for_the_mean(spark, data, monkeypatch):
+    seen, source = spark.sparkContext.accumulator(0), learning.stored_source(spark, data)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    monkeypatch.setattr(learning, "stored_source", lambda *_: source.mapInArrow(counted, source.schema))
+    learning.unseen_compound_errors(spark, data, M.ForestSettings(trees=2, max_depth=2))
+    assert seen.value == 2 * source.count()  # for the levels and for the forest
