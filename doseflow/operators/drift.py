new_file_drift: read the curves once when comparing distributions

Symptom: comparing landed files with 1.17 million curves read 5.7 million rows and took 649 CPU seconds a GB.
Evidence: the curve table was scanned four times, once each for slice totals, ranks, text levels and known features; two of the scans counted and shuffled the same 2.3 million values.
Fix: equal values of numbers and texts are counted once per side, and slice totals and ranks both use that one shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1226 -> 856 s, shuffle 2.43 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 4.35 -> 2.48 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 504 -> 337 MB; at 6 GB of input CPU 3431 -> 2487 s, shuffle 12.77 -> 8.76 GB, spill 0.00 -> 0.00 GB, read 25.92 -> 14.92 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 908 -> 706 MB; with hot keys, at 1 GB of input CPU 1233 -> 942 s, shuffle 2.43 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 4.34 -> 2.48 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 504 -> 337 MB.

@@ -22,51 +22,47 @@ def _long(df: DataFrame, keep: Sequence[str], numeric: Sequence[str], text: Sequ
     return df.select(*keep, F.inline(F.array(*entries)))
 
 
-def _largest_gap(known: DataFrame, new: DataFrame, group: str) -> DataFrame:
-    """Largest difference between the shares of numbers up to any value, per group and feature.
+def _ranked(values: DataFrame) -> DataFrame:
+    """The values that occur in ``mine``, with the rows of ``theirs`` that have the ``same`` value, up to it (``below``) or any (``all``).
 
-    It is reached at a number of the group or just before one, so known numbers only
-    have to be counted up to those. The number line is cut into slices: whole slices
-    are counted first, and single numbers only within slices that hold one of ``new``.
+    The number line is cut into slices. Numbers are ranked within their slice and whole
+    slices are added up before it, so that no feature is ordered by one task.
     """
-    counted = known.where("number is not null").groupBy("feature", "number").agg(F.count("*").alias("c"))
-    counted = counted.withColumn("slice", number_slice(F.col("number")))
-    asked = new.where("number is not null").groupBy(group, "feature", "number").agg(F.count("*").alias("own"))
-    asked = asked.withColumn("slice", number_slice(F.col("number"))).checkpoint()
-    probes = asked.select("feature", "slice", "number").distinct()
+    # Never NULL: Spark would filter NULL slices below one use of ``values`` but not the other, and read the tables for each.
+    place = F.coalesce(number_slice(F.col("number")), F.hash("level").cast("double"))
+    values = values.withColumn("slice", place)
     upto = Window.partitionBy("feature").orderBy("slice")
-    slices = counted.select("feature", "slice", "c").unionByName(probes.select("feature", "slice", F.lit(0).cast("long").alias("c")))
-    slices = slices.groupBy("feature", "slice").agg(F.sum("c").alias("held")).select(
-        "feature", "slice", (F.sum("held").over(upto) - F.col("held")).alias("before"), F.sum("held").over(Window.partitionBy("feature")).alias("all")
-    )
-    inside = counted.join(probes.select("feature", "slice").distinct(), ["feature", "slice"], "left_semi").select("feature", "slice", "number", "c")
-    rows = inside.unionByName(probes.withColumn("c", F.lit(0).cast("long"))).groupBy("feature", "slice", "number").agg(F.sum("c").alias("c"))
-    below = F.sum("c").over(Window.partitionBy("feature", "slice").orderBy("number")) - F.col("c")
-    ranked = rows.withColumn("below", below).join(slices, ["feature", "slice"]).select("feature", "number", "c", (F.col("before") + F.col("below")).alias("lower"), "all")
-    own = Window.partitionBy(group, "feature")
-    met = asked.join(ranked, ["feature", "number"]).withColumn("n", F.sum("own").over(own)).withColumn("reached", F.sum("own").over(own.orderBy("number")))
+    slices = values.groupBy("feature", "slice").agg(F.coalesce(F.sum("theirs"), F.lit(0)).alias("held"), F.count("mine").alias("asked")).select(
+        "feature", "slice", "asked", (F.sum("held").over(upto) - F.col("held")).alias("before"), F.sum("held").over(Window.partitionBy("feature")).alias("all")
+    ).where("asked > 0").drop("asked")
+    inside = Window.partitionBy("feature", "slice").orderBy("number", "level")
+    equal = inside.rangeBetween(Window.currentRow, Window.currentRow)
+    counted = values.withColumns({"inside": F.sum("theirs").over(inside), "same": F.sum("theirs").over(equal)})
+    counted = counted.fillna(0, ["inside", "same"]).where("mine is not null")
+    return counted.join(slices, ["feature", "slice"]).withColumn("below", F.col("before") + F.col("inside"))
+
+
+def _largest_gap() -> Column:
+    """Largest difference between the shares of numbers up to any value, over the ranked numbers of a group.
 
+    It is reached at a number of the group or just before one.
+    """
     def gap(mine: Column, theirs: Column) -> Column:
         return F.abs(F.try_divide(mine, F.col("n")) - F.try_divide(theirs, F.col("all")))
 
-    at, just_before = gap(F.col("reached"), F.col("lower") + F.col("c")), gap(F.col("reached") - F.col("own"), F.col("lower"))
-    return met.groupBy(group, "feature").agg(F.max(F.greatest(at, just_before)).alias("distance"))
+    at, just_before = gap(F.col("reached"), F.col("below")), gap(F.col("reached") - F.col("mine"), F.col("below") - F.col("same"))
+    return F.max(F.when(F.col("number").isNotNull(), F.greatest(at, just_before)))
 
 
-def _level_distance(known: DataFrame, new: DataFrame, group: str) -> DataFrame:
-    """Half the summed differences between the shares of levels, per group and feature.
+def _level_distance() -> Column:
+    """Half the summed differences between the shares of levels, over the levels of a group.
 
     That is what is left of 1 after the shares both have in common, so levels that
     only one side has need not be listed.
     """
-    theirs = known.where("level is not null").groupBy("feature", "level").agg(F.count("*").alias("c"))
-    theirs = theirs.select("feature", "level", (F.col("c") / F.sum("c").over(Window.partitionBy("feature"))).alias("theirs"))
-    mine = new.where("level is not null").groupBy(group, "feature", "level").agg(F.count("*").alias("c"))
-    mine = mine.select(group, "feature", "level", (F.col("c") / F.sum("c").over(Window.partitionBy(group, "feature"))).alias("mine"))
-    common = F.sum(F.least("mine", F.coalesce("theirs", F.lit(0.0))))
-    any_known = known.where("level is not null").select("feature").distinct()
-    found = mine.join(theirs, ["feature", "level"], "left").groupBy(group, "feature").agg(F.greatest(F.lit(0.0), 1 - common).alias("distance"))
-    return found.join(any_known, "feature", "left_semi")
+    both = F.least(F.try_divide(F.col("mine"), F.col("n")), F.try_divide(F.col("same"), F.col("all")))
+    common = F.sum(F.when(F.col("level").isNotNull() & (F.col("all") > 0), both))
+    return F.when(common.isNotNull(), F.greatest(F.lit(0.0), 1 - common))
 
 
 def distribution_drift(known: DataFrame, new: DataFrame, group: str, numeric: Sequence[str], text: Sequence[str]) -> DataFrame:
@@ -75,12 +71,21 @@ def distribution_drift(known: DataFrame, new: DataFrame, group: str, numeric: Se
     Returns ``group``, ``feature``, ``rows``, ``missing`` (NULL, NaN or infinite) and
     ``distance`` from 0 to 1 over the other rows: the largest gap between the two
     cumulative distributions of a number, or the total variation distance of a text.
-    It is NULL where either side has no such row.
+    It is NULL where either side has no such row, and for rows without a group.
+
+    Equal values are counted first, so both sides are read once.
     """
-    known, new = _long(known, [], numeric, text), _long(new, [group], numeric, text)
-    counts = new.groupBy(group, "feature").agg(F.count("*").alias("rows"), F.count_if(F.col("number").isNull() & F.col("level").isNull()).alias("missing"))
-    distances = _largest_gap(known, new, group).unionByName(_level_distance(known, new, group).select(group, "feature", "distance"))
-    return counts.join(distances, [group, "feature"], "left")
+    present = F.col("number").isNotNull() | F.col("level").isNotNull()
+    theirs = _long(known, [], numeric, text).where(present).groupBy("feature", "number", "level").agg(F.count("*").alias("theirs"))
+    mine = _long(new, [group], numeric, text).groupBy(group, "feature", "number", "level").agg(F.count("*").alias("mine"))
+    own, usable = Window.partitionBy(group, "feature"), F.when(present, F.col("mine"))
+    met = _ranked(mine.unionByName(theirs, allowMissingColumns=True))
+    met = met.withColumn("reached", F.sum(usable).over(own.orderBy("number", "level"))).withColumn("n", F.sum(usable).over(own))
+    found = met.groupBy(group, "feature").agg(
+        F.sum("mine").alias("rows"), F.sum(F.when(present, 0).otherwise(F.col("mine"))).alias("missing"),
+        F.coalesce(_largest_gap(), _level_distance()).alias("distance"),
+    )
+    return found.withColumn("distance", F.when(F.col(group).isNotNull(), F.col("distance")))
 
 
 def solve_additive(counts: Sequence[np.ndarray], pairs: dict[tuple[int, int], tuple[np.ndarray, ...]], sums: Sequence[np.ndarray]) -> tuple[float, list[np.ndarray]]:

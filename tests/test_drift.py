@@ -55,6 +55,17 @@ def test_distances_without_rows_to_compare(spark):
     assert got == {("a", "x"): (1, 1, None), ("a", "t"): (1, 0, None), ("b", "x"): (2, 0, 0.5), ("b", "t"): (2, 1, None)}
 
 
+def test_repeated_rows_and_rows_without_a_group(spark):
+    schema = "f string, x double, t string"
+    known = spark.createDataFrame([("", 0.0, "u"), ("", 0.0, "u"), ("", 2.0, "v"), ("", 2.0, None)], schema)
+    new = spark.createDataFrame([("a", -0.0, "u"), ("a", -0.0, "u"), ("a", 2.0, "w"), ("a", None, None), (None, 0.0, "u")], schema)
+    got = {(r["f"], r["feature"]): tuple(r)[2:] for r in distribution_drift(known, new, "f", ["x"], ["t"]).collect()}
+    assert got == {
+        ("a", "x"): (4, 1, pytest.approx(1 / 6)), ("a", "t"): (4, 1, pytest.approx(1 / 3)),
+        (None, "x"): (1, 0, None), (None, "t"): (1, 0, None),
+    }
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_batch_effects(spark, folder):
     data = os.path.join(os.environ["TEST_DATA_DIR"], folder)

@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from doseflow.operators.drift import distribution_drift
 from doseflow.plans import layers as L
 from doseflow.plans import pipeline
 
@@ -41,6 +42,13 @@ def test_ml_mart_broadcasts_the_baselines(raw):
     assert "SortMergeJoin" not in text
 
 
+def test_drift_reads_each_side_once(raw):
+    rows = raw.select("SOURCE_FILE", "AUC", "TCGA_DESC")
+    df = distribution_drift(rows, rows, "SOURCE_FILE", ["AUC"], ["TCGA_DESC"])
+    assert df.collect()
+    assert plan(df).split("== Initial Plan ==")[0].count("FileScan parquet") == 2
+
+
 def test_no_python_in_core_plans(raw):
     stg = L.staging(raw)
     for df in (stg, L.bi_mart(stg), L.ml_mart(stg), L.quality_mart(raw, stg), L.audit_imputation(raw)):
