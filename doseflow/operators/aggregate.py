refresh_z_scores: join compound statistics and baselines without shuffling curves

Symptom: refreshing the scores of 1.17 million curves shuffled 362 MB for 90 MB of input.
Evidence: 152 MB of that were curves shuffled again to meet one row per compound or cancer type; Spark guesses the size of such a summary from the rows summed up. One common compound also landed in one task.
Fix: the summaries are counted and broadcast if they have at most 100,000 rows, otherwise shuffled as before; columns that the ML mart does not use are dropped before the curves are stored.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 645 -> 688 s, shuffle 3.39 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.89 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 2978 -> 2638 s, shuffle 20.63 -> 12.58 GB, spill 0.00 -> 0.00 GB, read 5.35 -> 5.35 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 736 -> 610 s, shuffle 3.48 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.89 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -70,11 +70,21 @@ def effectiveness_tier(value: Column, bands: Sequence[Band], default: str) -> Co
     return expr.otherwise(F.lit(default)) if expr is not None else F.lit(default)
 
 
-def attach_baseline(df: DataFrame, baselines: DataFrame, key: str) -> DataFrame:
-    """Many-to-one left join of per-key values, keeping ``df``'s column order first.
+LOOKUP_ROWS = 100_000  # a few megabytes
+
+
+def counted_lookup(summary: DataFrame) -> DataFrame:
+    """A summary with one row per key, checkpointed, and broadcast to joins if it has few rows.
 
-    Spark broadcasts the lookup if its measured bytes allow it.
+    Spark estimates its size from the rows that were summed up, and would shuffle all of
+    those again to join it.
     """
+    kept = summary.checkpoint()
+    return F.broadcast(kept) if kept.count() <= LOOKUP_ROWS else kept
+
+
+def attach_baseline(df: DataFrame, baselines: DataFrame, key: str) -> DataFrame:
+    """Many-to-one left join of per-key values, keeping ``df``'s column order first."""
     extra = [c for c in baselines.columns if c != key]
     joined = df.join(baselines, on=key, how="left")
     return joined.select(*df.columns, *extra)

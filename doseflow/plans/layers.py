@@ -14,6 +14,7 @@ from doseflow.functions import count_true, is_finite, round_half_away, safe_floa
 from doseflow.operators.aggregate import (
     Band,
     attach_baseline,
+    counted_lookup,
     effectiveness_tier,
     group_baseline,
     response_summary,
@@ -76,6 +77,7 @@ ML_MART_COLUMNS = [
     "dose_amplitude",
     "baseline_ic50",
 ]
+ML_STAGING_COLUMNS = ML_MART_COLUMNS[:11]  # those taken from staging
 
 
 # Staging ---------------------------------------------------------------------
@@ -180,7 +182,7 @@ def bi_mart(stg: DataFrame) -> DataFrame:
 def ml_features(stg: DataFrame) -> DataFrame:
     """Staging rows outside the ``unknown`` pathway, with their dose amplitude."""
     return stg.filter(F.col("biological_pathway") != F.lit("unknown")).select(
-        *ML_MART_COLUMNS[:11],
+        *ML_STAGING_COLUMNS,
         (F.col("max_concentration") - F.col("min_concentration")).alias("dose_amplitude"),
     )
 
@@ -189,11 +191,11 @@ def ml_mart(stg: DataFrame, base: DataFrame | None = None) -> DataFrame:
     """Curve-level feature table with the cancer-type baseline attached.
 
     Baselines are computed over all staging rows, before the pathway filter.
-    They are checkpointed to the shared folder so that their size can be
-    checked before they are broadcast.
+    They are checkpointed to the shared folder so that their rows can be
+    counted before they are broadcast.
     """
     if base is None:
-        base = baselines(stg).checkpoint()
+        base = counted_lookup(baselines(stg))
     return attach_baseline(ml_features(stg), base, "cancer_type").select(*ML_MART_COLUMNS)
 
 

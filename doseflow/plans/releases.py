@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from doseflow.functions import is_finite, match_key
 from doseflow.operators import history as H
+from doseflow.operators.aggregate import counted_lookup
 from doseflow.plans import curves as C
 from doseflow.plans import ingest as I
 from doseflow.plans import layers as L
@@ -78,20 +79,25 @@ def revised_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.revised_curves(raw_curves(spark, data_dir), read_table(spark, data_dir, "curve_revisions")).drop("last_revision_id")
 
 
-def refresh_z_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Z-scores of all revised curves against their compound, before and after.
-
-    A revision shifts the mean and spread of its whole compound, so every score is worked
-    out anew from the finite ln IC50 values. The ML mart is published again with them.
-    """
-    stg = L.staging(revised_bronze(spark, data_dir)).checkpoint()
+def with_new_z_scores(stg: DataFrame) -> DataFrame:
+    """Add ``z_after``: ln IC50 against the finite values of the same compound."""
     value = F.col("ln_ic50").cast("double")
     finite = stg.where(is_finite("ln_ic50"))
     spread = finite.groupBy("drug_id").agg(
         F.avg(value).alias("_mean"), F.stddev_pop(value).alias("_std"), (F.min(value) < F.max(value)).alias("_varies")
     )
     score = F.when(~F.col("_varies"), 0.0).otherwise(F.try_divide(value - F.col("_mean"), F.col("_std")))
-    scored = stg.join(spread, "drug_id", "left").withColumn("z_after", F.when(is_finite("ln_ic50"), score)).drop("_mean", "_std", "_varies").checkpoint()
+    return stg.join(counted_lookup(spread), "drug_id", "left").withColumn("z_after", F.when(is_finite("ln_ic50"), score)).drop("_mean", "_std", "_varies")
+
+
+def refresh_z_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Z-scores of all revised curves against their compound, before and after.
+
+    A revision shifts the mean and spread of its whole compound, so every score is worked
+    out anew from the finite ln IC50 values. The ML mart is published again with them.
+    """
+    stg = L.staging(revised_bronze(spark, data_dir)).select(*L.ML_STAGING_COLUMNS).checkpoint()
+    scored = with_new_z_scores(stg).checkpoint()
     publish_ml_mart(spark, scored.withColumn("z_score", F.col("z_after").cast("float")))
     return scored.select("curve_id", "drug_id", F.col("z_score").alias("z_before"), "z_after")
 

@@ -4,9 +4,11 @@ import os
 
 import pytest
 
+from doseflow.operators import aggregate
 from doseflow.operators.drift import distribution_drift
 from doseflow.plans import layers as L
 from doseflow.plans import pipeline
+from doseflow.plans.releases import with_new_z_scores
 
 
 def plan(df) -> str:
@@ -42,6 +44,23 @@ def test_ml_mart_broadcasts_the_baselines(raw):
     assert "SortMergeJoin" not in text
 
 
+@pytest.fixture
+def no_estimates(spark):
+    """Spark broadcasts nothing for its estimated size, as with large tables."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_few_summary_rows_are_joined_without_shuffling_curves(raw, no_estimates, monkeypatch):
+    stg = L.staging(raw)
+    for df in (L.ml_mart(stg), with_new_z_scores(stg)):
+        assert "Exchange hashpartitioning" not in plan(df)
+    monkeypatch.setattr(aggregate, "LOOKUP_ROWS", 10)
+    for df in (L.ml_mart(stg), with_new_z_scores(stg)):
+        assert "BroadcastHashJoin" not in plan(df)
+
+
 def test_drift_reads_each_side_once(raw):
     rows = raw.select("SOURCE_FILE", "AUC", "TCGA_DESC")
     df = distribution_drift(rows, rows, "SOURCE_FILE", ["AUC"], ["TCGA_DESC"])
