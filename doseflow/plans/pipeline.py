run_assertions: keep only the staging columns that the tests read

Symptom: cleaning and keeping staging took more CPU than any other stage of the data tests.
Evidence: five text columns, among them the cleaned cell-line name, were worked out and kept although neither a test nor a tested mart reads them.
Fix: they are dropped before staging is kept, so they are no longer worked out.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 423 -> 363 s, shuffle 0.29 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 4.09 -> 3.23 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 1603 -> 1178 s, shuffle 1.64 -> 1.35 GB, spill 1.35 -> 1.18 GB, read 24.58 -> 19.36 GB, longest task 21 -> 14 s, peak JVM execution memory of a task 653 -> 671 MB; with hot keys, at 1 GB of input CPU 470 -> 385 s, shuffle 0.29 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 4.08 -> 3.21 GB, longest task 18 -> 9 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -94,10 +94,11 @@ def run_assertions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nineteen data tests over staging and the three marts built from it.
 
     Staging feeds five of the aggregations, so it is kept (memory, then disk)
-    while they run; the 19-row result is checkpointed before it is released.
+    while they run, without the columns that no test or tested mart reads; the
+    19-row result is checkpointed before it is released.
     """
     raw = raw_curves(spark, data_dir)
-    stg = L.staging(raw).persist(StorageLevel.MEMORY_AND_DISK)
+    stg = L.staging(raw).select(*L.ML_STAGING_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         tests = L.run_assertions(stg, L.quality_mart(raw, stg), L.bi_mart(stg), L.ml_mart(stg))
         return tests.checkpoint()

@@ -44,6 +44,13 @@ def test_ml_mart_broadcasts_the_baselines(raw):
     assert "SortMergeJoin" not in text
 
 
+def test_assertions_keep_no_unread_columns(spark, monkeypatch):
+    kept, run = [], L.run_assertions
+    monkeypatch.setattr(L, "run_assertions", lambda stg, *marts: kept.append((stg.is_cached, stg.columns)) or run(stg, *marts))
+    assert pipeline.run_assertions(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")).count() == 19
+    assert kept == [(True, L.ML_STAGING_COLUMNS)]
+
+
 @pytest.fixture
 def no_estimates(spark):
     """Spark broadcasts nothing for its estimated size, as with large tables."""
